@@ -106,3 +106,55 @@ def user_name_case_collisions(attempts: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("username")).alias("spellings"),
                  F.sum("n").cast("bigint").alias("attempts"))
             .where(F.size("spellings") >= 2))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_LOCKOUTS_SQL = """
+WITH att AS (SELECT DISTINCT username, ts, success FROM login_attempts),
+seq AS (
+  SELECT *, sum(CASE WHEN success THEN 1 ELSE 0 END)
+              OVER (PARTITION BY username ORDER BY ts, success
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+  FROM att),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY username, run_id ORDER BY ts) AS failures_in_run
+  FROM seq WHERE NOT success),
+lockouts AS (
+  SELECT username, ts, CAST(failures_in_run AS INTEGER) AS failures_in_run,
+         ts + INTERVAL 60 SECOND AS locked_until
+  FROM runs WHERE failures_in_run % 3 = 0)"""
+
+FAILED_LOGIN_STREAKS_SQL = f"{_LOCKOUTS_SQL} SELECT * FROM lockouts"
+
+SUSPICIOUS_ACCOUNTS_SQL = f"""{_LOCKOUTS_SQL},
+per_user AS (SELECT username, count(*) AS attempts,
+                    count(*) FILTER (WHERE NOT success) AS failures
+             FROM att GROUP BY username),
+locks AS (SELECT username, count(*) AS lockouts, max(ts) AS last_lockout
+          FROM lockouts GROUP BY username)
+SELECT p.username, p.attempts, p.failures,
+       CAST(p.failures AS DOUBLE) / CAST(p.attempts AS DOUBLE) AS failure_rate,
+       l.lockouts, l.last_lockout
+FROM per_user p JOIN locks l USING (username)
+ORDER BY l.lockouts DESC, p.username"""
+
+RECENT_500_ACCESS_LOG_SQL = """
+SELECT username, ts, success, CASE WHEN success THEN 'Sim' ELSE 'Não' END AS success_label,
+       CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%d %H:%M:%S')
+            ELSE strftime(ts, '%Y-%m-%d %H:%M:%S.%f') END AS ts_text
+FROM login_attempts ORDER BY ts DESC, username, success LIMIT 500"""
+
+LOGIN_DAILY_ACTIVITY_SQL = """
+SELECT username, CAST(ts AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE success) AS successes,
+       count(*) FILTER (WHERE NOT success) AS failures, min(ts) AS first_ts, max(ts) AS last_ts
+FROM login_attempts GROUP BY 1, 2"""
+
+USER_NAME_CASE_COLLISIONS_SQL = """
+SELECT lower(username) AS name_folded, list_sort(list(DISTINCT username)) AS spellings,
+       count(*) AS attempts
+FROM login_attempts WHERE username <> ''
+GROUP BY 1 HAVING count(DISTINCT username) >= 2"""
+
+ACCESS_LOG_SQL = "SELECT username, ts, success FROM login_attempts"

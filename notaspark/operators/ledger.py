@@ -215,3 +215,109 @@ def notes_table(invoices: DataFrame) -> DataFrame:
     """The notes table: one header row per stored invoice, linked to its entity."""
     return with_entity(invoices).select("note_key", "issued_at", "issued_raw", "note_type",
                                         "entity_id", "total")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of the same tables, over views named like the input
+# tables; the tests run them in DuckDB and compare with the Spark operators.
+
+ROLE_SQL = "CASE WHEN note_type = 'entrada' THEN 'fornecedor' ELSE 'cliente' END"
+
+LINES_SQL_CTE = """
+lines AS (
+  SELECT s.note_key, s.note_type, s.issued_at, s.batch_id, s.source_rank, s.path, s.member,
+         l.line_no, l.product_code, l.description, l.quantity, l.unit_price, l.total
+  FROM stored_invoices s, unnest(s.items) AS u(l))"""
+
+ENTITIES_SQL_CTE = f"""
+ent AS (
+  SELECT role || ':' || tax_id AS entity_id, entity_name AS name, tax_id, role AS entity_type
+  FROM (SELECT *, {ROLE_SQL} AS role,
+               row_number() OVER (PARTITION BY tax_id, {ROLE_SQL}
+                                  ORDER BY batch_id, source_rank, path, member NULLS LAST) AS rn
+        FROM stored_invoices)
+  WHERE rn = 1)"""
+
+ADJUSTMENTS_SQL_CTE = r"""
+adj_text AS (
+  SELECT seq, batch_id, entered_at,
+         regexp_replace(product_code, '^\s+|\s+$', '', 'g') AS product_code,
+         regexp_replace(description, '^\s+|\s+$', '', 'g') AS description,
+         regexp_replace(quantity, '^\s+|\s+$', '', 'g') AS qtext
+  FROM stock_adjustments),
+adj_qty AS (
+  SELECT *, CASE WHEN qtext IS NULL OR qtext = '' THEN CAST(0 AS DECIMAL(15,4))
+                 WHEN regexp_full_match(qtext, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(qtext AS DECIMAL(15,4)) END AS q
+  FROM adj_text),
+adj AS (
+  SELECT *, CASE WHEN product_code IS NULL OR product_code = '' THEN 'missing_code'
+                 WHEN description IS NULL OR description = '' THEN 'missing_description'
+                 WHEN q IS NULL THEN 'bad_quantity' END AS reason
+  FROM adj_qty),
+acc AS (SELECT * FROM adj WHERE reason IS NULL)"""
+
+PRODUCTS_SQL_CTE = """
+prod AS (
+  SELECT product_code, description FROM (
+    SELECT product_code, description,
+           row_number() OVER (PARTITION BY product_code
+                              ORDER BY batch_id, kind, source_rank, path, member_missing,
+                                       member, line_no, seq) AS rn
+    FROM (SELECT product_code, description, batch_id, 0 AS kind, source_rank, path,
+                 member IS NULL AS member_missing, coalesce(member, '') AS member, line_no,
+                 0 AS seq
+          FROM lines
+          UNION ALL
+          SELECT product_code, description, batch_id, 1, 0, '', false, '', 0, seq FROM acc))
+  WHERE rn = 1)"""
+
+MOVEMENTS_SQL_CTE = """
+mov AS (
+  SELECT product_code, CASE WHEN note_type = 'entrada' THEN quantity ELSE -quantity END AS m
+  FROM lines
+  UNION ALL
+  SELECT product_code, q FROM acc WHERE q <> 0),
+bal AS (
+  SELECT product_code, CAST(sum(m) AS DECIMAL(38,4)) AS stock_quantity
+  FROM mov GROUP BY product_code)"""
+
+LEDGER_CTES = ",".join([LINES_SQL_CTE, ADJUSTMENTS_SQL_CTE, PRODUCTS_SQL_CTE, MOVEMENTS_SQL_CTE])
+
+EXTRACT_ITEMS_SQL = f"""WITH {LINES_SQL_CTE}
+SELECT note_key, line_no, product_code, description, quantity, unit_price, total FROM lines"""
+
+BUILD_ENTITIES_SQL = f"WITH {ENTITIES_SQL_CTE} SELECT * FROM ent"
+
+APPLY_STOCK_ADJUSTMENTS_SQL = f"""WITH {ADJUSTMENTS_SQL_CTE}
+SELECT seq, product_code, description, CASE WHEN reason IS NULL THEN q END AS quantity,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM adj"""
+
+BUILD_PRODUCTS_SQL = f"WITH {LEDGER_CTES} SELECT * FROM prod"
+
+STOCK_BALANCES_SQL = f"WITH {LEDGER_CTES} SELECT * FROM bal"
+
+NEGATIVE_STOCK_SQL = f"""WITH {LEDGER_CTES}
+SELECT product_code, stock_quantity, stock_quantity < 0 AS is_negative FROM bal"""
+
+INVENTORY_REPORT_SQL = f"""WITH {LEDGER_CTES}
+SELECT b.product_code, p.description, b.stock_quantity
+FROM bal b JOIN prod p USING (product_code) ORDER BY p.description, b.product_code"""
+
+REGISTER_PRODUCTS_SQL = f"""WITH {LEDGER_CTES}
+SELECT a.product_code, p.description,
+       NOT EXISTS (SELECT 1 FROM lines l WHERE l.product_code = a.product_code) AS is_new,
+       CAST(sum(a.q) AS DECIMAL(38,4)) AS added_quantity, count(*) AS entries
+FROM acc a JOIN prod p USING (product_code)
+GROUP BY a.product_code, p.description"""
+
+PRODUCT_CATALOG_SQL = f"""WITH {LEDGER_CTES}
+SELECT product_code, description, product_code || ' - ' || description AS label
+FROM prod ORDER BY description, product_code"""
+
+ENTITY_DIRECTORY_SQL = f"""WITH {ENTITIES_SQL_CTE}
+SELECT entity_id, name, entity_type FROM ent ORDER BY name, entity_id"""
+
+NOTES_TABLE_SQL = f"""SELECT note_key, issued_at, issued_raw, note_type,
+       {ROLE_SQL} || ':' || tax_id AS entity_id, total FROM stored_invoices"""

@@ -97,3 +97,47 @@ def late_arrivals(accepted: DataFrame, days: int) -> DataFrame:
             .withColumn("days_late", late.cast("int"))
             .where(F.col("days_late") > days)
             .select("path", "note_key", "issued_at", "modified_at", "days_late"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+HEADER_TOTAL_MISMATCH_SQL = f"""WITH {L.LINES_SQL_CTE},
+sums AS (SELECT note_key, CAST(sum(total) AS DECIMAL(38,2)) AS lines_total
+         FROM lines GROUP BY note_key)
+SELECT s.note_key, s.note_type, s.total, m.lines_total,
+       CAST(s.total - m.lines_total AS DECIMAL(38,2)) AS difference
+FROM stored_invoices s JOIN sums m USING (note_key)
+WHERE s.total <> m.lines_total"""
+
+LINE_TOTAL_MISMATCH_SQL = f"""WITH {L.LINES_SQL_CTE},
+chk AS (SELECT *, CAST(round(quantity * unit_price, 2) AS DECIMAL(38,2)) AS expected FROM lines)
+SELECT note_key, line_no, product_code, quantity, unit_price, total, expected,
+       CAST(total - expected AS DECIMAL(38,2)) AS difference
+FROM chk WHERE total <> expected"""
+
+ENTITY_NAME_VARIANTS_SQL = f"""WITH {L.ENTITIES_SQL_CTE},
+names AS (
+  SELECT {L.ROLE_SQL} || ':' || tax_id AS entity_id, count(DISTINCT entity_name) AS variants,
+         list_sort(list(DISTINCT entity_name)) AS names
+  FROM stored_invoices GROUP BY 1 HAVING count(DISTINCT entity_name) >= 2)
+SELECT n.entity_id, e.name AS kept_name, n.variants, n.names
+FROM names n JOIN ent e USING (entity_id)"""
+
+PRODUCT_DESCRIPTION_VARIANTS_SQL = f"""WITH {L.LEDGER_CTES},
+des AS (
+  SELECT product_code, count(DISTINCT description) AS variants,
+         list_sort(list(DISTINCT description)) AS descriptions, count(*) AS lines
+  FROM lines GROUP BY product_code HAVING count(DISTINCT description) >= 2)
+SELECT d.product_code, p.description AS catalogue_description, d.variants, d.descriptions,
+       d.lines
+FROM des d JOIN prod p USING (product_code)"""
+
+SHARED_NAME_ENTITIES_SQL = f"""WITH {L.ENTITIES_SQL_CTE}
+SELECT name, count(*) AS entities, list_sort(list(entity_id)) AS entity_ids
+FROM ent GROUP BY name HAVING count(*) >= 2"""
+
+INVOICES_WITHOUT_LINES_SQL = """
+SELECT note_key, issued_at, note_type, tax_id, total FROM stored_invoices WHERE len(items) = 0"""
+
+IMPUTED_DATES_SQL = """
+SELECT note_key, issued_raw, issued_at, batch_id, path FROM stored_invoices WHERE date_imputed"""

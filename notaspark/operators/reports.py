@@ -274,3 +274,141 @@ def dashboard_summary(invoices: DataFrame, adjustments: DataFrame | None) -> Dat
                                            for c in stock_cols], *money_cols)))
     return (stacked.agg(*[F.max(c).alias(c) for c in stock_cols + money_cols])
             .withColumn("negative_alert", F.col("negative_count") > 0))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_ENTITY_ID_SQL = f"{L.ROLE_SQL} || ':' || tax_id"
+_IN_2024_SQL = "CAST(issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"
+_MONEY_SQL = """CAST(coalesce(sum(total) FILTER (WHERE note_type = 'entrada'), 0) AS DECIMAL(38,2))
+         AS entrada,
+       CAST(coalesce(sum(total) FILTER (WHERE note_type = 'saida'), 0) AS DECIMAL(38,2)) AS saida"""
+
+FINANCIAL_SUMMARY_2024_SQL = f"""
+SELECT entrada, saida, CAST(entrada - saida AS DECIMAL(38,2)) AS saldo
+FROM (SELECT {_MONEY_SQL} FROM stored_invoices WHERE {_IN_2024_SQL})"""
+
+MONTHLY_FINANCIAL_SUMMARY_SQL = f"""
+SELECT month, entrada, saida, CAST(entrada - saida AS DECIMAL(38,2)) AS saldo, invoices
+FROM (SELECT CAST(date_trunc('month', issued_at) AS DATE) AS month, {_MONEY_SQL},
+             count(*) AS invoices
+      FROM stored_invoices GROUP BY 1)"""
+
+FILTER_PERIOD_2024_SQL = f"""
+SELECT note_key, issued_at, note_type, total FROM stored_invoices WHERE {_IN_2024_SQL}"""
+
+FILTER_DIRECTION_ENTRADA_SQL = """
+SELECT note_key, note_type, total FROM stored_invoices WHERE note_type = 'entrada'"""
+
+FILTER_ENTITY_HOT_SUPPLIER_SQL = f"""
+SELECT note_key, entity_id, total
+FROM (SELECT *, {_ENTITY_ID_SQL} AS entity_id FROM stored_invoices)
+WHERE entity_id = 'fornecedor:61.904.227/0001-38'"""
+
+_LISTING_SQL = f"""WITH {L.ENTITIES_SQL_CTE}
+SELECT i.note_key, i.issued_at, i.note_type, i.entity_id, e.name AS entity_name, i.total
+FROM (SELECT *, {_ENTITY_ID_SQL} AS entity_id FROM stored_invoices) i
+LEFT JOIN ent e USING (entity_id)"""
+
+LIST_INVOICES_2024_SQL = f"""{_LISTING_SQL}
+WHERE CAST(i.issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+ORDER BY i.issued_at, i.note_key"""
+
+_HISTORY_WHERE_SQL = """
+WHERE CAST(i.issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  AND i.note_type = 'entrada'
+  AND i.entity_id = 'fornecedor:61.904.227/0001-38'
+  AND EXISTS (SELECT 1 FROM unnest(i.items) AS u(l) WHERE l.product_code = '7890000000017')"""
+
+MOVEMENT_HISTORY_ALL_FILTERS_SQL = f"""{_LISTING_SQL}
+{_HISTORY_WHERE_SQL}
+ORDER BY i.issued_at, i.note_key"""
+
+HISTORY_COUNT_ALL_FILTERS_SQL = f"""SELECT count(*) AS n FROM ({_LISTING_SQL}
+{_HISTORY_WHERE_SQL})"""
+
+INVOICES_WITH_HOT_PRODUCT_SQL = """
+SELECT note_key, issued_at, note_type, total FROM stored_invoices
+WHERE EXISTS (SELECT 1 FROM unnest(items) AS u(l) WHERE l.product_code = '7890000000017')"""
+
+INVOICE_ITEMS_MARCH_2024_SQL = f"""WITH {L.LEDGER_CTES}
+SELECT l.note_key, l.line_no, l.product_code, p.description, l.quantity, l.unit_price, l.total
+FROM lines l JOIN prod p USING (product_code)
+WHERE l.note_key IN (SELECT note_key FROM stored_invoices
+                     WHERE CAST(issued_at AS DATE) BETWEEN DATE '2024-03-01'
+                                                       AND DATE '2024-03-31')"""
+
+RESOLVE_ENTITY_NAMES_SQL = f"""WITH {L.ENTITIES_SQL_CTE}
+SELECT n.name, e.entity_id FROM (SELECT DISTINCT name FROM ent) n JOIN ent e USING (name)"""
+
+_ENTITY_TOTALS_SQL = f"""WITH {L.ENTITIES_SQL_CTE},
+tot AS (SELECT {_ENTITY_ID_SQL} AS entity_id, count(*) AS invoices,
+               CAST(sum(total) AS DECIMAL(38,2)) AS total, min(issued_at) AS first_issued,
+               max(issued_at) AS last_issued
+        FROM stored_invoices GROUP BY 1)"""
+
+ENTITY_TOTALS_SQL = f"""{_ENTITY_TOTALS_SQL}
+SELECT t.entity_id, e.name, e.entity_type, t.invoices, t.total, t.first_issued, t.last_issued
+FROM tot t JOIN ent e USING (entity_id)"""
+
+TOP_20_COUNTERPARTIES_SQL = f"""{_ENTITY_TOTALS_SQL},
+ranked AS (
+  SELECT e.entity_type, t.entity_id, e.name, t.total,
+         row_number() OVER (PARTITION BY e.entity_type ORDER BY t.total DESC, t.entity_id) AS rank,
+         CAST(t.total AS DOUBLE) / CAST(sum(t.total) OVER (PARTITION BY e.entity_type) AS DOUBLE)
+           AS share
+  FROM tot t JOIN ent e USING (entity_id))
+SELECT entity_type, CAST(rank AS INTEGER) AS rank, entity_id, name, total, share
+FROM ranked WHERE rank <= 20"""
+
+ENTITIES_IN_BOTH_ROLES_SQL = f"""WITH {L.ENTITIES_SQL_CTE},
+both_roles AS (
+  SELECT tax_id,
+         CAST(sum(total) FILTER (WHERE note_type = 'entrada') AS DECIMAL(38,2)) AS purchases,
+         CAST(sum(total) FILTER (WHERE note_type = 'saida') AS DECIMAL(38,2)) AS sales
+  FROM stored_invoices GROUP BY tax_id
+  HAVING count(*) FILTER (WHERE note_type = 'entrada') > 0
+     AND count(*) FILTER (WHERE note_type = 'saida') > 0)
+SELECT b.tax_id, s.name AS supplier_name, c.name AS customer_name, b.purchases, b.sales
+FROM both_roles b
+JOIN ent s ON s.entity_id = 'fornecedor:' || b.tax_id
+JOIN ent c ON c.entity_id = 'cliente:' || b.tax_id"""
+
+PRODUCT_MOVEMENT_SUMMARY_SQL = f"""WITH {L.LINES_SQL_CTE}
+SELECT product_code, qty_in, value_in, qty_out, value_out,
+       CAST(qty_in - qty_out AS DECIMAL(38,4)) AS net_quantity, lines, invoices
+FROM (SELECT product_code,
+         CAST(coalesce(sum(quantity) FILTER (WHERE note_type = 'entrada'), 0) AS DECIMAL(38,4))
+           AS qty_in,
+         CAST(coalesce(sum(total) FILTER (WHERE note_type = 'entrada'), 0) AS DECIMAL(38,2))
+           AS value_in,
+         CAST(coalesce(sum(quantity) FILTER (WHERE note_type = 'saida'), 0) AS DECIMAL(38,4))
+           AS qty_out,
+         CAST(coalesce(sum(total) FILTER (WHERE note_type = 'saida'), 0) AS DECIMAL(38,2))
+           AS value_out,
+         count(*) AS lines, count(DISTINCT note_key) AS invoices
+      FROM lines GROUP BY product_code)"""
+
+STOCK_AS_OF_MID_2024_SQL = f"""WITH {L.LEDGER_CTES},
+mov_as_of AS (
+  SELECT product_code, CASE WHEN note_type = 'entrada' THEN quantity ELSE -quantity END AS m
+  FROM lines WHERE CAST(issued_at AS DATE) <= DATE '2024-06-30'
+  UNION ALL
+  SELECT product_code, q FROM acc WHERE q <> 0 AND CAST(entered_at AS DATE) <= DATE '2024-06-30')
+SELECT product_code, CAST(sum(m) AS DECIMAL(38,4)) AS stock_quantity
+FROM mov_as_of GROUP BY product_code"""
+
+STOCK_SUMMARY_SQL = f"""WITH {L.LEDGER_CTES}
+SELECT count(*) AS product_count,
+       CAST(coalesce(sum(stock_quantity), 0) AS DECIMAL(38,4)) AS net_quantity,
+       count(*) FILTER (WHERE stock_quantity < 0) AS negative_count
+FROM bal"""
+
+DASHBOARD_SUMMARY_SQL = f"""WITH {L.LEDGER_CTES},
+st AS (SELECT count(*) AS product_count,
+              CAST(coalesce(sum(stock_quantity), 0) AS DECIMAL(38,4)) AS net_quantity,
+              count(*) FILTER (WHERE stock_quantity < 0) AS negative_count FROM bal),
+mo AS (SELECT {_MONEY_SQL} FROM stored_invoices)
+SELECT product_count, net_quantity, negative_count, entrada, saida,
+       CAST(entrada - saida AS DECIMAL(38,2)) AS saldo, negative_count > 0 AS negative_alert
+FROM st, mo"""

@@ -61,3 +61,40 @@ def unit_price_changes(invoices: DataFrame) -> DataFrame:
                  / prev.cast("double") * 100.0)
     return out.select("product_code", "note_key", "line_no", "issued_at", "unit_price",
                       "previous_price", pct.alias("change_pct"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_CHANGES_SQL = f"""WITH {L.LINES_SQL_CTE},
+chg AS (
+  SELECT product_code, note_key, issued_at,
+         CAST(sum(CASE WHEN note_type = 'entrada' THEN quantity ELSE -quantity END)
+              AS DECIMAL(38,4)) AS change
+  FROM lines GROUP BY product_code, note_key, issued_at),
+run AS (
+  SELECT *, CAST(sum(change) OVER (PARTITION BY product_code ORDER BY issued_at, note_key
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 AS DECIMAL(38,4)) AS balance
+  FROM chg)"""
+
+STOCK_RUNNING_BALANCE_SQL = f"""{_CHANGES_SQL}
+SELECT product_code, note_key, issued_at, change, balance FROM run"""
+
+FIRST_NEGATIVE_STOCK_SQL = f"""{_CHANGES_SQL},
+neg AS (
+  SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY issued_at, note_key) AS rn
+  FROM run WHERE balance < 0),
+low AS (SELECT product_code, min(balance) AS min_balance FROM run GROUP BY product_code)
+SELECT n.product_code, n.note_key, n.issued_at, n.balance, l.min_balance
+FROM neg n JOIN low l USING (product_code) WHERE n.rn = 1"""
+
+UNIT_PRICE_CHANGES_SQL = f"""WITH {L.LINES_SQL_CTE},
+buys AS (
+  SELECT product_code, note_key, line_no, issued_at, unit_price,
+         lag(unit_price) OVER (PARTITION BY product_code
+                               ORDER BY issued_at, note_key, line_no) AS previous_price
+  FROM lines WHERE note_type = 'entrada')
+SELECT *, CASE WHEN previous_price IS NOT NULL AND previous_price <> 0
+               THEN (CAST(unit_price AS DOUBLE) - CAST(previous_price AS DOUBLE))
+                    / CAST(previous_price AS DOUBLE) * 100.0 END AS change_pct
+FROM buys"""
