@@ -16,6 +16,10 @@ from notaspark.operators import ledger as L
 from notaspark.operators import quality as Q
 from notaspark.operators import reports as R
 from notaspark.operators import stock_history as H
+from notaspark.plans import importer as I
+from notaspark.sources import archives as Z
+from notaspark.sources import files as S
+from notaspark.sources import nfe_xml as X
 from notaspark.sources import tables as T
 
 
@@ -290,3 +294,141 @@ def user_name_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.user_name_case_collisions(T.login_attempts(spark, tables_dir))
 
 
+
+
+# -------------------------------------------------------------- import
+
+
+def _docs(spark, d):
+    return T.nfe_documents(spark, d)
+
+
+def _zips(spark, d):
+    return T.nfe_archives(spark, d)
+
+
+def scan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed files routed to xml or zip by extension, each path once."""
+    return S.scan_files(_docs(spark, tables_dir), _zips(spark, tables_dir))
+
+
+def scan_directory(spark: SparkSession, tables_dir: str, directory: str) -> DataFrame:
+    """Every `.xml` path below a directory prefix, once each."""
+    return S.scan_directory(_docs(spark, tables_dir), _zips(spark, tables_dir), directory)
+
+
+def scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """XML members of readable ZIP archives."""
+    return Z.scan_archives(_zips(spark, tables_dir))
+
+
+def _accepted(spark, d) -> DataFrame:
+    return I.loose_candidates(_docs(spark, d)).where(F.col("reason").isNull())
+
+
+def extract_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted loose invoice document as one nested invoice row."""
+    return _accepted(spark, tables_dir).select("path", *X.INVOICE_COLUMNS)
+
+
+def quarantine_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected documents and unreadable archives, one reason each."""
+    loose = I.loose_candidates(_docs(spark, tables_dir))
+    members = I.archive_candidates(_zips(spark, tables_dir))
+    return (loose.unionByName(members).where(F.col("reason").isNotNull())
+            .select("path", "member", "reason"))
+
+
+def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected documents per run and reason, with a sample path."""
+    loose = I.loose_candidates(_docs(spark, tables_dir))
+    members = I.archive_candidates(_zips(spark, tables_dir))
+    rejects = loose.unionByName(members).where(F.col("reason").isNotNull())
+    return I.reject_reason_summary(rejects)
+
+
+def normalize_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access keys of accepted documents: the Id with every 'NFe' removed."""
+    return _accepted(spark, tables_dir).select("path", "raw_id", "note_key")
+
+
+def resolve_issue_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue text, wall-clock issue time and the imputed-date flag per document."""
+    return _accepted(spark, tables_dir).select("path", "issued_raw", "issued_at", "date_imputed")
+
+
+def classify_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """tpNF text and the resulting direction per accepted document."""
+    return _accepted(spark, tables_dir).select("path", "tp_nf", "note_type")
+
+
+def resolve_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counterparty role, tax id and name per accepted document."""
+    return _accepted(spark, tables_dir).select("path", "note_type", "entity_role", "tax_id",
+                                               "entity_name")
+
+
+def coerce_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared totals as exact decimals and whether every number is valid."""
+    loose = I.loose_candidates(_docs(spark, tables_dir))
+    structural = [X.MALFORMED, X.NO_INFNFE, X.NO_IDE, X.NO_EMIT_OR_DEST]
+    return (loose.where(F.col("reason").isNull() | ~F.col("reason").isin(structural))
+            .select("path", "total", F.col("reason").isNull().alias("numbers_ok")))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Accepted documents whose file is dated more than ``days`` after issue."""
+    return Q.late_arrivals(_accepted(spark, tables_dir), days)
+
+
+def _outcomes(candidates: DataFrame, spark, d) -> DataFrame:
+    staged = I.materialize(candidates)
+    return I.import_outcomes(staged, _inv(spark, d).select("note_key"))
+
+
+def dedupe_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First accepted document per access key; later ones and stored keys are duplicates."""
+    out = _outcomes(I.loose_candidates(_docs(spark, tables_dir)), spark, tables_dir)
+    return out.where(F.col("status") != I.ERROR).select("path", "note_key", "is_new")
+
+
+def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicates whose content differs from the kept copy."""
+    out = _outcomes(I.loose_candidates(_docs(spark, tables_dir)), spark, tables_dir)
+    return I.duplicate_key_conflicts(out, _inv(spark, tables_dir))
+
+
+def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New loose invoices as stored-invoice rows (what an import appends)."""
+    docs = _docs(spark, tables_dir)
+    out = _outcomes(I.loose_candidates(docs), spark, tables_dir)
+    return I.new_invoices(out, I.run_times(docs))
+
+
+def import_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One outcome per loose file and archive member of every run."""
+    cands = I.all_candidates(_docs(spark, tables_dir), _zips(spark, tables_dir))
+    return I.outcome_rows(_outcomes(cands, spark, tables_dir))
+
+
+def import_directory(spark: SparkSession, tables_dir: str, directory: str) -> DataFrame:
+    """Outcomes of the `.xml` files below one directory prefix."""
+    cands = I.directory_candidates(_docs(spark, tables_dir), directory)
+    return _outcomes(cands, spark, tables_dir).select("path", "note_key", "status", "reason")
+
+
+def import_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of the XML members of every archive, one reject per bad archive."""
+    cands = I.archive_candidates(_zips(spark, tables_dir))
+    return _outcomes(cands, spark, tables_dir).select("path", "member", "note_key", "status",
+                                                      "reason")
+
+
+def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted, duplicated and failed documents over all sources."""
+    return I.import_summary(import_batch(spark, tables_dir))
+
+
+def outcomes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted, duplicated and failed documents per run."""
+    return I.outcomes_by_batch(import_batch(spark, tables_dir))
