@@ -23,11 +23,11 @@ import redoes only runs without a marker and never inserts twice.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
+from notaspark.session import materialize
 from notaspark.operators import ledger as L
 from notaspark.sources import nfe_xml as X
 from notaspark.sources.archives import expand_archives, is_xml_path
@@ -46,18 +46,6 @@ STORED_COLUMNS = ["note_key", "issued_at", "issued_raw", "date_imputed", "note_t
                   "member"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several later uses.
-
-    With a checkpoint folder set, it is a reliable checkpoint (lineage cut,
-    survives lost executors); otherwise a memory-and-disk persist.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _candidates(parsed: DataFrame) -> DataFrame:
     out = parsed
     if "member" not in out.columns:

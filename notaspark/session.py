@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library expects. AQE re-plans joins and partition
 # counts from runtime sizes and splits skewed join partitions.
@@ -62,3 +63,15 @@ def scratch_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the scratch folder, named for its purpose."""
     return f"{scratch_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses.
+
+    With a checkpoint folder set, it is a reliable checkpoint into that shared
+    folder (lineage cut, survives lost executors); otherwise a memory-and-disk
+    persist, whose lost blocks Spark recomputes from lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
