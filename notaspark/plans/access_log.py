@@ -1,51 +1,43 @@
 """Appending login attempts to the access-log table, once per batch.
 
 The log keeps every attempt, failures and repeated rows included. A batch is
-identified by the caller (for example the collection run that produced it);
-the table records which batches it holds and skips one already appended, so a
-retried job cannot double the log.
-
-Layout below ``root``: ``attempts/batch=<id>/`` per batch, and ``batches/``
-with one row per appended batch, written after the batch's attempts.
+numbered by the caller (for example the collection run that produced it);
+each batch is one :class:`~notaspark.plans.commits.CommitLog` commit, so the
+table knows which batches it holds, skips one already appended, and a retried
+job can neither double the log nor leave half a batch visible.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from notaspark.operators.access import access_log
+from notaspark.plans.commits import CommitLog
+
+ATTEMPTS = "attempts"
 
 
 class AccessLogTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
 
-    def appended_batches(self) -> set[str]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/batches").select("batch").collect()
-        except Exception:
-            return set()
-        return {r["batch"] for r in rows}
+    def appended_batches(self) -> list[int]:
+        return sorted(self.log.committed())
 
-    def append(self, attempts: DataFrame, batch: str) -> bool:
+    def append(self, attempts: DataFrame, batch: int) -> bool:
         """Append a batch of attempts; False (nothing written) if already appended."""
-        if batch in self.appended_batches():
+        if batch in self.log.committed():
             return False
-        (access_log(attempts).write.mode("overwrite")
-         .parquet(f"{self.root}/attempts/batch={batch}"))
-        (self.spark.createDataFrame([(batch,)], "batch string")
-         .write.mode("append").parquet(f"{self.root}/batches"))
+        attempt = self.log.new_attempt()
+        self.log.write(ATTEMPTS, batch, attempt, access_log(attempts))
+        self.log.mark(batch, attempt)
         return True
 
     def read(self) -> DataFrame:
-        """Every attempt of every recorded batch."""
-        batches = sorted(self.appended_batches())
-        if not batches:
-            return self.spark.createDataFrame([], "username string, ts timestamp_ntz, "
-                                                  "success boolean")
-        df = (self.spark.read.option("basePath", f"{self.root}/attempts")
-              .parquet(f"{self.root}/attempts"))
-        return df.where(F.col("batch").cast("string").isin(batches)).select(
-            "username", "ts", "success")
+        """Every attempt of every appended batch."""
+        rows = self.log.read(ATTEMPTS)
+        if rows is None:
+            return self.spark.createDataFrame(
+                [], "username string, ts timestamp_ntz, success boolean")
+        return rows.select("username", "ts", "success")

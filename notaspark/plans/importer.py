@@ -16,9 +16,10 @@ store. The earliest document per key is a ``min`` aggregate that combines
 map-side, so a key shared by many documents (the empty key of documents
 without ``Id``) cannot overload one task.
 
-:class:`LedgerStore` writes the results: invoices partitioned by run and issue
-month, outcome rows per run, and a commit marker written last, so a restarted
-import redoes only runs without a marker and never inserts twice.
+:class:`LedgerStore` writes the results: invoices partitioned by import run and
+issue month, outcome rows and stock per run, and a commit marker written last,
+so a restarted import redoes only runs without a marker and never inserts twice.
+Nothing is overwritten or deleted: a retried run writes a new attempt.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from notaspark.functions import columns as C
 from notaspark.session import materialize
 from notaspark.operators import ledger as L
+from notaspark.plans.commits import CommitLog
 from notaspark.sources import nfe_xml as X
 from notaspark.sources.archives import expand_archives, is_xml_path
 from notaspark.sources.files import first_listing_per_path
@@ -179,47 +181,28 @@ def reject_reason_summary(rejects: DataFrame) -> DataFrame:
 
 
 class LedgerStore:
-    """A folder holding the ledger's facts, written one import run at a time.
+    """A folder holding the ledger's facts, written one commit at a time.
 
-    Layout below ``root``::
-
-        invoices/batch_id=N/issue_month=YYYY-MM-01/   stored invoice rows
-        outcomes/batch_id=N/                          one row per document
-        stock/batch_id=N/                             balances after run N
-        commits/batch_id=N/                           marker, written last
-
-    Readers only see runs with a commit marker, so a run that failed midway
-    is invisible and is redone (its folders overwritten) on restart.
-    Assumes a single writer.
+    A commit is one import run (batch import) or one micro-batch (streaming
+    import). Each commit writes, as one :class:`~notaspark.plans.commits.CommitLog`
+    attempt, the parsed documents (``staging``), the ``outcomes``, the new
+    ``invoices`` (partitioned by issue month) and the ``stock`` balances after
+    it; readers only see committed attempts. Assumes a single writer.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_invoices: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, base_invoices: DataFrame | None = None,
+                 adjustments: DataFrame | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
         self.base = base_invoices
+        self.adjustments = adjustments
 
-    def _path(self, part: str, batch_id: int | None = None) -> str:
-        p = f"{self.root}/{part}"
-        return p if batch_id is None else f"{p}/batch_id={batch_id}"
-
-    def committed_runs(self) -> list[int]:
-        """Run ids with a commit marker (a small table: one row per run)."""
-        try:
-            marks = self.spark.read.parquet(self._path("commits"))
-        except Exception:
-            return []
-        return sorted(r["batch_id"] for r in marks.select("batch_id").distinct().collect())
-
-    def _committed(self, part: str, runs: list[int]) -> DataFrame | None:
-        if not runs:
-            return None
-        df = self.spark.read.option("basePath", self._path(part)).parquet(self._path(part))
-        return df.where(F.col("batch_id").isin(runs))
+    def committed(self) -> list[int]:
+        return sorted(self.log.committed())
 
     def invoices(self) -> DataFrame:
-        """All stored invoices: the base table plus every committed run."""
-        runs = self.committed_runs()
-        new = self._committed("invoices", runs)
+        """All stored invoices: the base table plus every committed import."""
+        new = self.log.read("invoices")
         if new is not None:
             new = new.select(*STORED_COLUMNS)
         if self.base is None:
@@ -230,64 +213,66 @@ class LedgerStore:
         return base if new is None else base.unionByName(new)
 
     def outcomes(self) -> DataFrame | None:
-        return self._committed("outcomes", self.committed_runs())
+        """Outcome rows of every committed import."""
+        out = self.log.read("outcomes")
+        return None if out is None else out.select(*OUTCOME_COLUMNS)
 
     def stock(self) -> DataFrame | None:
-        runs = self.committed_runs()
-        if not runs:
+        """Stock balances after the latest commit."""
+        commits = self.committed()
+        if not commits:
             return None
-        return (self.spark.read.parquet(self._path("stock", runs[-1])))
+        return self.log.read("stock", [commits[-1]]).select("product_code", "stock_quantity")
 
-    def import_runs(self, documents: DataFrame, archives: DataFrame | None = None,
-                    adjustments: DataFrame | None = None) -> list[int]:
-        """Import every run of ``documents`` / ``archives`` not yet committed, in order.
-
-        Returns the run ids imported by this call. Each run: parse and stage
-        its documents, decide outcomes against everything stored so far, write
-        invoices, outcomes and stock, then the commit marker.
-        """
-        done = set(self.committed_runs())
+    def import_runs(self, documents: DataFrame, archives: DataFrame | None = None) -> list[int]:
+        """Import every run (batch_id) not yet committed, in run order; one commit per run."""
+        done = set(self.committed())
         runs_df = documents.select("batch_id")
         if archives is not None:
             runs_df = runs_df.unionByName(archives.select("batch_id"))
         pending = sorted(r["batch_id"] for r in runs_df.distinct().collect()
                          if r["batch_id"] not in done)
         for run in pending:
-            self._import_run(run, documents.where(F.col("batch_id") == run),
-                             None if archives is None
-                             else archives.where(F.col("batch_id") == run), adjustments)
+            self.import_commit(run, documents.where(F.col("batch_id") == run),
+                               None if archives is None
+                               else archives.where(F.col("batch_id") == run))
         return pending
 
-    def _import_run(self, run: int, documents: DataFrame, archives: DataFrame | None,
-                    adjustments: DataFrame | None) -> None:
+    def import_commit(self, commit: int, documents: DataFrame,
+                      archives: DataFrame | None) -> bool:
+        """Import one set of listed files as commit ``commit``; False if already committed.
+
+        Parse and stage the documents, decide outcomes against everything
+        stored so far, write outcomes, invoices and stock, then the marker.
+        """
+        if commit in set(self.committed()):
+            return False
+        attempt = self.log.new_attempt()
         cands = loose_candidates(documents)
         if archives is not None:
             cands = cands.unionByName(archive_candidates(archives))
-        staged_path = self._path("staging", run)
-        cands.write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        stored = self.invoices()
-        outcomes = import_outcomes(staged, stored.select("note_key"))
-        outcomes.select(*OUTCOME_COLUMNS[1:]).write.mode("overwrite").parquet(
-            self._path("outcomes", run))
+        self.log.write("staging", commit, attempt, cands)
+        staged = self.spark.read.parquet(
+            f"{self.log.root}/staging/commit={commit}/attempt={attempt}")
+        outcomes = import_outcomes(staged, self.invoices().select("note_key"))
+        self.log.write("outcomes", commit, attempt, outcomes.select(*OUTCOME_COLUMNS))
         rows = new_invoices(outcomes, run_times(documents))
-        (rows.drop("batch_id").withColumn("issue_month", C.month_of("issued_at"))
-         .write.mode("overwrite").partitionBy("issue_month").parquet(self._path("invoices", run)))
-        self._write_stock(run, rows, adjustments)
-        (self.spark.createDataFrame([(run,)], "batch_id bigint")
-         .write.mode("overwrite").parquet(self._path("commits", run)))
-
-    def _write_stock(self, run: int, rows: DataFrame, adjustments: DataFrame | None) -> None:
-        """Balances after the run: the previous snapshot plus the run's movements."""
+        self.log.write("invoices", commit, attempt,
+                       rows.withColumn("issue_month", C.month_of("issued_at")), ["issue_month"])
+        self.log.write("stock", commit, attempt, self._next_stock(rows))
+        self.log.mark(commit, attempt)
+        return True
+
+    def _next_stock(self, rows: DataFrame) -> DataFrame:
+        """Balances after the commit: the previous snapshot plus the new lines."""
         prior = self.stock()
         if prior is None:
             base = self.base if self.base is not None else rows.limit(0)
-            prior = L.stock_balances(base, adjustments)
+            prior = L.stock_balances(base, self.adjustments)
         moves = (L.note_lines(rows, "note_type")
                  .select("product_code",
                          C.signed_quantity("note_type", "quantity").cast(C.QUANTITY_SUM)
                          .alias("movement")))
-        nxt = L.stock_from_movements(
+        return L.stock_from_movements(
             prior.select("product_code", F.col("stock_quantity").alias("movement"))
             .unionByName(moves))
-        nxt.write.mode("overwrite").parquet(self._path("stock", run))
