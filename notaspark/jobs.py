@@ -8,18 +8,27 @@ so callers can ``show``, ``write`` or ``explain`` it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.operators import access as A
+from notaspark.operators import analytics as N
+from notaspark.operators import groups as G
 from notaspark.operators import ledger as L
 from notaspark.operators import quality as Q
 from notaspark.operators import reports as R
+from notaspark.operators import planning as P
 from notaspark.operators import stock_history as H
+from notaspark.plans import access_log as AL
+from notaspark.plans import exports as E
+from notaspark.plans import ledger_tables as LT
 from notaspark.plans import importer as I
 from notaspark.sources import archives as Z
 from notaspark.sources import files as S
 from notaspark.sources import nfe_xml as X
+from notaspark.session import materialize, scratch_dir
 from notaspark.sources import tables as T
 
 
@@ -382,7 +391,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 30) -> DataF
 
 
 def _outcomes(candidates: DataFrame, spark, d) -> DataFrame:
-    staged = I.materialize(candidates)
+    staged = materialize(candidates)
     return I.import_outcomes(staged, _inv(spark, d).select("note_key"))
 
 
@@ -432,3 +441,145 @@ def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outcomes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, duplicated and failed documents per run."""
     return I.outcomes_by_batch(import_batch(spark, tables_dir))
+
+
+# ------------------------------------------------------------ analyses
+
+
+def abc_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products classed A/B/C by cumulative share of sales value."""
+    return N.abc_classification(_inv(spark, tables_dir))
+
+
+def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average cost, average price and gross margin per product."""
+    return N.product_margin(_inv(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str, factor: float = 3.0) -> DataFrame:
+    """Lines priced far from their product's median in the same direction."""
+    return N.price_outliers(_inv(spark, tables_dir), factor)
+
+
+def approx_distinct_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct products per month and direction."""
+    return N.approx_distinct_products_by_month(_inv(spark, tables_dir))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile purchase price per product."""
+    return N.approx_unit_price_quantiles(_inv(spark, tables_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, tables_dir: str,
+                          threshold: float = 0.01) -> DataFrame:
+    """Products holding at least ``threshold`` of all invoice lines."""
+    return N.heavy_hitter_products(_inv(spark, tables_dir), threshold)
+
+
+def audit_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                 seed: int = 7) -> DataFrame:
+    """A reproducible random sample of stored invoices for manual audit."""
+    return N.audit_sample(_inv(spark, tables_dir), fraction, seed)
+
+
+def corporate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counterparty families linked by CNPJ root or identical name."""
+    return G.corporate_groups(L.build_entities(_inv(spark, tables_dir)))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3,
+                    window_months: int = 12) -> DataFrame:
+    """Outbound quantity forecast per product for the coming months."""
+    return P.demand_forecast(_inv(spark, tables_dir), horizon, window_months)
+
+
+def supplier_reorder_suggestions(spark: SparkSession, tables_dir: str,
+                                 cover_months: float = 2.0) -> DataFrame:
+    """Purchase suggestions per product with the supplier to order from."""
+    return P.supplier_reorder_suggestions(_inv(spark, tables_dir), _adj(spark, tables_dir),
+                                          cover_months)
+
+
+# ------------------------------------------------------------- writers
+
+
+def _out_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """A new folder for one job's output: below ``out_dir`` or the scratch folder."""
+    base = out_dir.rstrip("/") if out_dir else scratch_dir(spark)
+    return f"{base}/{purpose}-{uuid.uuid4().hex}"
+
+
+def export_financial_csv(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the period's invoices as CSV into a new folder; returns the rows."""
+    inv = _inv(spark, tables_dir)
+    return E.export_financial_csv(inv, L.build_entities(inv),
+                                  _out_dir(spark, out_dir, "financial-report"),
+                                  start_date, end_date)
+
+
+def export_history_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       **filters) -> DataFrame:
+    """Write the filtered movement history as CSV into a new folder; returns the rows."""
+    history = movement_history(spark, tables_dir, **filters)
+    return E.export_history_csv(history, _out_dir(spark, out_dir, "history"))
+
+
+def export_access_log_csv(spark: SparkSession, tables_dir: str, limit: int | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write the access log as CSV into a new folder; returns the rows."""
+    return E.export_access_log_csv(T.login_attempts(spark, tables_dir),
+                                   _out_dir(spark, out_dir, "access-log"), limit)
+
+
+def export_inventory_csv(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the inventory report as CSV into a new folder; returns the rows."""
+    return E.export_inventory_csv(inventory_report(spark, tables_dir),
+                                  _out_dir(spark, out_dir, "inventory"))
+
+
+def rebuild_ledger_tables(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write note items, entities, products and inventory; return the notes table."""
+    return LT.rebuild_ledger_tables(_inv(spark, tables_dir), _adj(spark, tables_dir),
+                                    _out_dir(spark, out_dir, "ledger"))
+
+
+def median_batch(invoices: DataFrame) -> int:
+    """The (lower) median run id of the stored invoices."""
+    return int(invoices.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)")
+               .first()[0])
+
+
+def incremental_stock_balances(spark: SparkSession, tables_dir: str,
+                               cutoff_batch: int | None = None,
+                               out_dir: str | None = None) -> DataFrame:
+    """Balances folded forward from the snapshot at ``cutoff_batch`` (default: median run).
+
+    The prior snapshot is written first and read back, as a daily job would
+    find it; the new balances are then written as the next snapshot.
+    """
+    inv, adj = _inv(spark, tables_dir), _adj(spark, tables_dir)
+    cutoff = median_batch(inv) if cutoff_batch is None else cutoff_batch
+    folder = _out_dir(spark, out_dir, "stock-snapshots")
+    prior_path = LT.write_snapshot(LT.balances_up_to(inv, adj, cutoff), folder, cutoff)
+    prior = spark.read.parquet(prior_path)
+    result = LT.incremental_stock_balances(inv, adj, cutoff, prior)
+    last = inv.agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(LT.write_snapshot(result, folder, max(int(last), cutoff + 1)))
+
+
+def append_access_log_table(spark: SparkSession, tables_dir: str, batch: int = 1,
+                            out_dir: str | None = None) -> DataFrame:
+    """Append the login attempts as one batch of a new access-log table, twice.
+
+    The second append of the same batch is skipped, so the table holds every
+    attempt exactly once; returns the table's rows.
+    """
+    table = AL.AccessLogTable(spark, _out_dir(spark, out_dir, "access-log-table"))
+    attempts = T.login_attempts(spark, tables_dir)
+    table.append(attempts, batch)
+    table.append(attempts, batch)
+    return table.read()

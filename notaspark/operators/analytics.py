@@ -148,3 +148,50 @@ def audit_sample(invoices: DataFrame, fraction: float, seed: int = 7) -> DataFra
     chosen = invoices.where(C.uniform_hash(seed, "note_key") < F.lit(fraction))
     return chosen.select("note_key", C.month_of("issued_at").alias("month"), "note_type",
                          "total")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+ABC_CLASSIFICATION_SQL = f"""WITH {L.LINES_SQL_CTE},
+sales AS (SELECT product_code, CAST(sum(total) AS DECIMAL(38,2)) AS sales_value
+          FROM lines WHERE note_type = 'saida' GROUP BY product_code),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY sales_value DESC, product_code) AS rank,
+         CAST(sum(sales_value) OVER (ORDER BY sales_value DESC, product_code
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+           / CAST(sum(sales_value) OVER () AS DOUBLE) AS cum_share
+  FROM sales)
+SELECT product_code, sales_value, CAST(rank AS INTEGER) AS rank, cum_share,
+       CASE WHEN cum_share <= 0.8 OR rank = 1 THEN 'A' WHEN cum_share <= 0.95 THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM ranked"""
+
+PRODUCT_MARGIN_SQL = f"""WITH {L.LINES_SQL_CTE},
+sums AS (
+  SELECT product_code,
+         sum(total) FILTER (WHERE note_type = 'entrada') AS v_in,
+         sum(quantity) FILTER (WHERE note_type = 'entrada') AS q_in,
+         sum(total) FILTER (WHERE note_type = 'saida') AS v_out,
+         sum(quantity) FILTER (WHERE note_type = 'saida') AS q_out
+  FROM lines GROUP BY product_code),
+avgs AS (
+  SELECT product_code,
+         CASE WHEN q_in <> 0 THEN CAST(v_in AS DOUBLE) / CAST(q_in AS DOUBLE) END AS avg_cost,
+         CASE WHEN q_out <> 0 THEN CAST(v_out AS DOUBLE) / CAST(q_out AS DOUBLE) END AS avg_price,
+         CAST(coalesce(q_out, 0) AS DECIMAL(38,4)) AS qty_sold
+  FROM sums)
+SELECT *, (avg_price - avg_cost) * CAST(qty_sold AS DOUBLE) AS margin FROM avgs"""
+
+PRICE_OUTLIERS_SQL = f"""WITH {L.LINES_SQL_CTE},
+med AS (SELECT product_code, note_type, quantile_disc(unit_price, 0.5) AS median_price
+        FROM lines GROUP BY product_code, note_type)
+SELECT l.note_key, l.line_no, l.product_code, l.note_type, l.unit_price, m.median_price,
+       CAST(l.unit_price AS DOUBLE) / CAST(m.median_price AS DOUBLE) AS ratio
+FROM lines l JOIN med m USING (product_code, note_type)
+WHERE m.median_price > 0
+  AND (l.unit_price > m.median_price * 3 OR l.unit_price < m.median_price / 3)"""
+
+HEAVY_HITTER_PRODUCTS_1PCT_SQL = f"""WITH {L.LINES_SQL_CTE},
+counts AS (SELECT product_code, count(*) AS lines_estimate FROM lines GROUP BY product_code)
+SELECT product_code, lines_estimate FROM counts
+WHERE lines_estimate >= (SELECT sum(lines_estimate) FROM counts) * 0.01"""

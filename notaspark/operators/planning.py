@@ -27,10 +27,11 @@ def _trend(invoices: DataFrame, window_months: int) -> DataFrame:
     """Per product: mean monthly outbound quantity and least-squares slope.
 
     The window is the last ``window_months`` calendar months up to the latest
-    issue month in the ledger.
+    month with a real issue date (imputed import times do not move it).
     """
     n = window_months
-    last_month = invoices.agg(F.max(C.month_of("issued_at"))).scalar()
+    last_month = (invoices.where(~F.col("date_imputed"))
+                  .agg(F.max(C.month_of("issued_at"))).scalar())
     monthly = monthly_outbound(invoices)
     t = (F.lit(n - 1) - F.months_between(last_month, F.col("month")).cast("int"))
     windowed = monthly.withColumn("t", t).where((F.col("t") >= 0) & (F.col("t") < n))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
 from notaspark.operators import access as A
+from notaspark.operators import ledger as L
 from notaspark.operators import reports as R
 
 CSV_OPTIONS = {
@@ -107,3 +108,23 @@ def export_inventory_csv(inventory: DataFrame, path: str, mode: str = "errorifex
     rows = inventory_rows(inventory)
     write_csv(rows, path, mode)
     return rows
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+FINANCIAL_REPORT_2024_SQL = f"""WITH {L.ENTITIES_SQL_CTE}
+SELECT i.note_key AS key, strftime(i.issued_at, '%Y-%m-%dT%H:%M:%S') AS date,
+       i.note_type AS type, e.name AS entity, CAST(i.total AS VARCHAR) AS total
+FROM (SELECT *, {L.ROLE_SQL} || ':' || tax_id AS entity_id FROM stored_invoices) i
+LEFT JOIN ent e USING (entity_id)
+WHERE CAST(i.issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+ORDER BY i.issued_at, i.note_key"""
+
+HISTORY_REPORT_SALES_H1_2024_SQL = f"""WITH {L.ENTITIES_SQL_CTE}
+SELECT i.note_key, strftime(i.issued_at, '%Y-%m-%d') AS "Data", i.note_type AS "Tipo",
+       e.name AS "Entidade", CAST(i.total AS VARCHAR) AS "Total"
+FROM (SELECT *, {L.ROLE_SQL} || ':' || tax_id AS entity_id FROM stored_invoices) i
+LEFT JOIN ent e USING (entity_id)
+WHERE CAST(i.issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+  AND i.note_type = 'saida'
+ORDER BY i.issued_at, i.note_key"""
