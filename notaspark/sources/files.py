@@ -84,3 +84,26 @@ def xml_documents(documents: DataFrame) -> DataFrame:
     xml = documents.where(is_xml_path(F.col("path")))
     payload = [c for c in xml.columns if c != "path"]
     return first_listing_per_path(xml, payload)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_LISTED_SQL = """
+  SELECT path, batch_id, source_rank, length, content FROM nfe_documents
+  UNION ALL
+  SELECT path, batch_id, source_rank, length, content FROM nfe_archives"""
+
+SCAN_FILES_SQL = f"""
+SELECT path, kind, batch_id, source_rank, length, content FROM (
+  SELECT *, CASE WHEN lower(path) LIKE '%.xml' THEN 'xml'
+                 WHEN lower(path) LIKE '%.zip' THEN 'zip' END AS kind,
+         row_number() OVER (PARTITION BY path ORDER BY batch_id, source_rank) AS rn
+  FROM ({_LISTED_SQL}))
+WHERE kind IS NOT NULL AND rn = 1"""
+
+SCAN_DIRECTORY_SRV_NFE_SQL = f"""
+SELECT path, batch_id, source_rank, content FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY batch_id, source_rank) AS rn
+  FROM ({_LISTED_SQL})
+  WHERE starts_with(path, 'file:/srv/nfe/') AND lower(path) LIKE '%.xml')
+WHERE rn = 1"""
