@@ -36,7 +36,7 @@ def test_abc_classes_match_a_sorted_scan(spark):
     inv = random_ledger(spark)
     got = {r["product_code"]: (r["sales_value"], r["rank"], r["cum_share"], r["abc_class"])
            for r in N.abc_classification(inv).collect()}
-    sales = collections.defaultdict(D)
+    sales = collections.defaultdict(lambda: D(0))
     for r in L.note_lines(inv.where(F.col("note_type") == "saida")).collect():
         sales[r["product_code"]] += r["total"]
     total = sum(sales.values())
