@@ -82,11 +82,18 @@ def export_history_csv(history: DataFrame, path: str, mode: str = "errorifexists
 
 
 def access_log_rows(attempts: DataFrame, limit: int | None = None) -> DataFrame:
-    """Access log as Usuário;Data/Hora;Sucesso with ISO time and 0/1, newest first."""
+    """Access log as Usuário;Data/Hora;Sucesso, newest first.
+
+    The time is ISO text (``T`` separator, microseconds only when non-zero) and
+    success is 0 or 1.
+    """
     recent = A.recent_access_log(attempts, limit)
+    base = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss")
+    frac = F.date_format("ts", "SSSSSS")
+    iso = F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
     return recent.select(
         F.col("username").alias("Usuário"),
-        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("Data/Hora"),
+        iso.alias("Data/Hora"),
         F.col("success").cast("int").alias("Sucesso"))
 
 
@@ -128,3 +135,15 @@ LEFT JOIN ent e USING (entity_id)
 WHERE CAST(i.issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
   AND i.note_type = 'saida'
 ORDER BY i.issued_at, i.note_key"""
+
+ACCESS_LOG_REPORT_SQL = """
+SELECT username AS "Usuário",
+       CASE WHEN microsecond(ts) % 1000000 = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') END AS "Data/Hora",
+       CAST(success AS INTEGER) AS "Sucesso"
+FROM login_attempts ORDER BY ts DESC, username, success"""
+
+INVENTORY_REPORT_ROWS_SQL = f"""WITH {L.LEDGER_CTES}
+SELECT b.product_code AS "Código", p.description AS "Descrição",
+       CAST(b.stock_quantity AS VARCHAR) AS "Quantidade"
+FROM bal b JOIN prod p USING (product_code) ORDER BY p.description, b.product_code"""

@@ -93,6 +93,8 @@ CASES = {
                      dict(start_date="2024-01-01", end_date="2024-06-30", note_type="saida"),
                      X.HISTORY_REPORT_SALES_H1_2024_SQL),
     "incremental_stock_balances": (jobs.incremental_stock_balances, {}, L.STOCK_BALANCES_SQL),
+    "access_log_rows": (jobs.export_access_log_csv, {}, X.ACCESS_LOG_REPORT_SQL),
+    "inventory_rows": (jobs.export_inventory_csv, {}, X.INVENTORY_REPORT_ROWS_SQL),
     "scan_files": (jobs.scan_files, {}, S.SCAN_FILES_SQL),
     "scan_directory": (jobs.scan_directory, dict(directory="file:/srv/nfe/"),
                        S.SCAN_DIRECTORY_SRV_NFE_SQL),
@@ -101,7 +103,7 @@ CASES = {
 # Queries whose SQL fixes the row order (an ORDER BY on a total key).
 ORDERED = {"list_invoices", "movement_history", "entity_directory", "product_catalog",
            "inventory_report", "recent_access_log", "suspicious_accounts",
-           "financial_report_rows", "history_rows"}
+           "financial_report_rows", "history_rows", "inventory_rows"}
 
 
 def _norm(v):
