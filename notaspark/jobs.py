@@ -106,7 +106,10 @@ def movement_history(spark: SparkSession, tables_dir: str, start_date=None, end_
                      note_type=None, product_code=None, entity_id=None) -> DataFrame:
     """Invoices matching all given filters, by issue time."""
     inv = _inv(spark, tables_dir)
-    return R.movement_history(inv, L.build_entities(inv), start_date, end_date, note_type,
+    # Names come from all invoices of an entity; with an entity filter only
+    # that entity's invoices are read for it (the filter reaches the scan).
+    named = R.filter_entity(inv, entity_id) if entity_id else inv
+    return R.movement_history(inv, L.build_entities(named), start_date, end_date, note_type,
                               product_code, entity_id)
 
 

@@ -6,16 +6,15 @@ lock and a success resets the count. Exact repeated log rows count once.
 
 The count of consecutive failures at an attempt is F - G, where F is the
 running number of failures and G is the value F had at the latest success.
-Both are running aggregates (a sum and a max), computed with hour buckets so
-a user with a large share of all attempts is spread over many tasks.
+Both are computed per (user, hour) with a carry from earlier hours, so a user
+with a large share of all attempts is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from notaspark.operators.windows import running_aggregates
+from pyspark.sql.window import Window
 
 LOCK_SECONDS = 60
 FAILURES_PER_LOCK = 3
@@ -28,22 +27,38 @@ def access_log(attempts: DataFrame) -> DataFrame:
                            F.col("success").cast("boolean"))
 
 
-def failed_login_streaks(attempts: DataFrame) -> DataFrame:
-    """One row per lockout: username, ts, failures_in_run (3, 6, ...), locked_until."""
-    distinct = access_log(attempts).distinct()
-    fails = (distinct.withColumn("is_fail", F.when(F.col("success"), 0).otherwise(1).cast("bigint"))
-             .withColumn("bucket", F.date_trunc("hour", F.col("ts"))))
-    scanned = running_aggregates(fails, ["username"], [F.col("ts"), F.col("success")], "bucket",
-                                 sums={"fails_so_far": "is_fail"})
-    # G: failures counted up to the latest success, a running max of F taken at successes.
-    marked = scanned.withColumn("at_success", F.when(F.col("success"), F.col("fails_so_far"))
-                                .otherwise(F.lit(0).cast("bigint")))
-    rescanned = running_aggregates(
-        marked, ["username"], [F.col("ts"), F.col("success")], "bucket",
-        maxes={"fails_before_run": "at_success"})
-    in_run = (F.col("fails_so_far") - F.col("fails_before_run")).cast("int")
-    return (rescanned.where(~F.col("success"))
-            .withColumn("failures_in_run", in_run)
+def failed_login_streaks(attempts: DataFrame, bucket: str = "hour") -> DataFrame:
+    """One row per lockout: username, ts, failures_in_run (3, 6, ...), locked_until.
+
+    Rows are shuffled once, by (user, time bucket). Inside a bucket a window
+    gives the local failure count f and its value at the latest local success;
+    a small per-bucket table carries, in bucket order, the failures before the
+    bucket and F at the latest earlier success.
+    """
+    log = (access_log(attempts).distinct()
+           .withColumn("is_fail", F.when(F.col("success"), 0).otherwise(1).cast("bigint"))
+           .withColumn("bucket", F.date_trunc(bucket, F.col("ts"))))
+    keys = ["username", "bucket"]
+    within = (Window.partitionBy(*keys).orderBy("ts", "success")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    local_f = F.sum("is_fail").over(within)
+    local = (log.withColumn("f", local_f)
+             .withColumn("g", F.max(F.when(F.col("success"), F.col("f"))).over(within)))
+    summary = local.groupBy(*keys).agg(F.sum("is_fail").alias("fails"),
+                                       F.max(F.when(F.col("success"), F.col("f"))).alias("g_end"))
+    before = Window.partitionBy("username").orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("bigint")
+    carries = (summary.withColumn("carry_f", F.coalesce(F.sum("fails").over(before), zero))
+               .withColumn("g_abs", F.col("carry_f") + F.col("g_end"))
+               .withColumn("carry_g", F.coalesce(F.last("g_abs", ignorenulls=True).over(before),
+                                                 zero))
+               .select(*keys, "carry_f", "carry_g"))
+    scanned = local.join(carries, keys, "inner")
+    total_f = F.col("carry_f") + F.col("f")
+    at_success = F.coalesce(F.col("carry_f") + F.col("g"), F.col("carry_g"))
+    return (scanned.where(~F.col("success"))
+            .withColumn("failures_in_run", (total_f - at_success).cast("int"))
             .where(F.col("failures_in_run") % FAILURES_PER_LOCK == 0)
             .select("username", "ts", "failures_in_run",
                     (F.col("ts") + F.expr(f"INTERVAL {LOCK_SECONDS} SECONDS")).alias("locked_until")))

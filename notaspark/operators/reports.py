@@ -107,11 +107,17 @@ def list_invoices(invoices: DataFrame, entities: DataFrame, start_date=None, end
 
 def movement_history(invoices: DataFrame, entities: DataFrame, start_date=None, end_date=None,
                      note_type=None, product_code=None, entity_id=None) -> DataFrame:
-    """Invoices passing every given filter (period, direction, product, entity), by time."""
+    """Invoices passing every given filter (period, direction, product, entity), by time.
+
+    With an entity filter only that entity's name is needed, so the entity
+    table is filtered by the same id before the join.
+    """
     kept = filter_period(invoices, start_date, end_date)
     kept = filter_direction(kept, note_type)
     kept = filter_product(kept, product_code)
     kept = filter_entity(kept, entity_id)
+    if entity_id:
+        entities = entities.where(F.col("entity_id") == entity_id)
     return (with_entity_names(kept, entities).select(*LISTING_COLUMNS)
             .orderBy("issued_at", "note_key"))
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
-from notaspark.session import materialize
+from notaspark.session import materialize, spread
 from notaspark.operators import ledger as L
 from notaspark.plans.commits import CommitLog
 from notaspark.sources import nfe_xml as X
@@ -60,7 +60,7 @@ def loose_candidates(documents: DataFrame) -> DataFrame:
     """Parsed loose `.xml` files, each path once (its first listing)."""
     xml = documents.where(is_xml_path(F.col("path"))).select(
         "path", "batch_id", "source_rank", "modified_at", "content")
-    parsed = _candidates(X.parse_documents(xml))
+    parsed = _candidates(X.parse_documents(spread(xml)))
     payload = [c for c in CANDIDATE_COLUMNS if c != "path"]
     return first_listing_per_path(parsed, payload).select(*CANDIDATE_COLUMNS)
 
@@ -72,8 +72,8 @@ def directory_candidates(documents: DataFrame, directory: str) -> DataFrame:
 
 def archive_candidates(archives: DataFrame) -> DataFrame:
     """Parsed `.xml` members of `.zip` archives, plus one row per unreadable archive."""
-    members = expand_archives(archives.select(
-        "path", "batch_id", "source_rank", "modified_at", "content"))
+    members = expand_archives(spread(archives.select(
+        "path", "batch_id", "source_rank", "modified_at", "content")))
     return _candidates(X.parse_documents(members.drop("size")))
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from notaspark.session import spread
+
 ARCHIVE_MEMBER_FIELDS = [
     T.StructField("member", T.StringType()),
     T.StructField("size", T.LongType()),
@@ -92,6 +94,6 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
 def scan_archives(archives: DataFrame) -> DataFrame:
     """Readable archives' XML members: path, member, batch_id, source_rank, size, content."""
-    return (expand_archives(archives)
+    return (expand_archives(spread(archives))
             .where(F.col("archive_ok"))
             .select("path", "member", "batch_id", "source_rank", "size", "content"))
