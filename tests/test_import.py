@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 
 from helpers import D, invoice, invoices_df, item, listing_df, nfe_xml, zip_bytes
 from notaspark.plans import importer as I
@@ -108,3 +109,27 @@ def test_ledger_store_commits_once_per_run_and_survives_a_retry(spark, workdir):
     assert keys == sorted(["0", K1[3:], K2[3:]])
     stock = {r["product_code"]: r["stock_quantity"] for r in store.stock().collect()}
     assert stock == {"P1": D("1") + D("2") - D("2")}
+
+
+def test_listing_files_from_storage_round_trip(spark, workdir):
+    os.makedirs(f"{workdir}/in/sub", exist_ok=True)
+    with open(f"{workdir}/in/a.xml", "wb") as fh:
+        fh.write(nfe_xml(key=K1).encode())
+    with open(f"{workdir}/in/sub/B.XML", "wb") as fh:
+        fh.write(nfe_xml(key=K2).encode())
+    with open(f"{workdir}/in/sub/notes.txt", "wb") as fh:
+        fh.write(b"not an invoice")
+    with open(f"{workdir}/in/lote.zip", "wb") as fh:
+        fh.write(zip_bytes({"x/c.xml": nfe_xml(key=K3).encode()}))
+    listing = S.list_files(spark, [f"{workdir}/in"], batch_id=7, recursive=True)
+    assert listing.count() == 4
+    assert {r["batch_id"] for r in listing.collect()} == {7}
+    docs = listing.where(~Z.is_zip_path(listing["path"]))
+    zips = listing.where(Z.is_zip_path(listing["path"]))
+    out = I.import_outcomes(I.all_candidates(docs, zips), spark.createDataFrame(
+        [], "note_key string")).collect()
+    assert sorted((r["note_key"], r["status"]) for r in out) == sorted(
+        [(K1[3:], "inserted"), (K2[3:], "inserted"), (K3[3:], "inserted")])
+    only_xml = S.list_files(spark, [f"{workdir}/in"], batch_id=8, recursive=True,
+                            glob="*.[xX][mM][lL]")
+    assert sorted(os.path.basename(r["path"]) for r in only_xml.collect()) == ["B.XML", "a.xml"]
