@@ -4,7 +4,9 @@ Every export is a semicolon-separated CSV with a header and no index column.
 Values containing the separator, a quote or a line break are quoted, with the
 quote doubled; surrounding spaces are kept. The output is a folder of part
 files (each with the header) written by the executors in sorted order, so no
-report passes through the driver. An empty report writes nothing.
+report passes through the driver. An empty report writes nothing. The report
+rows are computed once (checkpointed) for the emptiness test, the file and the
+returned DataFrame.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from notaspark.functions import columns as C
 from notaspark.operators import access as A
 from notaspark.operators import ledger as L
 from notaspark.operators import reports as R
+from notaspark.session import materialize
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -57,7 +60,7 @@ def financial_report_rows(invoices: DataFrame, entities: DataFrame, start_date=N
 def export_financial_csv(invoices: DataFrame, entities: DataFrame, path: str, start_date=None,
                          end_date=None, mode: str = "errorifexists") -> DataFrame:
     """Write the financial report CSV and return its rows (empty period: no file)."""
-    rows = financial_report_rows(invoices, entities, start_date, end_date)
+    rows = materialize(financial_report_rows(invoices, entities, start_date, end_date))
     write_csv(rows, path, mode)
     return rows
 
@@ -76,7 +79,7 @@ def history_rows(history: DataFrame) -> DataFrame:
 
 def export_history_csv(history: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the history CSV without note_key and return the rows with it."""
-    rows = history_rows(history)
+    rows = materialize(history_rows(history))
     write_csv(rows.drop("note_key"), path, mode)
     return rows
 
@@ -99,7 +102,7 @@ def access_log_rows(attempts: DataFrame, limit: int | None = None) -> DataFrame:
 
 def export_access_log_csv(attempts: DataFrame, path: str, limit: int | None = None,
                           mode: str = "errorifexists") -> DataFrame:
-    rows = access_log_rows(attempts, limit)
+    rows = materialize(access_log_rows(attempts, limit))
     write_csv(rows, path, mode)
     return rows
 
@@ -112,7 +115,7 @@ def inventory_rows(inventory: DataFrame) -> DataFrame:
 
 
 def export_inventory_csv(inventory: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    rows = inventory_rows(inventory)
+    rows = materialize(inventory_rows(inventory))
     write_csv(rows, path, mode)
     return rows
 

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
 from notaspark.operators import ledger as L
+from notaspark.session import materialize
 
 TABLES = ("notes", "note_items", "entities", "products", "inventory")
 
 
-def ledger_tables(invoices: DataFrame, adjustments: DataFrame | None) -> dict[str, DataFrame]:
-    """The five derived tables as lazy DataFrames."""
+def ledger_tables(invoices: DataFrame, adjustments: DataFrame | None,
+                  reuse: bool = False) -> dict[str, DataFrame]:
+    """The five derived tables as lazy DataFrames.
+
+    Products and inventory come from one aggregation; with ``reuse`` it is
+    computed once (checkpointed) for both.
+    """
     products = L.product_ledger(invoices, adjustments)
+    if reuse:
+        products = materialize(products)
     return {
         "notes": L.notes_table(invoices),
         "note_items": L.extract_items(invoices),
@@ -32,12 +40,13 @@ def ledger_tables(invoices: DataFrame, adjustments: DataFrame | None) -> dict[st
 
 
 def rebuild_ledger_tables(invoices: DataFrame, adjustments: DataFrame | None,
-                          out_dir: str, mode: str = "overwrite") -> DataFrame:
+                          out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write note_items, entities, products and inventory below ``out_dir``; return notes.
 
     Notes are partitioned by issue month so period reports prune files.
+    ``out_dir`` should be a new folder: existing tables are not replaced.
     """
-    tables = ledger_tables(invoices, adjustments)
+    tables = ledger_tables(invoices, adjustments, reuse=True)
     for name in ("note_items", "entities", "products", "inventory"):
         tables[name].write.mode(mode).parquet(f"{out_dir.rstrip('/')}/{name}")
     notes = tables["notes"]
@@ -87,7 +96,7 @@ def incremental_stock_balances(invoices: DataFrame, adjustments: DataFrame | Non
 
 
 def write_snapshot(balances: DataFrame, snapshots_dir: str, batch_id: int) -> str:
-    """Store balances as the snapshot of ``batch_id`` (overwriting a retried write)."""
+    """Store balances as the snapshot of ``batch_id``; an existing snapshot is kept."""
     path = f"{snapshots_dir.rstrip('/')}/batch_id={batch_id}"
-    balances.write.mode("overwrite").parquet(path)
+    balances.write.mode("errorifexists").parquet(path)
     return path
