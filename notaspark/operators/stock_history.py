@@ -1,9 +1,9 @@
 """Stock and price history of each product, in issue order.
 
 Ordered per-product work uses the bucketed scans of
-:mod:`notaspark.operators.windows` with the issue month as bucket, so a product
-present on a large share of all lines is spread over one task per month
-instead of one task in total.
+:mod:`notaspark.operators.windows` with the issue hour as bucket, so a product
+present on a large share of all lines is spread over many (product, hour)
+units of work instead of one task in total.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from notaspark.functions import columns as C
 from notaspark.operators import ledger as L
 from notaspark.operators.windows import previous_value, running_aggregates
 
+# Unit of the ordered scans: rows of one product within one hour of issue time.
+BUCKET = "hour"
+
 
 def stock_running_balance(invoices: DataFrame) -> DataFrame:
     """Balance of each product after every invoice that moves it.
@@ -26,7 +29,7 @@ def stock_running_balance(invoices: DataFrame) -> DataFrame:
     changes = (lines.groupBy("product_code", "note_key", "issued_at")
                .agg(F.sum(C.signed_quantity("note_type", "quantity")).cast(C.QUANTITY_SUM)
                     .alias("change"))
-               .withColumn("bucket", C.month_of("issued_at")))
+               .withColumn("bucket", F.date_trunc(BUCKET, "issued_at")))
     out = running_aggregates(changes, ["product_code"],
                              [F.col("issued_at"), F.col("note_key")], "bucket",
                              sums={"balance": "change"})
@@ -51,7 +54,7 @@ def unit_price_changes(invoices: DataFrame) -> DataFrame:
     """Each purchase line's unit price beside the product's previous purchase price."""
     lines = (L.note_lines(invoices.where(F.col("note_type") == C.ENTRADA),
                           "note_key", "issued_at")
-             .withColumn("bucket", C.month_of("issued_at")))
+             .withColumn("bucket", F.date_trunc(BUCKET, "issued_at")))
     order = [F.col("issued_at"), F.col("note_key"), F.col("line_no")]
     out = previous_value(lines, ["product_code"], order, "bucket", "unit_price",
                          "previous_price", F.struct("issued_at", "note_key", "line_no"))
