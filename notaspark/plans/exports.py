@@ -52,9 +52,8 @@ def financial_report_rows(invoices: DataFrame, entities: DataFrame, start_date=N
         F.date_format("issued_at", "yyyy-MM-dd'T'HH:mm:ss").alias("date"),
         F.col("note_type").alias("type"),
         F.col("entity_name").alias("entity"),
-        C.two_decimals_text("total").alias("total"),
-        F.col("issued_at").alias("_ts"))
-        .orderBy("_ts", "key").drop("_ts"))
+        C.two_decimals_text("total").alias("total"))
+        .orderBy("date", "key"))
 
 
 def export_financial_csv(invoices: DataFrame, entities: DataFrame, path: str, start_date=None,
@@ -128,7 +127,7 @@ SELECT i.note_key AS key, strftime(i.issued_at, '%Y-%m-%dT%H:%M:%S') AS date,
 FROM (SELECT *, {L.ROLE_SQL} || ':' || tax_id AS entity_id FROM stored_invoices) i
 LEFT JOIN ent e USING (entity_id)
 WHERE CAST(i.issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
-ORDER BY i.issued_at, i.note_key"""
+ORDER BY date, key"""
 
 HISTORY_REPORT_SALES_H1_2024_SQL = f"""WITH {L.ENTITIES_SQL_CTE}
 SELECT i.note_key, strftime(i.issued_at, '%Y-%m-%d') AS "Data", i.note_type AS "Tipo",
