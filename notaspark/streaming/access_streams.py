@@ -1,11 +1,19 @@
 """Continuous lockout detection over an access log that arrives out of order.
 
-An attempt that arrives late can change the runs of failures of its user, so
-lockouts are kept as per-user revisions: each micro-batch appends its attempts
-to the log, recomputes the lockouts of the users it touched from their whole
-log, and records them as those users' latest revision. The current lockouts
-of a user are those of the latest epoch that touched the user. Only touched
-users are recomputed, with the distributed batch rule. Each epoch is one
+An attempt that arrives late can change the runs of failures of its user from
+its time on, so lockouts are kept as per-user revisions. Each micro-batch:
+
+1. appends its attempts to the log;
+2. finds, per touched user, the earliest new attempt ``t_min`` and the last
+   success before it -- the start of the run ``t_min`` falls into; nothing
+   before that success can change;
+3. recomputes lockouts from that success on, with the distributed batch rule,
+   and keeps the user's previous lockouts before it;
+4. records the result as the user's latest revision.
+
+The current lockouts of a user are those of the latest epoch that touched the
+user. Only the open tail of each touched user's history is re-scanned with
+windows; older history is only filtered and aggregated. Each epoch is one
 :class:`~notaspark.plans.commits.CommitLog` commit, so a replayed epoch is
 skipped and a half-written one is never read.
 """
@@ -29,6 +37,16 @@ class LockoutStream:
         self.spark = spark
         self.log = CommitLog(spark, root)
 
+    def _latest_lockouts(self, users: DataFrame) -> DataFrame | None:
+        """Current lockouts of ``users`` from committed revisions."""
+        touched = self.log.read("touched")
+        if touched is None:
+            return None
+        latest = (touched.join(users, "username", "left_semi").groupBy("username")
+                  .agg(F.max("commit").alias("commit")))
+        return (self.log.read("lockouts").join(latest, ["username", "commit"], "inner")
+                .select(*LOCKOUT_COLUMNS))
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         if epoch_id in self.log.committed():
             return
@@ -36,12 +54,27 @@ class LockoutStream:
         self.log.write("log", epoch_id, attempt, access_log(batch))
         current = self.spark.read.parquet(
             f"{self.log.root}/log/commit={epoch_id}/attempt={attempt}")
-        touched = current.select("username").distinct()
-        self.log.write("touched", epoch_id, attempt, touched)
+        earliest = current.groupBy("username").agg(F.min("ts").alias("t_min"))
+        self.log.write("touched", epoch_id, attempt, earliest.select("username"))
         earlier = self.log.read("log")
         history = current if earlier is None else earlier.drop("commit").unionByName(current)
-        history = history.join(touched, "username", "left_semi")
-        self.log.write("lockouts", epoch_id, attempt, failed_login_streaks(history))
+        history = history.join(earliest, "username", "inner")
+        # Start of the open run: the last success strictly before t_min.
+        run_start = (history.where(F.col("success") & (F.col("ts") < F.col("t_min")))
+                     .groupBy("username").agg(F.max("ts").alias("run_start")))
+        tail = (history.join(run_start, "username", "left")
+                .where(F.col("run_start").isNull() | (F.col("ts") > F.col("run_start"))
+                       | ((F.col("ts") == F.col("run_start")) & F.col("success")))
+                .select("username", "ts", "success"))
+        fresh = failed_login_streaks(tail)
+        kept = self._latest_lockouts(earliest.select("username"))
+        if kept is not None:
+            # Failures at the run start's own time sort before that success,
+            # so lockouts up to and including it belong to the closed run.
+            kept = (kept.join(run_start, "username", "inner")
+                    .where(F.col("ts") <= F.col("run_start")).select(*LOCKOUT_COLUMNS))
+            fresh = fresh.unionByName(kept)
+        self.log.write("lockouts", epoch_id, attempt, fresh)
         self.log.mark(epoch_id, attempt)
 
     def start(self, attempt_stream: DataFrame, checkpoint_dir: str,

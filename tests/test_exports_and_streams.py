@@ -7,6 +7,7 @@ import csv
 import datetime as dt
 import glob
 import os
+import random
 
 from helpers import ADJUSTMENTS, LOGINS, STORED, D, invoice, invoices_df, item
 from notaspark.operators import access as A
@@ -127,3 +128,25 @@ def test_streaming_lockouts_revise_late_attempts(spark, workdir):
     got = sorted(tuple(r) for r in lock.lockouts().collect())
     want = sorted(tuple(r) for r in A.failed_login_streaks(parts.drop("part")).collect())
     assert got == want and len(got) == 1
+
+
+def test_streaming_lockouts_match_batch_with_late_and_repeated_attempts(spark, workdir):
+    rng = random.Random(4)
+    t0 = dt.datetime(2024, 2, 1)
+    rows = []
+    for i in range(600):
+        user = rng.choice(["admin", "admin", "admin", "x", "y"])
+        t = t0 + dt.timedelta(seconds=rng.randrange(0, 6 * 3600))
+        rows.append((user, t, rng.random() < 0.35, rng.randrange(5)))
+    rows += [(u, t, s, 4) for u, t, s, _ in rows[:40]]      # repeats arriving last
+    rows += [("admin", t0 + dt.timedelta(seconds=7), s, 3) for s in (False, True)]
+    parts = spark.createDataFrame(rows, "username string, ts timestamp_ntz, success boolean, "
+                                        "part int")
+    _stage(parts, f"{workdir}/log", "part")
+    lock = AS.LockoutStream(spark, f"{workdir}/state")
+    lock.start(file_stream(spark, f"{workdir}/log", parts.schema).drop("part"),
+               f"{workdir}/ck").awaitTermination()
+    got = collections.Counter(tuple(r) for r in lock.lockouts().collect())
+    want = collections.Counter(tuple(r) for r in A.failed_login_streaks(parts.drop("part"))
+                               .collect())
+    assert got == want and sum(want.values()) > 20
