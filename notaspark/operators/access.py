@@ -35,9 +35,13 @@ def failed_login_streaks(attempts: DataFrame, bucket: str = "hour") -> DataFrame
     a small per-bucket table carries, in bucket order, the failures before the
     bucket and F at the latest earlier success.
     """
-    log = (access_log(attempts).distinct()
-           .withColumn("is_fail", F.when(F.col("success"), 0).otherwise(1).cast("bigint"))
-           .withColumn("bucket", F.date_trunc(bucket, F.col("ts"))))
+    # One hash partitioning by (user, bucket) serves the de-duplication and
+    # the window; the bucket is a function of ts, so it does not split repeats.
+    log = (access_log(attempts)
+           .withColumn("bucket", F.date_trunc(bucket, F.col("ts")))
+           .repartition("username", "bucket")
+           .dropDuplicates(["username", "ts", "success", "bucket"])
+           .withColumn("is_fail", F.when(F.col("success"), 0).otherwise(1).cast("bigint")))
     keys = ["username", "bucket"]
     within = (Window.partitionBy(*keys).orderBy("ts", "success")
               .rowsBetween(Window.unboundedPreceding, 0))

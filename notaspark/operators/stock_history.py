@@ -1,9 +1,9 @@
 """Stock and price history of each product, in issue order.
 
 Ordered per-product work uses the bucketed scans of
-:mod:`notaspark.operators.windows` with the issue hour as bucket, so a product
-present on a large share of all lines is spread over many (product, hour)
-units of work instead of one task in total.
+:mod:`notaspark.operators.windows` with the issue day as bucket: a product
+present on a large share of all lines is spread over one unit of work per
+(product, day), while the per-product carry table stays at one row per day.
 """
 
 from __future__ import annotations
@@ -15,21 +15,24 @@ from notaspark.functions import columns as C
 from notaspark.operators import ledger as L
 from notaspark.operators.windows import previous_value, running_aggregates
 
-# Unit of the ordered scans: rows of one product within one hour of issue time.
-BUCKET = "hour"
+# Unit of the ordered scans: rows of one product within one day of issue time.
+BUCKET = "day"
 
 
 def stock_running_balance(invoices: DataFrame) -> DataFrame:
     """Balance of each product after every invoice that moves it.
 
     Lines are first summed per (product, invoice); the balance is the running
-    sum of those changes ordered by issue time, then key, starting at 0.
+    sum of those changes ordered by issue time, then key, starting at 0. The
+    lines are hash-partitioned once by (product, day): the per-invoice sum and
+    the running window both use that partitioning, so neither shuffles again.
     """
-    lines = L.note_lines(invoices, "note_key", "note_type", "issued_at")
-    changes = (lines.groupBy("product_code", "note_key", "issued_at")
+    lines = (L.note_lines(invoices, "note_key", "note_type", "issued_at")
+             .withColumn("bucket", F.date_trunc(BUCKET, "issued_at"))
+             .repartition("product_code", "bucket"))
+    changes = (lines.groupBy("product_code", "bucket", "note_key", "issued_at")
                .agg(F.sum(C.signed_quantity("note_type", "quantity")).cast(C.QUANTITY_SUM)
-                    .alias("change"))
-               .withColumn("bucket", F.date_trunc(BUCKET, "issued_at")))
+                    .alias("change")))
     out = running_aggregates(changes, ["product_code"],
                              [F.col("issued_at"), F.col("note_key")], "bucket",
                              sums={"balance": "change"})
