@@ -88,11 +88,11 @@ def import_outcomes(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
     computation (XML parsing) is expensive.
     """
     valid = candidates.where(F.col("reason").isNull())
-    incoming = valid.select("note_key").distinct()
-    stored_hit = (stored_keys.select("note_key").join(incoming, "note_key", "left_semi")
+    first = valid.groupBy("note_key").agg(F.min(C.import_order()).alias("first_order"))
+    stored_hit = (stored_keys.select("note_key")
+                  .join(first.select("note_key"), "note_key", "left_semi")
                   .distinct().withColumn("stored", F.lit(True)))
-    first = (valid.groupBy("note_key").agg(F.min(C.import_order()).alias("first_order"))
-             .join(stored_hit, "note_key", "left"))
+    first = first.join(stored_hit, "note_key", "left")
     decided = (valid.join(first, "note_key", "inner")
                .withColumn("is_new", F.col("stored").isNull()
                            & (C.import_order() == F.col("first_order")))
