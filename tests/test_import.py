@@ -133,3 +133,24 @@ def test_listing_files_from_storage_round_trip(spark, workdir):
     only_xml = S.list_files(spark, [f"{workdir}/in"], batch_id=8, recursive=True,
                             glob="*.[xX][mM][lL]")
     assert sorted(os.path.basename(r["path"]) for r in only_xml.collect()) == ["B.XML", "a.xml"]
+
+
+def test_watched_folder_import_commits_each_arrival_once(spark, workdir):
+    from notaspark.streaming import import_stream as IS
+    os.makedirs(f"{workdir}/drop/a", exist_ok=True)
+    with open(f"{workdir}/drop/a/one.xml", "wb") as fh:
+        fh.write(nfe_xml(key=K1).encode())
+    with open(f"{workdir}/drop/lote.ZIP", "wb") as fh:
+        fh.write(zip_bytes({"n/two.xml": nfe_xml(key=K2).encode(),
+                            "n/again.xml": nfe_xml(key=K1).encode()}))
+    store = I.LedgerStore(spark, f"{workdir}/ledger",
+                          invoices_df(spark, []))
+    IS.start_folder_import(store, spark, f"{workdir}/drop", f"{workdir}/ck").awaitTermination()
+    with open(f"{workdir}/drop/a/three.xml", "wb") as fh:
+        fh.write(nfe_xml(key=K3).encode())
+    IS.start_folder_import(store, spark, f"{workdir}/drop", f"{workdir}/ck").awaitTermination()
+    out = sorted((os.path.basename(r["path"]), r["member"], r["status"])
+                 for r in store.outcomes().collect())
+    assert out == [("lote.ZIP", "n/again.xml", "duplicated"), ("lote.ZIP", "n/two.xml", "inserted"),
+                   ("one.xml", None, "inserted"), ("three.xml", None, "inserted")]
+    assert sorted(r["note_key"] for r in store.invoices().collect()) == [K1[3:], K2[3:], K3[3:]]
