@@ -222,6 +222,11 @@ def first_negative_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.first_negative_stock(H.stock_running_balance(_inv(spark, tables_dir)))
 
 
+def monthly_stock_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing stock per product and month, valued at the latest purchase cost."""
+    return H.monthly_stock_valuation(_inv(spark, tables_dir), _adj(spark, tables_dir))
+
+
 def unit_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase unit prices beside the previous purchase price of the product."""
     return H.unit_price_changes(_inv(spark, tables_dir))

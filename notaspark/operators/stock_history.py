@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from notaspark.functions import columns as C
 from notaspark.operators import ledger as L
@@ -69,6 +70,33 @@ def unit_price_changes(invoices: DataFrame) -> DataFrame:
                       "previous_price", pct.alias("change_pct"))
 
 
+def monthly_stock_valuation(invoices: DataFrame, adjustments: DataFrame | None) -> DataFrame:
+    """Closing stock of each product in every month it moved, valued at its last cost.
+
+    Movements are those of the stock balances (signed lines, non-zero accepted
+    adjustments) by the month they happened; the closing quantity is their
+    running sum. The unit cost is the unit price of the latest purchase line up
+    to that month. Rows are one per (product, month), so the per-product
+    windows run over at most one row per calendar month.
+    """
+    facts = L.product_facts(invoices, adjustments).where(F.col("movement").isNotNull())
+    monthly = (facts.groupBy("product_code", C.month_of("moved_on").alias("month"))
+               .agg(F.sum("movement").cast(C.QUANTITY_SUM).alias("change")))
+    buys = L.note_lines(invoices.where(F.col("note_type") == C.ENTRADA),
+                        "note_key", "issued_at")
+    last_cost = (buys.groupBy("product_code", C.month_of("issued_at").alias("month"))
+                 .agg(F.max_by("unit_price", F.struct("issued_at", "note_key", "line_no"))
+                      .alias("month_cost")))
+    by_month = Window.partitionBy("product_code").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, 0)
+    out = (monthly.join(last_cost, ["product_code", "month"], "left")
+           .withColumn("stock_quantity", F.sum("change").over(by_month).cast(C.QUANTITY_SUM))
+           .withColumn("unit_cost", F.last("month_cost", ignorenulls=True).over(by_month)))
+    return out.select("product_code", "month", "change", "stock_quantity", "unit_cost",
+                      (F.col("stock_quantity") * F.col("unit_cost")).cast(C.MONEY_SUM)
+                      .alias("stock_value"))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 _CHANGES_SQL = f"""WITH {L.LINES_SQL_CTE},
@@ -104,3 +132,27 @@ SELECT *, CASE WHEN previous_price IS NOT NULL AND previous_price <> 0
                THEN (CAST(unit_price AS DOUBLE) - CAST(previous_price AS DOUBLE))
                     / CAST(previous_price AS DOUBLE) * 100.0 END AS change_pct
 FROM buys"""
+
+MONTHLY_STOCK_VALUATION_SQL = f"""WITH {L.LEDGER_CTES},
+moves AS (
+  SELECT product_code, CAST(date_trunc('month', issued_at) AS DATE) AS month,
+         CASE WHEN note_type = 'entrada' THEN quantity ELSE -quantity END AS m
+  FROM lines
+  UNION ALL
+  SELECT product_code, CAST(date_trunc('month', entered_at) AS DATE), q FROM acc WHERE q <> 0),
+monthly AS (SELECT product_code, month, CAST(sum(m) AS DECIMAL(38,4)) AS change
+            FROM moves GROUP BY product_code, month),
+costs AS (
+  SELECT product_code, CAST(date_trunc('month', issued_at) AS DATE) AS month,
+         arg_max(unit_price, {{'t': issued_at, 'k': note_key, 'l': line_no}}) AS month_cost
+  FROM lines WHERE note_type = 'entrada' GROUP BY 1, 2),
+run AS (
+  SELECT m.product_code, m.month, m.change,
+         CAST(sum(m.change) OVER w AS DECIMAL(38,4)) AS stock_quantity,
+         last(c.month_cost IGNORE NULLS) OVER w AS unit_cost
+  FROM monthly m LEFT JOIN costs c USING (product_code, month)
+  WINDOW w AS (PARTITION BY m.product_code ORDER BY m.month
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT product_code, month, change, stock_quantity, unit_cost,
+       CAST(stock_quantity * unit_cost AS DECIMAL(38,2)) AS stock_value
+FROM run"""

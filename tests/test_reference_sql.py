@@ -64,6 +64,8 @@ CASES = {
     "stock_running_balance": (jobs.stock_running_balance, {}, H.STOCK_RUNNING_BALANCE_SQL),
     "first_negative_stock": (jobs.first_negative_stock, {}, H.FIRST_NEGATIVE_STOCK_SQL),
     "unit_price_changes": (jobs.unit_price_changes, {}, H.UNIT_PRICE_CHANGES_SQL),
+    "monthly_stock_valuation": (jobs.monthly_stock_valuation, {},
+                                H.MONTHLY_STOCK_VALUATION_SQL),
     "entity_totals": (jobs.entity_totals, {}, R.ENTITY_TOTALS_SQL),
     "top_counterparties": (jobs.top_counterparties, dict(k=20), R.TOP_20_COUNTERPARTIES_SQL),
     "entities_in_both_roles": (jobs.entities_in_both_roles, {}, R.ENTITIES_IN_BOTH_ROLES_SQL),
