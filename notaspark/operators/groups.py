@@ -45,7 +45,7 @@ def corporate_groups(entities: DataFrame) -> DataFrame:
                            "group_id"))
         updated = materialize(updated)
         changed = updated.where(F.col("new_id") < F.col("group_id")).limit(1).count()
-        labels = materialize(updated.select("entity_id", F.col("new_id").alias("group_id")))
+        labels = updated.select("entity_id", F.col("new_id").alias("group_id"))
         if changed == 0:
             break
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
