@@ -28,7 +28,7 @@ from notaspark.plans import importer as I
 from notaspark.sources import archives as Z
 from notaspark.sources import files as S
 from notaspark.sources import nfe_xml as X
-from notaspark.session import materialize, scratch_dir
+from notaspark.session import scratch_dir
 from notaspark.sources import tables as T
 
 
@@ -399,8 +399,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 30) -> DataF
 
 
 def _outcomes(candidates: DataFrame, spark, d) -> DataFrame:
-    staged = materialize(candidates)
-    return I.import_outcomes(staged, _inv(spark, d).select("note_key"))
+    return I.import_outcomes(candidates, _inv(spark, d).select("note_key"))
 
 
 def dedupe_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
-from notaspark.session import spread
+from notaspark.session import materialize, spread
 from notaspark.operators import ledger as L
 from notaspark.plans.commits import CommitLog
 from notaspark.sources import nfe_xml as X
@@ -81,12 +81,16 @@ def all_candidates(documents: DataFrame, archives: DataFrame) -> DataFrame:
     return loose_candidates(documents).unionByName(archive_candidates(archives))
 
 
-def import_outcomes(candidates: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def import_outcomes(candidates: DataFrame, stored_keys: DataFrame,
+                    staged: bool = False) -> DataFrame:
     """Candidates with ``status`` and ``is_new`` added.
 
-    ``candidates`` is used several times; pass a materialized frame when its
-    computation (XML parsing) is expensive.
+    ``candidates`` is read several times, so unless it is already a stored
+    table (``staged``) it is computed once and checkpointed: XML parsing runs
+    once per document.
     """
+    if not staged:
+        candidates = materialize(candidates)
     valid = candidates.where(F.col("reason").isNull())
     first = valid.groupBy("note_key").agg(F.min(C.import_order()).alias("first_order"))
     stored_hit = (stored_keys.select("note_key")
@@ -254,7 +258,7 @@ class LedgerStore:
         self.log.write("staging", commit, attempt, cands)
         staged = self.spark.read.parquet(
             f"{self.log.root}/staging/commit={commit}/attempt={attempt}")
-        outcomes = import_outcomes(staged, self.invoices().select("note_key"))
+        outcomes = import_outcomes(staged, self.invoices().select("note_key"), staged=True)
         self.log.write("outcomes", commit, attempt, outcomes.select(*OUTCOME_COLUMNS))
         rows = new_invoices(outcomes, run_times(documents))
         self.log.write("invoices", commit, attempt,
