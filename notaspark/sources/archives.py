@@ -50,31 +50,40 @@ def _xml_members(data: bytes):
     return out
 
 
+# Archives handled per output batch; bounds the member bytes held in Python
+# at once, whatever the size of the incoming Arrow batch.
+ARCHIVES_PER_OUTPUT = 64
+
+
+def _expand_slice(batch, passthrough):
+    cols = {name: batch.column(name).to_pylist() for name in passthrough}
+    out = {name: [] for name in passthrough}
+    members, sizes, datas, oks = [], [], [], []
+    for i, data in enumerate(batch.column("content").to_pylist()):
+        try:
+            found = _xml_members(data or b"")
+            ok = True
+        except Exception:
+            found, ok = [(None, None)], False
+        for name, member_bytes in found:
+            for p in passthrough:
+                out[p].append(cols[p][i])
+            members.append(name)
+            sizes.append(None if member_bytes is None else len(member_bytes))
+            datas.append(member_bytes)
+            oks.append(ok)
+    arrays = [pa.array(out[p], type=batch.schema.field(p).type) for p in passthrough]
+    arrays += [pa.array(members, pa.string()), pa.array(sizes, pa.int64()),
+               pa.array(datas, pa.binary()), pa.array(oks, pa.bool_())]
+    names = list(passthrough) + ["member", "size", "content", "archive_ok"]
+    return pa.RecordBatch.from_arrays(arrays, names=names)
+
+
 def _expand_batches(batches, passthrough):
     """mapInArrow body: each archive row becomes its XML members."""
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in passthrough}
-        contents = batch.column("content").to_pylist()
-        out = {name: [] for name in passthrough}
-        members, sizes, datas, oks = [], [], [], []
-        for i, data in enumerate(contents):
-            try:
-                found = _xml_members(data or b"")
-                ok = True
-            except Exception:
-                found, ok = [(None, None)], False
-            for name, member_bytes in found:
-                for p in passthrough:
-                    out[p].append(cols[p][i])
-                members.append(name)
-                sizes.append(None if member_bytes is None else len(member_bytes))
-                datas.append(member_bytes)
-                oks.append(ok)
-        arrays = [pa.array(out[p], type=batch.schema.field(p).type) for p in passthrough]
-        arrays += [pa.array(members, pa.string()), pa.array(sizes, pa.int64()),
-                   pa.array(datas, pa.binary()), pa.array(oks, pa.bool_())]
-        names = list(passthrough) + ["member", "size", "content", "archive_ok"]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+        for offset in range(0, batch.num_rows, ARCHIVES_PER_OUTPUT):
+            yield _expand_slice(batch.slice(offset, ARCHIVES_PER_OUTPUT), passthrough)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
