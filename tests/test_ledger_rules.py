@@ -116,3 +116,18 @@ def test_history_filters_combine_and_product_counts_once(spark):
     assert R.history_count(R.movement_history(inv, ents, product_code="P")).first()["n"] == 3
     assert R.movement_history(inv, ents, entity_id="fornecedor:9").count() == 0
     assert R.movement_history(inv, ents, note_type="other").count() == 3
+
+
+def test_first_wins_ignores_partitioning(spark, tables_sf001):
+    from notaspark.sources import tables as T
+    inv = T.stored_invoices(spark, tables_sf001)
+    adj = T.stock_adjustments(spark, tables_sf001)
+    shuffled_inv = inv.repartition(13, "tax_id").sortWithinPartitions("path")
+    shuffled_adj = adj.repartition(5)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(L.build_entities(inv)) == rows(L.build_entities(shuffled_inv))
+    assert rows(L.build_products(inv, adj)) == rows(L.build_products(shuffled_inv, shuffled_adj))
+    assert rows(L.stock_balances(inv, adj)) == rows(L.stock_balances(shuffled_inv, shuffled_adj))
