@@ -44,8 +44,8 @@ def abc_classification(invoices: DataFrame) -> DataFrame:
         bucketed.withColumn("one", F.lit(1).cast("bigint")), [], order, "bucket",
         sums={"running_value": "sales_value", "rank": "one"})
     grand = sales.agg(F.sum("sales_value")).scalar()
-    out = ranked.withColumn("cum_share", F.col("running_value").cast("double")
-                            / grand.cast("double"))
+    out = ranked.withColumn("cum_share", F.when(grand != 0, F.col("running_value").cast("double")
+                                                / grand.cast("double")))
     cls = (F.when((F.col("cum_share") <= ABC_A_SHARE) | (F.col("rank") == 1), F.lit("A"))
            .when(F.col("cum_share") <= ABC_B_SHARE, F.lit("B")).otherwise(F.lit("C")))
     return out.select("product_code", "sales_value", F.col("rank").cast("int").alias("rank"),
@@ -89,7 +89,8 @@ def price_outliers(invoices: DataFrame, factor: float = 3.0) -> DataFrame:
     medians = (cum.where(F.col("cum") >= F.ceil(F.col("group_n") / 2))
                .groupBy(*group).agg(F.min("unit_price").alias("median_price")))
     joined = lines.join(medians, group, "inner")
-    ratio = F.col("unit_price").cast("double") / F.col("median_price").cast("double")
+    ratio = F.when(F.col("median_price") != 0,
+                   F.col("unit_price").cast("double") / F.col("median_price").cast("double"))
     far = (F.col("unit_price") > F.col("median_price") * factor) | \
           (F.col("unit_price") < F.col("median_price") / factor)
     return (joined.where((F.col("median_price") > 0) & far)

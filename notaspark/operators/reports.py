@@ -193,7 +193,8 @@ def top_counterparties(totals: DataFrame, k: int) -> DataFrame:
                                .orderBy(F.col("total").desc(), F.col("entity_id").asc()))
     return (picked.join(F.broadcast(shares), "entity_type")
             .select("entity_type", rank.cast("int").alias("rank"), "entity_id", "name", "total",
-                    (F.col("total").cast("double") / F.col("type_total").cast("double"))
+                    F.when(F.col("type_total") != 0,
+                           F.col("total").cast("double") / F.col("type_total").cast("double"))
                     .alias("share")))
 
 
