@@ -20,10 +20,20 @@ from notaspark.operators import ledger as L
 
 
 def filter_period(invoices: DataFrame, start_date=None, end_date=None) -> DataFrame:
-    """Invoices whose issue date lies in the optional range, both days whole."""
+    """Invoices whose issue date lies in the optional range, both days whole.
+
+    On a store partitioned by ``issue_month`` the same bounds are also put on
+    that column, so whole month folders outside the period are never listed.
+    """
     if start_date is None and end_date is None:
         return invoices
-    return invoices.where(C.issued_within(start_date, end_date))
+    kept = invoices.where(C.issued_within(start_date, end_date))
+    if "issue_month" in invoices.columns:
+        if start_date is not None:
+            kept = kept.where(F.col("issue_month") >= C.as_date(start_date).replace(day=1))
+        if end_date is not None:
+            kept = kept.where(F.col("issue_month") <= C.as_date(end_date).replace(day=1))
+    return kept
 
 
 def filter_direction(invoices: DataFrame, note_type=None) -> DataFrame:

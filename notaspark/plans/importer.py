@@ -205,15 +205,20 @@ class LedgerStore:
         return sorted(self.log.committed())
 
     def invoices(self) -> DataFrame:
-        """All stored invoices: the base table plus every committed import."""
+        """All stored invoices: the base table plus every committed import.
+
+        Carries ``issue_month`` (the partition column of committed imports), so
+        period filters prune month folders.
+        """
         new = self.log.read("invoices")
         if new is not None:
-            new = new.select(*STORED_COLUMNS)
+            new = new.select(*STORED_COLUMNS, "issue_month")
         if self.base is None:
             if new is None:
                 raise ValueError("empty ledger store")
             return new
-        base = self.base.select(*STORED_COLUMNS)
+        base = self.base.select(*STORED_COLUMNS).withColumn("issue_month",
+                                                            C.month_of("issued_at"))
         return base if new is None else base.unionByName(new)
 
     def outcomes(self) -> DataFrame | None:

@@ -154,3 +154,17 @@ def test_watched_folder_import_commits_each_arrival_once(spark, workdir):
     assert out == [("lote.ZIP", "n/again.xml", "duplicated"), ("lote.ZIP", "n/two.xml", "inserted"),
                    ("one.xml", None, "inserted"), ("three.xml", None, "inserted")]
     assert sorted(r["note_key"] for r in store.invoices().collect()) == [K1[3:], K2[3:], K3[3:]]
+
+
+def test_period_filter_prunes_store_months(spark, workdir):
+    from notaspark.operators import reports as R
+    docs = listing_df(spark, [
+        ("file:/m/a.xml", 2, 0, nfe_xml(key=K1, dh_emi="2024-01-15T10:00:00-03:00").encode()),
+        ("file:/m/b.xml", 2, 1, nfe_xml(key=K2, dh_emi="2024-03-15T10:00:00-03:00").encode()),
+    ])
+    store = I.LedgerStore(spark, f"{workdir}/ledger", invoices_df(spark, []))
+    store.import_runs(docs)
+    march = R.filter_period(store.invoices(), "2024-03-01", "2024-03-31")
+    assert [r["note_key"] for r in march.collect()] == [K2[3:]]
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    assert "issue_month" in plan and "PartitionFilters" in plan
