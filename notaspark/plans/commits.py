@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+MARKER_SCHEMA = "commit bigint, attempt string"
+
+
 class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -24,7 +27,7 @@ class CommitLog:
 
     def _markers(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.root}/_commits")
         except Exception:
             return None
 
@@ -47,7 +50,7 @@ class CommitLog:
         writer.parquet(f"{self.root}/{table}/commit={commit}/attempt={attempt}")
 
     def mark(self, commit: int, attempt: str) -> None:
-        (self.spark.createDataFrame([(commit, attempt)], "commit bigint, attempt string")
+        (self.spark.createDataFrame([(commit, attempt)], MARKER_SCHEMA)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def read(self, table: str, commits: list[int] | None = None) -> DataFrame | None:
