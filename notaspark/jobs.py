@@ -508,6 +508,12 @@ def supplier_reorder_suggestions(spark: SparkSession, tables_dir: str,
                                           cover_months)
 
 
+def supplier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each supplier's share of every product's purchases, with the main supplier."""
+    inv = _inv(spark, tables_dir)
+    return P.supplier_share(inv, L.build_entities(inv))
+
+
 # ------------------------------------------------------------- writers
 
 

@@ -104,3 +104,55 @@ def supplier_reorder_suggestions(invoices: DataFrame, adjustments: DataFrame | N
                     F.col("s.price").alias("last_unit_price"),
                     (F.col("suggested_quantity").cast("double") * F.col("s.price").cast("double"))
                     .alias("estimated_cost")))
+
+
+def supplier_share(invoices: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each supplier's share of every product's purchased quantity.
+
+    One row per (product, supplier) with purchases: quantity, value, lines,
+    share of the product's purchased quantity (null when that is 0), and
+    whether it is the product's main supplier (largest quantity, then the
+    smallest id). Two aggregations and equi-joins; no per-product window, so
+    a product bought from very many suppliers is not gathered in one task.
+    """
+    buys = L.note_lines(invoices.where(F.col("note_type") == C.ENTRADA), "tax_id")
+    per_supplier = (buys.groupBy("product_code", "tax_id")
+                    .agg(F.sum("quantity").cast(C.QUANTITY_SUM).alias("quantity"),
+                         F.sum("total").cast(C.MONEY_SUM).alias("value"),
+                         F.count(F.lit(1)).alias("lines"))
+                    .withColumn("supplier_id", C.entity_id(F.lit(C.ENTRADA), F.col("tax_id"))))
+    per_product = (per_supplier.groupBy("product_code")
+                   .agg(F.sum("quantity").alias("product_quantity"),
+                        F.max("quantity").alias("main_quantity")))
+    first_main = (per_supplier.join(per_product, "product_code")
+                  .where(F.col("quantity") == F.col("main_quantity"))
+                  .groupBy("product_code").agg(F.min("supplier_id").alias("main_supplier")))
+    share = F.when(F.col("product_quantity") != 0,
+                   F.col("quantity").cast("double") / F.col("product_quantity").cast("double"))
+    return (per_supplier.join(per_product, "product_code")
+            .join(first_main, "product_code")
+            .join(L.entity_names(entities).withColumnRenamed("entity_id", "supplier_id")
+                  .withColumnRenamed("entity_name", "supplier_name"), "supplier_id", "left")
+            .select("product_code", "supplier_id", "supplier_name", "quantity", "value",
+                    "lines", share.alias("share"),
+                    (F.col("supplier_id") == F.col("main_supplier")).alias("is_main")))
+
+
+SUPPLIER_SHARE_SQL = f"""WITH {L.LINES_SQL_CTE}, {L.ENTITIES_SQL_CTE},
+per_supplier AS (
+  SELECT product_code, 'fornecedor:' || tax_id AS supplier_id,
+         CAST(sum(quantity) AS DECIMAL(38,4)) AS quantity,
+         CAST(sum(total) AS DECIMAL(38,2)) AS value, count(*) AS lines
+  FROM (SELECT l.*, s.tax_id FROM lines l JOIN stored_invoices s USING (note_key))
+  WHERE note_type = 'entrada' GROUP BY 1, 2),
+per_product AS (SELECT product_code, sum(quantity) AS product_quantity,
+                       max(quantity) AS main_quantity FROM per_supplier GROUP BY 1),
+main AS (SELECT p.product_code, min(p.supplier_id) AS main_supplier
+         FROM per_supplier p JOIN per_product q USING (product_code)
+         WHERE p.quantity = q.main_quantity GROUP BY 1)
+SELECT p.product_code, p.supplier_id, e.name AS supplier_name, p.quantity, p.value, p.lines,
+       CASE WHEN q.product_quantity <> 0
+            THEN CAST(p.quantity AS DOUBLE) / CAST(q.product_quantity AS DOUBLE) END AS share,
+       p.supplier_id = m.main_supplier AS is_main
+FROM per_supplier p JOIN per_product q USING (product_code) JOIN main m USING (product_code)
+LEFT JOIN ent e ON e.entity_id = p.supplier_id"""

@@ -15,6 +15,7 @@ from notaspark import jobs
 from notaspark.operators import access as A
 from notaspark.operators import analytics as N
 from notaspark.operators import ledger as L
+from notaspark.operators import planning as P
 from notaspark.operators import quality as Q
 from notaspark.operators import reports as R
 from notaspark.operators import stock_history as H
@@ -66,6 +67,7 @@ CASES = {
     "unit_price_changes": (jobs.unit_price_changes, {}, H.UNIT_PRICE_CHANGES_SQL),
     "monthly_stock_valuation": (jobs.monthly_stock_valuation, {},
                                 H.MONTHLY_STOCK_VALUATION_SQL),
+    "supplier_share": (jobs.supplier_share, {}, P.SUPPLIER_SHARE_SQL),
     "entity_totals": (jobs.entity_totals, {}, R.ENTITY_TOTALS_SQL),
     "top_counterparties": (jobs.top_counterparties, dict(k=20), R.TOP_20_COUNTERPARTIES_SQL),
     "entities_in_both_roles": (jobs.entities_in_both_roles, {}, R.ENTITIES_IN_BOTH_ROLES_SQL),
