@@ -127,7 +127,7 @@ def user_name_case_collisions(attempts: DataFrame) -> DataFrame:
             .where(F.size("spellings") >= 2))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 
 _LOCKOUTS_SQL = """
 WITH att AS (SELECT DISTINCT username, ts, success FROM login_attempts),

@@ -151,7 +151,7 @@ def audit_sample(invoices: DataFrame, fraction: float, seed: int = 7) -> DataFra
                          "total")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 
 ABC_CLASSIFICATION_SQL = f"""WITH {L.LINES_SQL_CTE},
 sales AS (SELECT product_code, CAST(sum(total) AS DECIMAL(38,2)) AS sales_value

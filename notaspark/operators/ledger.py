@@ -217,7 +217,7 @@ def notes_table(invoices: DataFrame) -> DataFrame:
                                         "entity_id", "total")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 # Plain-SQL statements of the same tables, over views named like the input
 # tables; the tests run them in DuckDB and compare with the Spark operators.
 

@@ -99,7 +99,7 @@ def late_arrivals(accepted: DataFrame, days: int) -> DataFrame:
             .select("path", "note_key", "issued_at", "modified_at", "days_late"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 
 HEADER_TOTAL_MISMATCH_SQL = f"""WITH {L.LINES_SQL_CTE},
 sums AS (SELECT note_key, CAST(sum(total) AS DECIMAL(38,2)) AS lines_total

@@ -293,7 +293,7 @@ def dashboard_summary(invoices: DataFrame, adjustments: DataFrame | None) -> Dat
             .withColumn("negative_alert", F.col("negative_count") > 0))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 
 _ENTITY_ID_SQL = f"{L.ROLE_SQL} || ':' || tax_id"
 _IN_2024_SQL = "CAST(issued_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"

@@ -97,7 +97,7 @@ def monthly_stock_valuation(invoices: DataFrame, adjustments: DataFrame | None)
                       .alias("stock_value"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 
 _CHANGES_SQL = f"""WITH {L.LINES_SQL_CTE},
 chg AS (

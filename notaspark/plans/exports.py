@@ -119,7 +119,7 @@ def export_inventory_csv(inventory: DataFrame, path: str, mode: str = "errorifex
     return rows
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 
 FINANCIAL_REPORT_2024_SQL = f"""WITH {L.ENTITIES_SQL_CTE}
 SELECT i.note_key AS key, strftime(i.issued_at, '%Y-%m-%dT%H:%M:%S') AS date,

@@ -86,7 +86,7 @@ def xml_documents(documents: DataFrame) -> DataFrame:
     return first_listing_per_path(xml, payload)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------- the same results in plain SQL (DuckDB)
 
 _LISTED_SQL = """
   SELECT path, batch_id, source_rank, length, content FROM nfe_documents
