@@ -116,8 +116,12 @@ def import_order(batch_id="batch_id", source_rank="source_rank", path="path",
 
 
 def day_start(d) -> Column:
-    """Midnight of a calendar date, as a timestamp_ntz literal."""
-    return F.lit(dt.datetime.combine(as_date(d), dt.time())).cast("timestamp_ntz")
+    """Midnight of a calendar date, as a timestamp_ntz literal.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(f"{as_date(d).isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def as_date(d) -> dt.date:
