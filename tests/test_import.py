@@ -168,3 +168,19 @@ def test_period_filter_prunes_store_months(spark, workdir):
     assert [r["note_key"] for r in march.collect()] == [K2[3:]]
     plan = march._jdf.queryExecution().executedPlan().toString()
     assert "issue_month" in plan and "PartitionFilters" in plan
+
+
+def test_every_document_gets_exactly_one_outcome(spark):
+    archive = zip_bytes({"a.xml": nfe_xml(key=K1).encode(), "b.XML": b"<nope",
+                         "c.txt": b"x", "d/": None})
+    docs = listing_df(spark, [("file:/o/1.xml", 1, 0, nfe_xml(key=K1).encode()),
+                              ("file:/o/1.xml", 2, 0, nfe_xml(key=K2).encode()),
+                              ("file:/o/2.xml", 1, 1, b""),
+                              ("file:/o/3.pdf", 1, 2, b"%PDF")])
+    zips = listing_df(spark, [("file:/o/z.zip", 1, 3, archive),
+                              ("file:/o/bad.zip", 1, 4, b"PK\x03\x04cut")])
+    out = I.import_outcomes(I.all_candidates(docs, zips),
+                            spark.createDataFrame([], "note_key string"))
+    summary = I.import_summary(out).first()
+    assert (summary["inserted"], summary["duplicated"], summary["errors"]) == (1, 1, 3)
+    assert summary["processed"] == 5 == out.count()
