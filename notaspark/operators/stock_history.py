@@ -16,8 +16,11 @@ from notaspark.functions import columns as C
 from notaspark.operators import ledger as L
 from notaspark.operators.windows import previous_value, running_aggregates
 
-# Unit of the ordered scans: rows of one product within one day of issue time.
-BUCKET = "day"
+
+
+def _day(ts: str):
+    """Bucket of the ordered scans: the calendar day of a wall-clock time."""
+    return F.to_date(ts)
 
 
 def stock_running_balance(invoices: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def stock_running_balance(invoices: DataFrame) -> DataFrame:
     the running window both use that partitioning, so neither shuffles again.
     """
     lines = (L.note_lines(invoices, "note_key", "note_type", "issued_at")
-             .withColumn("bucket", F.date_trunc(BUCKET, "issued_at"))
+             .withColumn("bucket", _day("issued_at"))
              .repartition("product_code", "bucket"))
     changes = (lines.groupBy("product_code", "bucket", "note_key", "issued_at")
                .agg(F.sum(C.signed_quantity("note_type", "quantity")).cast(C.QUANTITY_SUM)
@@ -58,7 +61,7 @@ def unit_price_changes(invoices: DataFrame) -> DataFrame:
     """Each purchase line's unit price beside the product's previous purchase price."""
     lines = (L.note_lines(invoices.where(F.col("note_type") == C.ENTRADA),
                           "note_key", "issued_at")
-             .withColumn("bucket", F.date_trunc(BUCKET, "issued_at")))
+             .withColumn("bucket", _day("issued_at")))
     order = [F.col("issued_at"), F.col("note_key"), F.col("line_no")]
     out = previous_value(lines, ["product_code"], order, "bucket", "unit_price",
                          "previous_price", F.struct("issued_at", "note_key", "line_no"))
