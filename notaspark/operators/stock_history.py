@@ -17,7 +17,6 @@ from notaspark.operators import ledger as L
 from notaspark.operators.windows import previous_value, running_aggregates
 
 
-
 def _day(ts: str):
     """Bucket of the ordered scans: the calendar day of a wall-clock time."""
     return F.to_date(ts)
