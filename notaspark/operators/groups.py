@@ -6,9 +6,8 @@ names are exactly equal. Families are the connected components of these links.
 
 Links are never materialised as pairs: each entity points at its link keys
 (``root:<8 digits>`` and ``name:<name>``), a bipartite graph with at most two
-edges per entity. Labels then propagate by alternating minimum aggregations
-entity -> key -> entity until no label changes; every step is a map-side
-combining ``groupBy`` and a hash join, and lineage is cut after each round.
+edges per entity. Each entity is then linked to the smallest entity of each of
+its keys, and ``connected_components`` joins these links up.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notaspark.operators.components import connected_components
 from notaspark.session import materialize
 
 
@@ -32,21 +32,10 @@ def link_keys(entities: DataFrame) -> DataFrame:
 def corporate_groups(entities: DataFrame) -> DataFrame:
     """One row per non-empty-tax-id entity: entity_id, group_id (smallest id), group_size."""
     edges = materialize(link_keys(entities))
-    labels = materialize(edges.select("entity_id").distinct()
-                         .withColumn("group_id", F.col("entity_id")))
-    while True:
-        key_min = (edges.join(labels, "entity_id")
-                   .groupBy("key").agg(F.min("group_id").alias("key_group")))
-        proposed = (edges.join(key_min, "key")
-                    .groupBy("entity_id").agg(F.min("key_group").alias("proposed")))
-        updated = (labels.join(proposed, "entity_id", "left")
-                   .select("entity_id",
-                           F.least("group_id", F.coalesce("proposed", "group_id")).alias("new_id"),
-                           "group_id"))
-        updated = materialize(updated)
-        changed = updated.where(F.col("new_id") < F.col("group_id")).limit(1).count()
-        labels = updated.select("entity_id", F.col("new_id").alias("group_id"))
-        if changed == 0:
-            break
+    first = edges.groupBy("key").agg(F.min("entity_id").alias("first"))
+    groups = connected_components(edges.join(first, "key").select("entity_id", "first"))
+    labels = (edges.select("entity_id").distinct()
+              .join(groups.toDF("entity_id", "component"), "entity_id", "left")
+              .select("entity_id", F.coalesce("component", "entity_id").alias("group_id")))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").select("entity_id", "group_id", "group_size")

@@ -7,9 +7,10 @@ that printed values are stable.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library expects. AQE re-plans joins and partition
@@ -51,15 +52,19 @@ def build_session(master: str = "local[*]", app_name: str = "notaspark",
 def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``; the library never invents a
-    machine-local folder, because executors on other hosts could not read it.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session, where
+    driver and executors are one process, gets a new temporary folder instead
+    when none is set; on a cluster other hosts could not read it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="run-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -68,26 +73,12 @@ def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several later uses.
-
-    With a checkpoint folder set, it is a reliable checkpoint into that shared
-    folder (lineage cut, survives lost executors); otherwise a memory-and-disk
-    persist, whose lost blocks Spark recomputes from lineage.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than cores one partition per core.
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Compute ``df`` once, into the shared scratch folder, for several later uses.
 
-    Used before per-row Python work (XML and ZIP decoding) so that a small
-    input still runs on every core. A large input already has many file
-    splits and is left alone, so no shuffle is added at scale.
+    The written table cuts the lineage and survives lost executors, and later
+    plans know its size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    path = fresh_subdir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,8 +1,8 @@
-"""Session helpers: the shared scratch folder and spreading small inputs."""
+"""Session helpers: the shared scratch folder and tables written there."""
 
 from __future__ import annotations
 
-from notaspark.session import scratch_dir, spread
+from notaspark.session import materialize, scratch_dir
 
 
 def test_scratch_dir_is_the_checkpoint_folder(spark):
@@ -10,10 +10,7 @@ def test_scratch_dir_is_the_checkpoint_folder(spark):
     assert folder and folder.rstrip("/").endswith("checkpoints")
 
 
-def test_spread_widens_small_inputs_only(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r[0] for r in spread(small).collect()) == list(range(10))
+def test_materialized_tables_are_read_back_from_the_scratch_folder(spark):
+    table = materialize(spark.range(10), "numbers")
+    assert all(scratch_dir(spark) in f and "numbers-" in f for f in table.inputFiles())
+    assert sorted(r.id for r in table.collect()) == list(range(10))
