@@ -118,7 +118,7 @@ def duplicate_lines(slab: X.Slab) -> np.ndarray:
     held = np.searchsorted(word_starts, starts) < np.searchsorted(word_starts, ends)
     starts, ends, row = starts[held], ends[held], row[held]
     lines = X.substring_hashes(X.prefix_sums(slab.data), starts, ends)
-    distinct, _ = X.distinct_per_row(row, lines, slab.rows)
+    distinct, _ = X.distinct_per_row(row, lines)
     count = lambda x: np.bincount(x, minlength=slab.rows)
     return count(row) - count(distinct)
 

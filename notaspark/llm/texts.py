@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLAB_BYTES = 1 << 20
+_ROW_BITS = np.uint64(12)     # a slab has at most 2**12 rows
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -134,20 +135,16 @@ def slabs(texts: pa.Array | pa.ChunkedArray, size: int = SLAB_BYTES) -> Iterator
     first = 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + (1 << int(_ROW_BITS)))
         own = offsets[first:last + 1]
         yield Slab(first, data[own[0]:own[-1]], own - own[0])
         first = last
 
 
-def distinct_per_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, hash) pairs, by row.
-
-    The row number takes the top bits of each hash's place, as few as it needs:
-    slabs with long texts have few rows, so long texts keep long hashes.
-    """
-    bits = np.uint64(max(1, int(n_rows - 1).bit_length()))
-    keys = (rows.astype(np.uint64) << (np.uint64(64) - bits)) | (hashes >> bits)
+def distinct_per_row(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (row, hash) pairs of one slab, by row, then hash; hashes keep their top 52 bits."""
+    keys = (rows.astype(np.uint64) << (np.uint64(64) - _ROW_BITS)) | (hashes >> _ROW_BITS)
     keys.sort()
     if len(keys):
         keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
-    return (keys >> (np.uint64(64) - bits)).astype(np.int64), keys << bits
+    return (keys >> (np.uint64(64) - _ROW_BITS)).astype(np.int64), keys << _ROW_BITS
