@@ -47,3 +47,27 @@ def map_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], dict], added:
 def text_column(df: DataFrame, name: str = "text") -> Column:
     """The text column, with null as the empty text."""
     return F.coalesce(df[name], F.lit(""))
+
+
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """doc_id and text (null as empty) with a key, ``number`` and ``version``, that is never null.
+
+    Rows that repeat a doc_id share a key only if their texts are equal too.
+    """
+    text = text_column(documents)
+    return documents.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("number"),
+                            F.xxhash64(text).alias("version"), text.alias("text"))
+
+
+def in_blocks(members: DataFrame, group: str, member: str, size: str, block: int) -> DataFrame:
+    """Deal the members of each group out so that any two of them meet in some ``part``.
+
+    A group whose sizes add up to no more than ``block`` is one part. A larger
+    one is cut into blocks, and each pair of blocks is a part.
+    """
+    blocks = members.groupBy(group).agg(F.ceil(F.sum(size) / block).alias("_blocks"))
+    own = F.pmod(F.xxhash64(member), F.col("_blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    return (members.join(blocks, group).withColumn("_own", own).withColumn("_other", other)
+            .withColumn("part", F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other"))
+            .drop("_blocks", "_own", "_other"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.llm import texts as X
-from notaspark.llm.frames import map_batches, text_column
+from notaspark.llm.frames import in_blocks, keyed_texts, map_batches
 from notaspark.operators.components import connected_components
 from notaspark.session import materialize
 from notaspark.sources.tables import read_table
@@ -151,11 +151,7 @@ def gather(bands: DataFrame) -> DataFrame:
     leaders = (bands.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("m"))
                .where("m > 1").select("band", "leader"))
     members = materialize(bands.join(leaders, "band").select("leader", "id", "n").distinct(), "members")
-    blocks = members.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (members.join(blocks, "leader").withColumn("own", own).withColumn("other", other)
-            .select("leader", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"), "id"))
+    return in_blocks(members, "leader", "id", "n", BLOCK).select("leader", "part", "id")
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5) -> DataFrame:
@@ -166,17 +162,17 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5) -> DataFrame:
     without words link with nothing. Rows that repeat a doc_id share its links
     if their texts are equal; null doc_ids never lead a group.
     """
-    source = documents.select("doc_id", F.xxhash64(text_column(documents)).alias("version"),
-                              text_column(documents).alias("text"))
+    source = keyed_texts(documents)
     sets = materialize(map_batches(source, lambda b: _sketch_batch(b, width),
                                    "n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     filled = sets.where("n_shingles > 0")
     distinct = materialize(filled.groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc_id", "version", "n_shingles", "bands")).alias("s"))
-        .select("set_a", "set_b", "s.*").withColumn("id", F.xxhash64("set_a", "set_b")), "sets")
+        F.min(F.struct("number", "version", "n_shingles", "bands")).alias("s"),
+        F.min("doc_id").alias("doc_id"))
+        .select("set_a", "set_b", "doc_id", "s.*").withColumn("id", F.xxhash64("set_a", "set_b")), "sets")
     bands = distinct.select(F.explode("bands").alias("band"), "id", F.col("n_shingles").alias("n"))
-    gathered = (gather(bands).join(distinct.select("id", "doc_id", "version"), "id")
-                .join(source, ["doc_id", "version"]).select("leader", "part", "id", "text")
+    gathered = (gather(bands).join(distinct.select("id", "number", "version"), "id")
+                .join(source, ["number", "version"]).select("leader", "part", "id", "text")
                 .repartition("leader", "part").sortWithinPartitions("leader", "part", "id"))
     links = materialize(gathered.mapInArrow(lambda it: _compare(it, width), "a long, b long"), "links")
     groups = connected_components(links)
