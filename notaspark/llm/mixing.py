@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.llm import texts as X
-from notaspark.llm.frames import map_batches
+from notaspark.llm.frames import map_batches, text_column
 from notaspark.operators.windows import running_aggregates
 from notaspark.session import materialize
 from notaspark.sources.tables import read_table
@@ -68,17 +68,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS,
                 share: float = SHARE, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """``documents`` with ``size``, ``source_size``, ``target``, ``copies`` and ``taken``.
+    """doc_id, source, size, source_size, target, taken, copies and version of every row.
 
     One row out per row in, repeated rows included; ``copies`` says how often the
-    mix holds the document and ``taken`` how many words that makes. The same rows
-    and seed give the same mix, however they are partitioned; rows that repeat a
-    doc_id, source and size may swap copies among themselves. ``documents`` needs
-    ``doc_id``, ``source`` and ``text``; ``text`` and other columns are dropped.
+    mix holds the document, ``taken`` how many words that makes, and ``version``
+    is a hash of the text. The same rows and seed give the same mix, however they
+    are partitioned; rows that repeat a doc_id and text may swap copies.
     """
-    sized = materialize(map_batches(documents.select("doc_id", "source", "text"),
-                                    lambda b: word_counts(b.column(2)), "size long"), "sizes")
-    place = F.xxhash64(F.lit(seed), "doc_id", "size")
+    version = F.xxhash64(text_column(documents)).alias("version")
+    sized = materialize(map_batches(documents.select("doc_id", "source", version, "text"),
+                                    lambda b: word_counts(b.column(3)), "size long"), "sizes")
+    place = F.xxhash64(F.lit(seed), "doc_id", "version")
     size_class = (F.log(F.col("size") + 1.0) * 16).cast("long")
     walk = (sized.withColumn("_place", place)
             .withColumn("_bucket", size_class * 64 + F.pmod("_place", F.lit(64)))
@@ -102,7 +102,7 @@ def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[float, ...]
         for k in range(STARTS)])).start.alias("_start"))
     return (out.join(best, "_named").withColumn("copies", copies(F.col("_start")))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", "copies", "version"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

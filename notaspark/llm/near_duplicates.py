@@ -158,7 +158,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5) -> DataFrame:
     """Each row's set size, group and whether it stays.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over
-    links) and kept (it is that doc_id itself); one row out per row in. Texts
+    links), version (a hash of the text) and kept (the row has that doc_id); one
+    row out per row in. Texts
     without words link with nothing. Rows that repeat a doc_id share its links
     if their texts are equal; null doc_ids never lead a group.
     """
@@ -181,11 +182,13 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5) -> DataFrame:
                .withColumn("id", F.coalesce("component", "id")))
     smallest = members.groupBy("id").agg(F.min("doc_id").alias("component_id"))
     named = members.select("set_a", "set_b", "id").join(smallest, "id").drop("id")
-    out = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    out = out.union(filled.join(named, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id"))
+    columns = ["doc_id", "n_shingles", "component_id", "version"]
+    out = sets.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).select(*columns)
+    out = out.union(filled.join(named, ["set_a", "set_b"]).select(*columns))
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on shingles of two words."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=2)
+    groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=2)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

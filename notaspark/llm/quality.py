@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from notaspark.llm import texts as X
-from notaspark.llm.frames import map_batches
 from notaspark.sources.tables import read_table
 
 WINDOW = 8
@@ -138,22 +138,28 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     return {name: np.concatenate(parts) for name, parts in out.items()}
 
 
-def judge_quality(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
-                  max_longest_percent: int = 20, short_repeat: int = 50) -> DataFrame:
-    """Each row's measures, ``base_failed`` and ``kept``; one row out per row in.
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
+def _measures(texts: pa.Array) -> pa.Array:
+    found = measure(texts)
+    return pa.StructArray.from_arrays([pa.array(found[name]) for name in MEASURES], list(MEASURES))
 
-    Null and empty texts have no words and fail. Other columns are not read.
+
+def quality(text: Column | str, min_words: int = 20, max_repeat_percent: int = 30,
+            max_longest_percent: int = 20, short_repeat: int = 50) -> Column:
+    """The measures of a text with ``base_failed`` and ``kept``, as one struct.
+
+    Null and empty texts have no words and fail.
     """
-    measured = map_batches(documents.select("doc_id", "text"), lambda b: measure(b.column(1)),
-                           ", ".join(f"{name} long" for name in MEASURES))
-    few = F.col("n_words") < min_words
-    much = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    long = ((F.col("longest_repeat") >= short_repeat)
-            & (100 * F.col("longest_repeat") > max_longest_percent * F.col("n_words")))
-    return (measured.withColumn("base_failed", few | much)
-            .withColumn("kept", ~(F.col("base_failed") | long)))
+    found = _measures(text)
+    few = found.n_words < min_words
+    much = 100 * found.n_repeat_words > max_repeat_percent * found.n_words
+    long = ((found.longest_repeat >= short_repeat)
+            & (100 * found.longest_repeat > max_longest_percent * found.n_words))
+    return F.struct(*[found[name].alias(name) for name in MEASURES], (few | much).alias("base_failed"),
+                    (~(few | much | long)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict for every document."""
-    return judge_quality(read_table(spark, tables_dir, "documents"))
+    documents = read_table(spark, tables_dir, "documents")
+    return documents.select("doc_id", quality("text").alias("found")).select("doc_id", "found.*")
