@@ -71,3 +71,15 @@ def in_blocks(members: DataFrame, group: str, member: str, size: str, block: int
     return (members.join(blocks, group).withColumn("_own", own).withColumn("_other", other)
             .withColumn("part", F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other"))
             .drop("_blocks", "_own", "_other"))
+
+
+def bounded_sample(df: DataFrame, rows: int, *by: str) -> DataFrame:
+    """At most ``rows`` rows, chosen by a hash of the first of ``by`` and ordered by that and ``by``.
+
+    Rows are thinned by their hash first, so that tasks do not each send ``rows``
+    rows to the driver.
+    """
+    share = min(1.0, 1.5 * rows / max(1, df.count()))
+    place = F.xxhash64(by[0])
+    return (df.where(F.pmod(place, F.lit(1 << 30)) <= int(share * (1 << 30)))
+            .orderBy(place, *by).limit(rows))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from notaspark.llm.frames import bounded_sample
 from notaspark.session import materialize
 from notaspark.sources.tables import read_table
 
@@ -73,7 +74,7 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.select("vec_id", value.alias("embedding")).where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).distinct()
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()["embedding"]
+    sample = bounded_sample(usable, PIVOTS, "vec_id").toPandas()["embedding"]
     length = int(sample.map(len).mode().max()) if len(sample) else 0
     pivots = np.array([v for v in sample if len(v) == length], float).reshape(-1, length)
     pivots /= np.linalg.norm(pivots, axis=1)[:, None]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.llm import texts as X
-from notaspark.llm.frames import map_batches
+from notaspark.llm.frames import bounded_sample, map_batches
 from notaspark.llm.quality import measure
 from notaspark.session import materialize
 from notaspark.sources.tables import read_table
@@ -121,8 +121,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
                                     "statistics array<double>"), "statistics")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     known = labels.where("quality is not null").select("doc_id", "quality")
-    sample = (table.where(~held_out).join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows)
+    labelled = table.where(~held_out).join(known, "doc_id")
+    sample = (bounded_sample(labelled, training_rows, "doc_id", "quality", "statistics")
               .select("statistics", "quality").toPandas())
     width = len(statistics(pa.array([""]))["statistics"].values)
     trees = fit_trees(np.array(sample["statistics"].tolist(), float).reshape(-1, width),
