@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.llm import texts as X
-from notaspark.llm.frames import map_batches
+from notaspark.llm.frames import bounded_sample, map_batches
 from notaspark.sources.tables import read_table
 
 WINDOW, UNITS = 32, 8
@@ -182,8 +182,7 @@ def identify_languages(documents: DataFrame, training_rows: int = TRAINING_ROWS)
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     known = documents.where(~held_out & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sample = (known.orderBy(F.xxhash64("doc_id"), "doc_id", "lang", F.xxhash64("text"))
-              .select("text", "lang").limit(training_rows).collect())
+    sample = bounded_sample(known, training_rows, "doc_id", "lang", "text").select("text", "lang").collect()
     network = train_network([(r.text, r.lang) for r in sample])
     return map_batches(documents.select("doc_id", held_out.alias("held_out"), "text"),
                        lambda b: network.predict(b.column(2)), "lang_pred string, score double")
