@@ -26,12 +26,12 @@ QUANTITY_SUM = "decimal(38,4)"
 
 # A plain or exponent-form decimal number with an optional sign and a dot as
 # decimal separator; `nan`, `inf`, commas and words do not match.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # An ISO issue time: a date, or a date and time with optional seconds and
 # fraction, optionally followed by `Z` or a `+HH:MM` / `-HH:MM` offset.
 ISO_ISSUE_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-                  r"(T([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+                  r"(T([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
 
 
 def col_of(c) -> Column:
@@ -160,3 +160,14 @@ def uniform_hash(seed: int, *cols) -> Column:
     """A reproducible pseudo-random number in [0, 1) from row content and a seed."""
     h = F.xxhash64(F.lit(seed), *[col_of(c) for c in cols])
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
+
+
+def clock_text(ts, between: str = " ") -> Column:
+    """A wall-clock time as ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone."""
+    text = col_of(ts).cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit(between), F.substring(text, 12, 8))
+
+
+def micros_text(ts) -> Column:
+    """The six digits after a wall-clock time's seconds."""
+    return F.rpad(F.substring(col_of(ts).cast("timestamp_ntz").cast("string"), 21, 6), 6, "0")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from notaspark.functions import columns as C
+
 LOCK_SECONDS = 60
 FAILURES_PER_LOCK = 3
 
@@ -70,8 +72,8 @@ def failed_login_streaks(attempts: DataFrame, bucket: str = "hour") -> DataFrame
 
 def ts_display(ts="ts"):
     """yyyy-MM-dd HH:mm:ss, plus '.' and six fraction digits when non-zero."""
-    base = F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(F.col(ts), "SSSSSS")
+    base = C.clock_text(ts)
+    frac = C.micros_text(ts)
     return F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
 
 

@@ -7,6 +7,8 @@ rows and only small sketches cross the network.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -91,8 +93,9 @@ def price_outliers(invoices: DataFrame, factor: float = 3.0) -> DataFrame:
     joined = lines.join(medians, group, "inner")
     ratio = F.when(F.col("median_price") != 0,
                    F.col("unit_price").cast("double") / F.col("median_price").cast("double"))
-    far = (F.col("unit_price") > F.col("median_price") * factor) | \
-          (F.col("unit_price") < F.col("median_price") / factor)
+    times = F.lit(Decimal(str(factor)))       # exact: a price at the limit is no outlier
+    far = (F.col("unit_price") > times * F.col("median_price")) | \
+          (times * F.col("unit_price") < F.col("median_price"))
     return (joined.where((F.col("median_price") > 0) & far)
             .select("note_key", "line_no", "product_code", "note_type", "unit_price",
                     "median_price", ratio.alias("ratio")))
@@ -106,7 +109,7 @@ def approx_distinct_products_by_month(invoices: DataFrame, lg_config_k: int = 14
     """
     lines = L.note_lines(invoices, "issued_at", "note_type")
     return (lines.groupBy(C.month_of("issued_at").alias("month"), "note_type")
-            .agg(F.hll_sketch_agg("product_code", lg_config_k).alias("sketch"))
+            .agg(F.hll_sketch_agg(F.xxhash64("product_code"), lg_config_k).alias("sketch"))
             .select("month", "note_type",
                     F.round(F.hll_sketch_estimate("sketch")).cast("bigint")
                     .alias("distinct_products")))

@@ -13,11 +13,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
-MARKER_SCHEMA = "commit bigint, attempt string"
+MARKER_SCHEMA = "commit bigint, attempt string, source string"
+
+
+def _read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The table at ``path``; None only if nothing was ever written there."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class CommitLog:
@@ -26,10 +37,7 @@ class CommitLog:
         self.root = root.rstrip("/")
 
     def _markers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        return _read_if_there(self.spark.read.schema(MARKER_SCHEMA), f"{self.root}/_commits")
 
     def committed(self) -> dict[int, str]:
         """commit id -> attempt id of every committed commit (one row per commit)."""
@@ -39,6 +47,18 @@ class CommitLog:
         rows = marks.groupBy("commit").agg(F.min("attempt").alias("attempt")).collect()
         return {r["commit"]: r["attempt"] for r in rows}
 
+    def next_commit(self, source: str) -> int | None:
+        """The number for the next commit, or None if ``source`` has been committed.
+
+        Numbers follow the order of commits; ``source`` says what was committed,
+        such as a run or one micro-batch of one stream.
+        """
+        marks = self._markers()
+        if marks is None:
+            return 1
+        last, known = marks.agg(F.max("commit"), F.count_if(F.col("source") == source)).first()
+        return None if known else (last or 0) + 1
+
     def new_attempt(self) -> str:
         return "a" + uuid.uuid4().hex
 
@@ -49,8 +69,8 @@ class CommitLog:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/commit={commit}/attempt={attempt}")
 
-    def mark(self, commit: int, attempt: str) -> None:
-        (self.spark.createDataFrame([(commit, attempt)], MARKER_SCHEMA)
+    def mark(self, commit: int, attempt: str, source: str | None = None) -> None:
+        (self.spark.createDataFrame([(commit, attempt, source)], MARKER_SCHEMA)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def read(self, table: str, commits: list[int] | None = None) -> DataFrame | None:
@@ -61,10 +81,11 @@ class CommitLog:
         if not done:
             return None
         base = f"{self.root}/{table}"
-        try:
-            df = self.spark.read.option("basePath", base).parquet(base)
-        except Exception:
+        df = _read_if_there(self.spark.read.option("basePath", base), base)
+        if df is None:
             return None
+        if commits is not None:      # literal values, so that only these folders are read
+            return df.where(F.col("commit").isin(list(done)) & F.col("attempt").isin(list(done.values()))).drop("attempt")
         keep = self.spark.createDataFrame(sorted(done.items()), "commit bigint, attempt string")
-        return (df.join(F.broadcast(keep), ["commit", "attempt"], "left_semi")
+        return (df.join(keep, ["commit", "attempt"], "left_semi")
                 .drop("attempt"))

@@ -49,7 +49,7 @@ def financial_report_rows(invoices: DataFrame, entities: DataFrame, start_date=N
     listing = R.list_invoices(invoices, entities, start_date, end_date)
     return (listing.select(
         F.col("note_key").alias("key"),
-        F.date_format("issued_at", "yyyy-MM-dd'T'HH:mm:ss").alias("date"),
+        C.clock_text("issued_at", "T").alias("date"),
         F.col("note_type").alias("type"),
         F.col("entity_name").alias("entity"),
         C.two_decimals_text("total").alias("total"))
@@ -68,7 +68,7 @@ def history_rows(history: DataFrame) -> DataFrame:
     """Movement history as Data;Tipo;Entidade;Total (with note_key), sorted."""
     return (history.select(
         "note_key",
-        F.date_format("issued_at", "yyyy-MM-dd").alias("Data"),
+        F.substring(C.clock_text("issued_at"), 1, 10).alias("Data"),
         F.col("note_type").alias("Tipo"),
         F.col("entity_name").alias("Entidade"),
         C.two_decimals_text("total").alias("Total"),
@@ -90,8 +90,8 @@ def access_log_rows(attempts: DataFrame, limit: int | None = None) -> DataFrame:
     success is 0 or 1.
     """
     recent = A.recent_access_log(attempts, limit)
-    base = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format("ts", "SSSSSS")
+    base = C.clock_text("ts", "T")
+    frac = C.micros_text("ts")
     iso = F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac))
     return recent.select(
         F.col("username").alias("Usuário"),

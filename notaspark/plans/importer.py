@@ -235,27 +235,42 @@ class LedgerStore:
 
     def import_runs(self, documents: DataFrame, archives: DataFrame | None = None) -> list[int]:
         """Import every run (batch_id) not yet committed, in run order; one commit per run."""
-        done = set(self.committed())
         runs_df = documents.select("batch_id")
         if archives is not None:
             runs_df = runs_df.unionByName(archives.select("batch_id"))
-        pending = sorted(r["batch_id"] for r in runs_df.distinct().collect()
-                         if r["batch_id"] not in done)
-        for run in pending:
-            self.import_commit(run, documents.where(F.col("batch_id") == run),
-                               None if archives is None
-                               else archives.where(F.col("batch_id") == run))
-        return pending
-
-    def import_commit(self, commit: int, documents: DataFrame,
+        runs = sorted(r["batch_id"] for r in runs_df.distinct().collect())
+        return [run for run in runs if self.import_commit(
+            f"run/{run}", documents.where(F.col("batch_id") == run),
+            None if archives is None else archives.where(F.col("batch_id") == run))]
+
+    def next_run(self) -> int:
+        """A run number above every stored one, so that new invoices sort last."""
+        return (self.invoices().agg(F.max("batch_id")).first()[0] or 0) + 1
+
+    def _not_yet_listed(self, listing: DataFrame) -> DataFrame:
+        """Files without an outcome from an earlier commit."""
+        earlier = self.outcomes()
+        if earlier is None:
+            return listing
+        return listing.join(earlier.select("path").distinct(), "path", "left_anti")
+
+    def import_commit(self, source: str, documents: DataFrame,
                       archives: DataFrame | None) -> bool:
-        """Import one set of listed files as commit ``commit``; False if already committed.
+        """Import one set of listed files; False if ``source`` is already committed.
+
+        ``source`` names the set: a run, or a micro-batch with its stream.
 
         Parse and stage the documents, decide outcomes against everything
         stored so far, write outcomes, invoices and stock, then the marker.
         """
-        if commit in set(self.committed()):
+        commit = self.log.next_commit(source)
+        if commit is None:
             return False
+        documents = self._not_yet_listed(documents)
+        listed = documents
+        if archives is not None:
+            archives = self._not_yet_listed(archives)
+            listed = documents.unionByName(archives)
         attempt = self.log.new_attempt()
         cands = loose_candidates(documents)
         if archives is not None:
@@ -265,11 +280,11 @@ class LedgerStore:
             f"{self.log.root}/staging/commit={commit}/attempt={attempt}")
         outcomes = import_outcomes(staged, self.invoices().select("note_key"), staged=True)
         self.log.write("outcomes", commit, attempt, outcomes.select(*OUTCOME_COLUMNS))
-        rows = new_invoices(outcomes, run_times(documents))
+        rows = new_invoices(outcomes, run_times(listed))
         self.log.write("invoices", commit, attempt,
                        rows.withColumn("issue_month", C.month_of("issued_at")), ["issue_month"])
         self.log.write("stock", commit, attempt, self._next_stock(rows))
-        self.log.mark(commit, attempt)
+        self.log.mark(commit, attempt, source)
         return True
 
     def _next_stock(self, rows: DataFrame) -> DataFrame:

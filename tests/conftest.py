@@ -14,11 +14,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from notaspark.session import build_session  # noqa: E402
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
+from helpers import data_dir
+from notaspark.session import build_session
 
 
 @pytest.fixture(scope="session")

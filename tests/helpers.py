@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import collections
 import datetime as dt
 import decimal
@@ -62,6 +63,10 @@ LOGINS = T.StructType([
 ])
 
 
+def data_dir() -> str:
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
+
+
 def D(x) -> decimal.Decimal:
     return decimal.Decimal(str(x))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import collections
 import os
 
@@ -184,3 +186,23 @@ def test_every_document_gets_exactly_one_outcome(spark):
     summary = I.import_summary(out).first()
     assert (summary["inserted"], summary["duplicated"], summary["errors"]) == (1, 1, 3)
     assert summary["processed"] == 5 == out.count()
+
+
+def test_late_run_keeps_its_stock_and_storage_errors_show(spark, workdir):
+    from notaspark.plans.commits import CommitLog
+
+    log = CommitLog(spark, f"{workdir}/log")
+    rows = spark.range(1)
+    for source in ("run/5", "run/4"):
+        commit = log.next_commit(source)
+        log.write("stock", commit, "a", rows.selectExpr(f"'{source}' AS source"))
+        log.mark(commit, "a", source)
+    assert log.next_commit("run/5") is None and log.next_commit("other/0") == 3
+    assert log.read("stock", [max(log.committed())]).first()["source"] == "run/4"
+    with open(f"{workdir}/broken", "w") as file:
+        file.write("not a table")
+    broken = CommitLog(spark, workdir)
+    import os
+    os.rename(f"{workdir}/broken", f"{workdir}/_commits")
+    with pytest.raises(Exception):
+        broken.committed()

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from notaspark import jobs
 from notaspark.operators import access as A
 from notaspark.operators import analytics as N
