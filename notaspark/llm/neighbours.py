@@ -76,7 +76,7 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).distinct()
     sample = bounded_sample(usable, PIVOTS, "vec_id").toPandas()["embedding"]
     length = int(sample.map(len).mode().max()) if len(sample) else 0
-    pivots = np.array([v for v in sample if len(v) == length], float).reshape(-1, length)
+    pivots = np.array([v for v in sample if len(v) == length], float).reshape(-1, max(length, 1))
     pivots /= np.linalg.norm(pivots, axis=1)[:, None]
     usable = materialize(usable.where(F.size("embedding") == length), "vectors")
     queries = usable.where(F.col("vec_id") % every == 0)

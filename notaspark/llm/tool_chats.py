@@ -91,14 +91,55 @@ def _format(batch: pa.RecordBatch, schemas: dict[str, dict]) -> dict[str, list]:
     return {"line": lines, "errors": errors, "uses": uses}
 
 
+def in_circles(links: DataFrame) -> DataFrame:
+    """Keys that never come to an end when each one's ``before`` is followed; one row per key.
+
+    Every pass doubles how far a row looks ahead, until no more rows reach an end.
+    """
+    left = -1
+    while (n := links.count()) != left:
+        left = n
+        ahead = links.toDF("before", "next")
+        links = materialize(links.join(ahead, "before").select("key", F.col("next").alias("before")), "circles")
+    return links.select("key")
+
+
+def order_by_links(steps: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``steps`` (key, step) raised until each key comes after all it is linked to, and the keys in circles.
+
+    ``links`` has key and before. Each pass remembers what raised a key last; keys
+    that raise each other in a circle are looked for after 4, 8, 16 ... passes, and
+    their links dropped with those of all that follows them.
+    """
+    steps = steps.withColumn("raised_by", F.lit(None).cast("long"))
+    circle = steps.select("key", F.lit(True).alias("circle")).limit(0)
+    passes, look = 0, 4
+    while True:
+        least = (links.join(steps.select(F.col("key").alias("before"), "step"), "before").groupBy("key")
+                 .agg(F.max(F.struct(F.col("step") + 1, "before")).alias("least")))
+        later = F.col("least.col1") > F.col("step")
+        moved = materialize(steps.join(least, "key", "left").select(
+            "key", F.when(later, F.col("least.col1")).otherwise(F.col("step")).alias("step"),
+            F.when(later, F.col("least.before")).otherwise(F.col("raised_by")).alias("raised_by"),
+            later.alias("moved")), "steps")
+        steps, passes = moved.drop("moved"), passes + 1
+        if moved.where("moved").isEmpty():
+            return steps.select("key", "step"), circle
+        if passes == look:
+            look *= 2
+            found = in_circles(steps.where("raised_by is not null").select("key", F.col("raised_by").alias("before")))
+            circle = materialize(circle.union(found.withColumn("circle", F.lit(True))).distinct(), "circles")
+            links = materialize(links.join(circle, "key", "left_anti"), "order")
+
+
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per message: conv_id, turn, step, line, errors.
 
     ``messages`` has conv_id, turn, role, text, tool_call_id and tool_calls.
     Reading a conversation by step, then turn, keeps every call before its result
     and every result before its use. ``errors`` lists calls with bad arguments,
-    results without a call, calls without a result, and messages in a circle,
-    whose step is null. Where an id repeats in a conversation, its first turn
+    results without a call, calls without a result, and messages in or after a
+    circle, whose step is null. Where an id repeats in a conversation, its first turn
     counts. Rows with a null conv_id link with nothing.
     """
     source = messages.select("conv_id", "turn", F.xxhash64(*messages.columns).alias("key"),
@@ -120,25 +161,14 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     after_result = own(F.col("uses")).join(answered, ["conv_id", "id"]).select("key", F.col("answer").alias("before"))
     links = materialize(after_call.union(after_result).distinct(), "order")
     steps = materialize(lines.select("key", F.coalesce("turn", F.lit(0)).cast("long").alias("step")).distinct(), "steps")
-    limit, rounds = links.count(), 0
-    while True:
-        later = (links.join(steps.toDF("before", "step"), "before").groupBy("key").agg((F.max("step") + 1).alias("least")))
-        moved = materialize(steps.join(later, "key", "left").select(
-            "key", F.greatest("step", "least").alias("step"), (F.col("least") > F.col("step")).alias("moved")), "steps")
-        steps, rounds = moved.select("key", "step"), rounds + 1
-        if moved.where("moved").limit(1).count() == 0:
-            circle = None
-            break
-        if rounds > min(limit, 64):       # longer than any chain of uses worth training on
-            circle = moved.where("moved").select("key", F.lit(True).alias("circle"))
-            break
+    steps, circle = order_by_links(steps, links)
     unanswered = (own(F.col("calls")).join(answered, ["conv_id", "id"], "left_anti")
                   .select("key", F.concat("id", F.lit(": no result")).alias("error")))
     orphans = (own(F.array("answers")).join(made, ["conv_id", "id"], "left_anti")
                .select("key", F.concat("id", F.lit(": no call")).alias("error")))
     unlinked = unanswered.union(orphans).distinct().groupBy("key").agg(F.sort_array(F.collect_list("error")).alias("unlinked"))
     out = lines.join(steps, "key").join(unlinked, "key", "left")
-    out = out.join(circle, "key", "left") if circle is not None else out.withColumn("circle", F.lit(None).cast("boolean"))
+    out = out.join(circle, "key", "left")
     errors = F.concat("errors", F.coalesce("unlinked", F.array().cast("array<string>")),
                       F.when(F.col("circle"), F.array(F.lit("circle"))).otherwise(F.array().cast("array<string>")))
     return out.select("conv_id", "turn", F.when(F.col("circle"), None).otherwise(F.col("step")).alias("step"),
