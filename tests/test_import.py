@@ -199,10 +199,9 @@ def test_late_run_keeps_its_stock_and_storage_errors_show(spark, workdir):
         log.mark(commit, "a", source)
     assert log.next_commit("run/5") is None and log.next_commit("other/0") == 3
     assert log.read("stock", [max(log.committed())]).first()["source"] == "run/4"
-    with open(f"{workdir}/broken", "w") as file:
+    os.makedirs(f"{workdir}/damaged/_commits")
+    with open(f"{workdir}/damaged/_commits/part-0.parquet", "w") as file:
         file.write("not a table")
-    broken = CommitLog(spark, workdir)
-    import os
-    os.rename(f"{workdir}/broken", f"{workdir}/_commits")
+    broken = CommitLog(spark, f"{workdir}/damaged")
     with pytest.raises(Exception):
         broken.committed()
