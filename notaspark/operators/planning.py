@@ -92,7 +92,9 @@ def supplier_reorder_suggestions(invoices: DataFrame, adjustments: DataFrame | N
                           F.struct("bought", "last_bought", "tax_id")).alias("s")))
     target = F.col("monthly_pace") * F.lit(cover_months)
     have = F.coalesce(F.col("stock_quantity").cast("double"), F.lit(0.0))
-    out = (pace.join(stock, "product_code", "left").join(best, "product_code", "inner")
+    # Products below zero need stock even if none was sold lately.
+    out = (pace.join(stock, "product_code", "full").join(best, "product_code", "inner")
+           .withColumn("monthly_pace", F.coalesce("monthly_pace", F.lit(0.0)))
            .withColumn("suggested_quantity", F.ceil(target - have).cast("bigint")))
     return (out.where(F.col("suggested_quantity") > 0)
             .select("product_code",

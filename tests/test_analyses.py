@@ -166,3 +166,11 @@ def test_forecast_and_reorder_shapes(spark, tables_sf001):
     rows = sug.collect()
     assert rows and all(r["suggested_quantity"] > 0 for r in rows)
     assert all(r["supplier_id"].startswith("fornecedor:") for r in rows)
+
+
+def test_products_below_zero_are_always_reordered(spark, tables_sf001):
+    inv, moves = T.stored_invoices(spark, tables_sf001), T.stock_adjustments(spark, tables_sf001)
+    bought = inv.where("note_type = 'entrada'").selectExpr("explode(items.product_code) AS product_code").distinct()
+    below = L.stock_balances(inv, moves).where("stock_quantity < 0").join(bought, "product_code")
+    suggested = P.supplier_reorder_suggestions(inv, moves)
+    assert below.count() > 0 and below.join(suggested, "product_code", "left_anti").count() == 0
