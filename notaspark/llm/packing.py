@@ -26,7 +26,7 @@ from notaspark.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 16_384
-PIECES_PER_TASK = 500_000
+PIECES_PER_TASK = 50_000
 END_ID = 0
 
 
