@@ -25,7 +25,7 @@ from notaspark.plans import access_log as AL
 from notaspark.plans import exports as E
 from notaspark.plans import importer as I
 from notaspark.plans import ledger_tables as LT
-from notaspark.session import scratch_dir
+from notaspark.session import fresh_subdir, scratch_dir
 from notaspark.sources import archives as Z
 from notaspark.sources import files as S
 from notaspark.sources import nfe_xml as X
@@ -166,9 +166,13 @@ def build_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.build_products(_inv(spark, tables_dir), _adj(spark, tables_dir))
 
 
-def apply_stock_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated manual product registrations with status and reason."""
-    return L.apply_stock_adjustments(_adj(spark, tables_dir))
+def apply_stock_adjustments(spark: SparkSession, tables_dir: str,
+                            ledger_dir: str | None = None) -> DataFrame:
+    """Store manual product registrations in the ledger; returns each with status and reason."""
+    store = ledger_store(spark, tables_dir, ledger_dir)
+    store.register_products(_adj(spark, tables_dir), "registrations")
+    return store.registrations().select("seq", "product_code", "description", "quantity",
+                                        "status", "reason")
 
 
 def register_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,40 +418,62 @@ def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.duplicate_key_conflicts(out, _inv(spark, tables_dir))
 
 
-def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New loose invoices as stored-invoice rows (what an import appends)."""
-    docs = _docs(spark, tables_dir)
-    out = _outcomes(I.loose_candidates(docs), spark, tables_dir)
-    return I.new_invoices(out, I.run_times(docs))
+def ledger_store(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> I.LedgerStore:
+    """The ledger kept in ``ledger_dir`` on top of the stored invoices.
+
+    Importing into the same folder again adds only what is new. Without a
+    folder, a new one below the scratch folder is used.
+    """
+    return I.LedgerStore(spark, ledger_dir or fresh_subdir(spark, "ledger"), _inv(spark, tables_dir))
+
+
+def load_invoices(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Store the new loose invoices of every run; returns the stored rows."""
+    store = ledger_store(spark, tables_dir, ledger_dir)
+    store.import_runs(_docs(spark, tables_dir), selection="files")
+    new = store.imported()
+    new = _inv(spark, tables_dir).limit(0) if new is None else new
+    return new.where(F.col("member").isNull()).select(*I.STORED_COLUMNS)
+
+
+def import_batch(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Import every run into the ledger; one outcome per loose file and archive member."""
+    store = ledger_store(spark, tables_dir, ledger_dir)
+    store.import_runs(_docs(spark, tables_dir), _zips(spark, tables_dir))
+    return store.outcomes()
 
 
-def import_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One outcome per loose file and archive member of every run."""
-    cands = I.all_candidates(_docs(spark, tables_dir), _zips(spark, tables_dir))
-    return I.outcome_rows(_outcomes(cands, spark, tables_dir))
+def import_directory(spark: SparkSession, tables_dir: str, directory: str,
+                     ledger_dir: str | None = None) -> DataFrame:
+    """Import the `.xml` files below one directory prefix; one outcome per file."""
+    store = ledger_store(spark, tables_dir, ledger_dir)
+    below = F.col("path").startswith(directory)
+    store.import_runs(_docs(spark, tables_dir).where(below), selection=f"directory {directory}")
+    return (store.outcomes().where(below & Z.is_xml_path(F.col("path")))
+            .select("path", "note_key", "status", "reason"))
 
 
-def import_directory(spark: SparkSession, tables_dir: str, directory: str) -> DataFrame:
-    """Outcomes of the `.xml` files below one directory prefix."""
-    cands = I.directory_candidates(_docs(spark, tables_dir), directory)
-    return _outcomes(cands, spark, tables_dir).select("path", "note_key", "status", "reason")
+def import_archives(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Import the XML members of every archive; one outcome per member or bad archive."""
+    store = ledger_store(spark, tables_dir, ledger_dir)
+    store.import_runs(_docs(spark, tables_dir).limit(0), _zips(spark, tables_dir), selection="archives")
+    return (store.outcomes().where(Z.is_zip_path(F.col("path")))
+            .select("path", "member", "note_key", "status", "reason"))
 
 
-def import_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcomes of the XML members of every archive, one reject per bad archive."""
-    cands = I.archive_candidates(_zips(spark, tables_dir))
-    return _outcomes(cands, spark, tables_dir).select("path", "member", "note_key", "status",
-                                                      "reason")
+def _batch_outcomes(spark, d) -> DataFrame:
+    """What importing every run would give, without storing it."""
+    return _outcomes(I.all_candidates(_docs(spark, d), _zips(spark, d)), spark, d)
 
 
 def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, duplicated and failed documents over all sources."""
-    return I.import_summary(import_batch(spark, tables_dir))
+    return I.import_summary(_batch_outcomes(spark, tables_dir))
 
 
 def outcomes_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, duplicated and failed documents per run."""
-    return I.outcomes_by_batch(import_batch(spark, tables_dir))
+    return I.outcomes_by_batch(_batch_outcomes(spark, tables_dir))
 
 
 # ------------------------------------------------------------ analyses

@@ -22,11 +22,12 @@ MARKER_SCHEMA = "commit bigint, attempt string, source string"
 
 
 def _read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
-    """The table at ``path``; None only if nothing was ever written there."""
+    """The table at ``path``; None only if no data file was ever written there."""
     try:
         return reader.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        # The second is a table whose writes were all partitioned and without rows.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -59,6 +60,15 @@ class CommitLog:
         last, known = marks.agg(F.max("commit"), F.count_if(F.col("source") == source)).first()
         return None if known else (last or 0) + 1
 
+    def missing(self, sources: list[str]) -> list[str]:
+        """Those of ``sources`` that have not been committed, in the order given."""
+        marks = self._markers()
+        if marks is None:
+            return sources
+        known = {r["source"] for r in marks.where(F.col("source").isin(sources))
+                 .select("source").distinct().collect()}
+        return [s for s in sources if s not in known]
+
     def new_attempt(self) -> str:
         return "a" + uuid.uuid4().hex
 
@@ -69,8 +79,10 @@ class CommitLog:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/commit={commit}/attempt={attempt}")
 
-    def mark(self, commit: int, attempt: str, source: str | None = None) -> None:
-        (self.spark.createDataFrame([(commit, attempt, source)], MARKER_SCHEMA)
+    def mark(self, commit: int, attempt: str, *sources: str) -> None:
+        """Make an attempt readable, with one marker row per source written in it."""
+        rows = [(commit, attempt, source) for source in sources or (None,)]
+        (self.spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def read(self, table: str, commits: list[int] | None = None) -> DataFrame | None:

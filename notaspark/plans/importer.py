@@ -109,6 +109,8 @@ def import_outcomes(candidates: DataFrame, stored_keys: DataFrame,
 
 
 OUTCOME_COLUMNS = ["batch_id", "path", "member", "note_key", "status", "reason"]
+OUTCOME_SCHEMA = ("batch_id bigint, path string, member string, note_key string, "
+                  "status string, reason string")
 
 
 def outcome_rows(outcomes: DataFrame) -> DataFrame:
@@ -187,11 +189,12 @@ def reject_reason_summary(rejects: DataFrame) -> DataFrame:
 class LedgerStore:
     """A folder holding the ledger's facts, written one commit at a time.
 
-    A commit is one import run (batch import) or one micro-batch (streaming
-    import). Each commit writes, as one :class:`~notaspark.plans.commits.CommitLog`
-    attempt, the parsed documents (``staging``), the ``outcomes``, the new
-    ``invoices`` (partitioned by issue month) and the ``stock`` balances after
-    it; readers only see committed attempts. Assumes a single writer.
+    A commit holds the runs imported together (batch import), one micro-batch
+    (streaming import) or one set of manual registrations. An import writes, as
+    one :class:`~notaspark.plans.commits.CommitLog` attempt, the parsed documents
+    (``staging``), the ``outcomes``, the new ``invoices`` (partitioned by run and
+    issue month) and the ``stock`` balances after it; readers only see committed
+    attempts. Assumes a single writer.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_invoices: DataFrame | None = None,
@@ -210,9 +213,7 @@ class LedgerStore:
         Carries ``issue_month`` (the partition column of committed imports), so
         period filters prune month folders.
         """
-        new = self.log.read("invoices")
-        if new is not None:
-            new = new.select(*STORED_COLUMNS, "issue_month")
+        new = self.imported()
         if self.base is None:
             if new is None:
                 raise ValueError("empty ledger store")
@@ -221,10 +222,17 @@ class LedgerStore:
                                                             C.month_of("issued_at"))
         return base if new is None else base.unionByName(new)
 
-    def outcomes(self) -> DataFrame | None:
+    def imported(self) -> DataFrame | None:
+        """Invoices of every committed import, without the base table; None if there are none."""
+        new = self.log.read("invoices")
+        return None if new is None else new.select(*STORED_COLUMNS, "issue_month")
+
+    def outcomes(self) -> DataFrame:
         """Outcome rows of every committed import."""
         out = self.log.read("outcomes")
-        return None if out is None else out.select(*OUTCOME_COLUMNS)
+        if out is None:
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+        return out.select(*OUTCOME_COLUMNS)
 
     def stock(self) -> DataFrame | None:
         """Stock balances after the latest commit."""
@@ -233,15 +241,63 @@ class LedgerStore:
             return None
         return self.log.read("stock", [commits[-1]]).select("product_code", "stock_quantity")
 
-    def import_runs(self, documents: DataFrame, archives: DataFrame | None = None) -> list[int]:
-        """Import every run (batch_id) not yet committed, in run order; one commit per run."""
+    def import_runs(self, documents: DataFrame, archives: DataFrame | None = None,
+                    selection: str = "run") -> list[int]:
+        """Import every run (batch_id) not yet committed and return their numbers.
+
+        All runs are decided in one pass, in import order, and written together;
+        each then has its own commit marker. ``selection`` names what part of a
+        run the listings hold, such as one directory, so that importing the part
+        does not mark the whole run as done.
+        """
         runs_df = documents.select("batch_id")
         if archives is not None:
             runs_df = runs_df.unionByName(archives.select("batch_id"))
-        runs = sorted(r["batch_id"] for r in runs_df.distinct().collect())
-        return [run for run in runs if self.import_commit(
-            f"run/{run}", documents.where(F.col("batch_id") == run),
-            None if archives is None else archives.where(F.col("batch_id") == run))]
+        runs = {f"{selection}/{r['batch_id']}": r["batch_id"]
+                for r in runs_df.distinct().orderBy("batch_id").collect()}
+        sources = self.log.missing(list(runs))
+        wanted = [runs[s] for s in sources]
+        if sources:
+            of_runs = F.col("batch_id").isin(wanted)
+            self._import(sources, documents.where(of_runs),
+                         None if archives is None else archives.where(of_runs))
+        return wanted
+
+    def register_products(self, adjustments: DataFrame, source: str) -> bool:
+        """Store manual registrations as one commit; False if ``source`` is already committed.
+
+        Writes every entry with its verdict (``entries``), the stock changes of
+        accepted ones (``movements``), codes new to the catalogue with their first
+        description (``products``) and the ``stock`` after them.
+        """
+        commit = self.log.next_commit(source)
+        if commit is None:
+            return False
+        attempt = self.log.new_attempt()
+        entries = self._written("entries", commit, attempt, L.validate_adjustments(adjustments))
+        accepted = entries.where(F.col("status") == L.ADJ_ACCEPTED)
+        moves = self._written("movements", commit, attempt, accepted.where("quantity != 0").select(
+            "seq", "product_code", F.col("quantity").cast(C.QUANTITY_SUM).alias("movement")))
+        known = L.build_products(self.invoices(), self.adjustments).select("product_code")
+        registered = self.log.read("products")
+        if registered is not None:
+            known = known.unionByName(registered.select("product_code"))
+        first = accepted.groupBy("product_code").agg(
+            F.min_by("description", F.struct("batch_id", "seq")).alias("description"))
+        self.log.write("products", commit, attempt, first.join(known, "product_code", "left_anti"))
+        self.log.write("stock", commit, attempt, self._next_stock(moves))
+        self.log.mark(commit, attempt, source)
+        return True
+
+    def registrations(self) -> DataFrame | None:
+        """Every committed registration entry with its verdict; None if there are none."""
+        return self.log.read("entries")
+
+    def _written(self, table: str, commit: int, attempt: str, df: DataFrame) -> DataFrame:
+        """Write part of an attempt and read it back, so that it is computed once."""
+        self.log.write(table, commit, attempt, df)
+        return self.spark.read.schema(df.schema).parquet(
+            f"{self.log.root}/{table}/commit={commit}/attempt={attempt}")
 
     def next_run(self) -> int:
         """A run number above every stored one, so that new invoices sort last."""
@@ -249,54 +305,51 @@ class LedgerStore:
 
     def _not_yet_listed(self, listing: DataFrame) -> DataFrame:
         """Files without an outcome from an earlier commit."""
-        earlier = self.outcomes()
-        if earlier is None:
-            return listing
-        return listing.join(earlier.select("path").distinct(), "path", "left_anti")
+        return listing.join(self.outcomes().select("path").distinct(), "path", "left_anti")
 
     def import_commit(self, source: str, documents: DataFrame,
                       archives: DataFrame | None) -> bool:
         """Import one set of listed files; False if ``source`` is already committed.
 
-        ``source`` names the set: a run, or a micro-batch with its stream.
+        ``source`` names the set, such as a micro-batch with its stream.
+        """
+        if not self.log.missing([source]):
+            return False
+        self._import([source], documents, archives)
+        return True
+
+    def _import(self, sources: list[str], documents: DataFrame, archives: DataFrame | None) -> None:
+        """Import listed files as one commit that marks all ``sources``.
 
         Parse and stage the documents, decide outcomes against everything
-        stored so far, write outcomes, invoices and stock, then the marker.
+        stored so far, write outcomes, invoices and stock, then the markers.
         """
-        commit = self.log.next_commit(source)
-        if commit is None:
-            return False
-        documents = self._not_yet_listed(documents)
+        commit = self.log.next_commit(sources[0])
+        attempt = self.log.new_attempt()
         listed = documents
+        cands = loose_candidates(self._not_yet_listed(documents))
         if archives is not None:
-            archives = self._not_yet_listed(archives)
             listed = documents.unionByName(archives)
-        attempt = self.log.new_attempt()
-        cands = loose_candidates(documents)
-        if archives is not None:
-            cands = cands.unionByName(archive_candidates(archives))
-        self.log.write("staging", commit, attempt, cands)
-        staged = self.spark.read.parquet(
-            f"{self.log.root}/staging/commit={commit}/attempt={attempt}")
+            cands = cands.unionByName(archive_candidates(self._not_yet_listed(archives)))
+        staged = self._written("staging", commit, attempt, cands)
         outcomes = import_outcomes(staged, self.invoices().select("note_key"), staged=True)
         self.log.write("outcomes", commit, attempt, outcomes.select(*OUTCOME_COLUMNS))
         rows = new_invoices(outcomes, run_times(listed))
+        folders = rows.withColumns({"run": F.col("batch_id"), "issue_month": C.month_of("issued_at")})
+        # Few files per folder: small parts are merged, large ones split.
         self.log.write("invoices", commit, attempt,
-                       rows.withColumn("issue_month", C.month_of("issued_at")), ["issue_month"])
-        self.log.write("stock", commit, attempt, self._next_stock(rows))
-        self.log.mark(commit, attempt, source)
-        return True
-
-    def _next_stock(self, rows: DataFrame) -> DataFrame:
-        """Balances after the commit: the previous snapshot plus the new lines."""
+                       folders.hint("rebalance", F.col("run"), F.col("issue_month")), ["run", "issue_month"])
+        moves = L.note_lines(rows, "note_type").select(
+            "product_code",
+            C.signed_quantity("note_type", "quantity").cast(C.QUANTITY_SUM).alias("movement"))
+        self.log.write("stock", commit, attempt, self._next_stock(moves))
+        self.log.mark(commit, attempt, *sources)
+
+    def _next_stock(self, moves: DataFrame) -> DataFrame:
+        """Balances after the commit: the previous snapshot plus the new movements."""
         prior = self.stock()
         if prior is None:
-            base = self.base if self.base is not None else rows.limit(0)
-            prior = L.stock_balances(base, self.adjustments)
-        moves = (L.note_lines(rows, "note_type")
-                 .select("product_code",
-                         C.signed_quantity("note_type", "quantity").cast(C.QUANTITY_SUM)
-                         .alias("movement")))
+            prior = L.stock_balances(self.base, self.adjustments)
         return L.stock_from_movements(
             prior.select("product_code", F.col("stock_quantity").alias("movement"))
-            .unionByName(moves))
+            .unionByName(moves.select("product_code", "movement")))

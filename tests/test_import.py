@@ -7,7 +7,7 @@ import pytest
 import collections
 import os
 
-from helpers import D, invoice, invoices_df, item, listing_df, nfe_xml, zip_bytes
+from helpers import ADJUSTMENTS, D, invoice, invoices_df, item, listing_df, nfe_xml, ts, zip_bytes
 from notaspark.plans import importer as I
 from notaspark.sources import archives as Z
 from notaspark.sources import files as S
@@ -205,3 +205,57 @@ def test_late_run_keeps_its_stock_and_storage_errors_show(spark, workdir):
     broken = CommitLog(spark, f"{workdir}/damaged")
     with pytest.raises(Exception):
         broken.committed()
+
+
+def test_import_jobs_store_once(spark, workdir):
+    from notaspark import jobs
+    folder = f"{workdir}/tables"
+    invoices_df(spark, []).write.parquet(f"{folder}/stored_invoices.parquet")
+    listing_df(spark, [("file:/in/a.xml", 2, 0, nfe_xml(key=K1).encode()),
+                       ("file:/in/a.xml", 3, 0, nfe_xml(key=K1).encode()),
+                       ("file:/other/b.xml", 3, 1, nfe_xml(key=K2, dh_emi="?").encode()),
+                       ("file:/in/c.xml", 3, 2, b"")]).write.parquet(f"{folder}/nfe_documents.parquet")
+    listing_df(spark, [("file:/in/d.zip", 4, 0, zip_bytes({"e.xml": nfe_xml(key=K3, dh_emi="?").encode()}))]
+               ).write.parquet(f"{folder}/nfe_archives.parquet")
+    ledger = f"{workdir}/store"
+    store = jobs.ledger_store(spark, folder, ledger)
+
+    below = jobs.import_directory(spark, folder, "file:/in/", ledger).collect()
+    assert sorted((r["path"], r["status"], r["reason"]) for r in below) == [
+        ("file:/in/a.xml", "inserted", None), ("file:/in/c.xml", "error", "malformed")]
+    assert [r["status"] for r in jobs.import_archives(spark, folder, ledger).collect()] == ["inserted"]
+    for _ in range(2):      # the second import changes nothing
+        out = jobs.import_batch(spark, folder, ledger).collect()
+        assert sorted((r["path"], r["member"], r["status"]) for r in out) == [
+            ("file:/in/a.xml", None, "inserted"), ("file:/in/c.xml", None, "error"),
+            ("file:/in/d.zip", "e.xml", "inserted"), ("file:/other/b.xml", None, "inserted")]
+        stored = {r["note_key"]: r for r in store.invoices().collect()}
+        assert set(stored) == {K1[3:], K2[3:], K3[3:]} and len(store.committed()) == 3
+        assert store.stock().first()["stock_quantity"] == D("6")
+    assert all(r["issued_at"] is not None for r in stored.values())
+    assert len(jobs.load_invoices(spark, folder, ledger).collect()) == 2
+
+
+def test_an_import_of_nothing_but_rejects_stores_no_invoice(spark, workdir):
+    store = I.LedgerStore(spark, f"{workdir}/ledger", invoices_df(spark, []))
+    assert store.outcomes().count() == 0
+    assert store.import_runs(listing_df(spark, [("file:/x.xml", 1, 0, b"")])) == [1]
+    assert store.import_runs(listing_df(spark, [("file:/y.xml", 2, 0, nfe_xml(key=K1).encode())])) == [2]
+    assert sorted(r["status"] for r in store.outcomes().collect()) == ["error", "inserted"]
+    assert store.invoices().count() == 1
+
+
+def test_registrations_are_stored_once(spark, workdir):
+    base = invoices_df(spark, [invoice("0", "2024-01-01T10:00:00", "entrada", "A", "1", "5.00",
+                                       [item(1, "P1", "PRODUTO 1", "1", "5", "5")], batch=1)])
+    when = ts("2024-02-01T08:00:00")
+    typed = spark.createDataFrame([(1, 2, " P1 ", "other name", "2", when), (2, 2, "P2", "new", "1e1", when),
+                                   (3, 2, "P2", "later name", None, when), (4, 2, "P3", "x", "dez", when)],
+                                  ADJUSTMENTS)
+    store = I.LedgerStore(spark, f"{workdir}/ledger", base)
+    assert store.register_products(typed, "day 1") and not store.register_products(typed, "day 1")
+    assert {r["product_code"]: r["stock_quantity"] for r in store.stock().collect()} == {"P1": D(3), "P2": D(10)}
+    assert [tuple(r) for r in store.log.read("products").select("product_code", "description").collect()] == [
+        ("P2", "new")]
+    assert {r["seq"]: r["reason"] for r in store.registrations().collect()} == {
+        1: None, 2: None, 3: None, 4: "bad_quantity"}
