@@ -4,7 +4,8 @@ Archives arrive as rows of bytes (a binary file listing). Each task opens its
 archives in memory with :mod:`zipfile`; no archive is unpacked to local disk,
 and archives never travel to the driver. An archive that cannot be read gives
 one row with ``member`` null and ``archive_ok`` false, so the import can record
-a single ``bad_archive`` reject for it while every other archive continues.
+a single ``bad_archive`` reject for it while every other archive continues. In a
+readable archive, a damaged member alone has ``archive_ok`` false.
 """
 
 from __future__ import annotations
@@ -35,58 +36,62 @@ def is_xml_path(path_col) -> "F.Column":
 
 
 def _xml_members(data: bytes):
-    """(name, bytes) of every `.xml` member at any folder depth.
+    """(name, bytes) of every `.xml` member at any folder depth, one at a time.
 
     Folder entries, other files and inner archives are neither opened nor
-    listed. Raises when the archive (or one of its XML members) is unreadable.
+    listed. Bytes are None for a damaged member, and name too for an archive
+    that is damaged as a whole. Damaged data can raise any kind of error.
     """
-    out = []
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        for info in zf.infolist():
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(data))
+    except Exception:
+        yield None, None
+        return
+    with archive:
+        for info in archive.infolist():
             if info.is_dir() or not info.filename.lower().endswith(".xml"):
                 continue
-            out.append((info.filename, zf.read(info)))
-    return out
-
-
-# Archives handled per output batch; bounds the member bytes held in Python
-# at once, whatever the size of the incoming Arrow batch.
-ARCHIVES_PER_OUTPUT = 64
-
-
-def _expand_slice(batch, passthrough):
-    cols = {name: batch.column(name).to_pylist() for name in passthrough}
-    out = {name: [] for name in passthrough}
-    members, sizes, datas, oks = [], [], [], []
-    for i, data in enumerate(batch.column("content").to_pylist()):
-        try:
-            found = _xml_members(data or b"")
-            ok = True
-        except Exception:
-            found, ok = [(None, None)], False
-        for name, member_bytes in found:
-            for p in passthrough:
-                out[p].append(cols[p][i])
-            members.append(name)
-            sizes.append(None if member_bytes is None else len(member_bytes))
-            datas.append(member_bytes)
-            oks.append(ok)
-    arrays = [pa.array(out[p], type=batch.schema.field(p).type) for p in passthrough]
-    arrays += [pa.array(members, pa.string()), pa.array(sizes, pa.int64()),
-               pa.array(datas, pa.binary()), pa.array(oks, pa.bool_())]
-    names = list(passthrough) + ["member", "size", "content", "archive_ok"]
-    return pa.RecordBatch.from_arrays(arrays, names=names)
+            try:
+                content = archive.read(info)
+            except Exception:
+                content = None
+            yield info.filename, content
+
+
+# Member bytes per output batch; bounds what Python holds at once, whatever the
+# number and size of the archives. One larger member makes one larger batch.
+OUTPUT_BYTES = 32 << 20
+
+
+def _member_batch(batch, passthrough, rows, members):
+    """Members as rows, with the other columns of their archive (``rows`` of ``batch``)."""
+    names, contents = [m[0] for m in members], [m[1] for m in members]
+    arrays = [batch.column(p).take(pa.array(rows, pa.int64())) for p in passthrough]
+    arrays += [pa.array(names, pa.string()),
+               pa.array([None if c is None else len(c) for c in contents], pa.int64()),
+               pa.array(contents, pa.binary()),
+               pa.array([c is not None for c in contents], pa.bool_())]
+    return pa.RecordBatch.from_arrays(
+        arrays, names=[*passthrough, "member", "size", "content", "archive_ok"])
 
 
 def _expand_batches(batches, passthrough):
     """mapInArrow body: each archive row becomes its XML members."""
     for batch in batches:
-        for offset in range(0, batch.num_rows, ARCHIVES_PER_OUTPUT):
-            yield _expand_slice(batch.slice(offset, ARCHIVES_PER_OUTPUT), passthrough)
+        rows, members, held = [], [], 0
+        for i, data in enumerate(batch.column("content")):
+            for member in _xml_members(data.as_py() or b""):
+                rows.append(i)
+                members.append(member)
+                held += len(member[1] or b"")
+                if held >= OUTPUT_BYTES:
+                    yield _member_batch(batch, passthrough, rows, members)
+                    rows, members, held = [], [], 0
+        yield _member_batch(batch, passthrough, rows, members)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
-    """One row per XML member of each `.zip` row, plus one row per unreadable archive.
+    """One row per XML member of each `.zip` row, damaged ones too, and one per unreadable archive.
 
     Keeps every input column except ``content``; adds ``member`` (name inside
     the archive, with folders), ``size`` (uncompressed bytes), ``content``
@@ -101,7 +106,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
 
 def scan_archives(archives: DataFrame) -> DataFrame:
-    """Readable archives' XML members: path, member, batch_id, source_rank, size, content."""
+    """Readable XML members: path, member, batch_id, source_rank, size, content."""
     return (expand_archives(archives)
             .where(F.col("archive_ok"))
             .select("path", "member", "batch_id", "source_rank", "size", "content"))

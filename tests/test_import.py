@@ -35,6 +35,16 @@ def test_archive_members_at_any_depth(spark):
     assert len(rows) == 3
 
 
+def test_a_damaged_member_leaves_the_others_of_its_archive(spark):
+    good, other = nfe_xml(key=K1).encode(), nfe_xml(key=K2).encode()
+    archive = bytearray(zip_bytes({"bad.xml": good, "good.xml": other}))
+    archive[60:80] = bytes(20)      # deliberately corrupted text of the first member
+    docs = listing_df(spark, [("file:/z/a.zip", 1, 0, bytes(archive))])
+    assert [(r["member"], bytes(r["content"])) for r in Z.scan_archives(docs).collect()] == [("good.xml", other)]
+    found = {r["member"]: r["reason"] for r in I.archive_candidates(docs).collect()}
+    assert found == {"bad.xml": "bad_archive", "good.xml": None}
+
+
 def test_first_wins_within_and_across_the_store(spark):
     stored = invoices_df(spark, [invoice(K3.replace("NFe", ""), "2024-01-01T10:00:00", "entrada",
                                          "A", "1", "5.00", [], batch=1)])
