@@ -69,9 +69,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents with their place in training sequences."""
+    """Token pieces of all documents, with their ids and their place in training sequences."""
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return pack(materialize(pieces.drop("ids"), "pieces"))
+    return pack(materialize(pieces, "pieces"))
 
 
 STAGES = [

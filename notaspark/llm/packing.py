@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,25 +95,28 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = OP
     """``pieces`` with ``sequence_id`` and ``offset``; needs a long column ``length``.
 
     ``pieces`` should be a stored table, as it is counted first. Every sequence
-    is filled from 0 without gaps and holds at most ``capacity`` tokens.
+    is filled from 0 without gaps and holds at most ``capacity`` tokens. A task
+    reads all its pieces before it returns any.
     """
     tasks = -(-pieces.count() // pieces_per_task) or 1
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
                          StructField("offset", LongType())])
     columns = pieces.columns
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(frames)
-        if frames:
-            frame = pd.concat(frames)
-            task = int(frame.pop("_task").iloc[0])
-            places = np.array(list(best_fit(frame["length"].tolist(), capacity, open_bins)), np.int64)
-            yield frame[columns].assign(sequence_id=places[:, 0] + (task << 40), offset=places[:, 1])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        lengths = (n for batch in batches for n in batch.column(columns.index("length")).to_pylist())
+        placed = best_fit(lengths, capacity, open_bins)
+        for batch in batches:
+            places = np.array(list(islice(placed, batch.num_rows)), np.int64)
+            task = batch.column(len(columns))[0].as_py()
+            yield pa.record_batch([*batch.columns[:-1], pa.array(places[:, 0] + (task << 40)),
+                                   pa.array(places[:, 1])], names=schema.names)
 
     dealt = (pieces.repartition(tasks, F.xxhash64(*columns))
              .withColumn("_task", F.spark_partition_id())
              .sortWithinPartitions(F.desc("length"), *[c for c in columns if c != "length"]))
-    return dealt.mapInPandas(run, schema)
+    return dealt.mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
