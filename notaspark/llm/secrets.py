@@ -19,12 +19,19 @@ from notaspark.llm.frames import map_batches, text_column
 from notaspark.session import materialize
 from notaspark.sources.tables import read_table
 
-RULES_VERSION = 1
+RULES_VERSION = 2
 KINDS = ("assign", "access", "hex", "private_key")
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----")
+# A key runs to its END line. Without one it runs on over PEM headers and lines, or long
+# words, of base64 alone; line breaks may be escaped, as in JSON.
+_PRIVATE_KEY = re.compile(r"""(?x)
+    -----BEGIN\ ([A-Z ]*)PRIVATE\ KEY-----
+    (?: (?s:(?!-----).)*+ -----END\ \1PRIVATE\ KEY-----
+      | (?: (?:\s|\\[nr])*+ (?:Proc-Type|DEK-Info):[^\n\\]*+ )*+
+        (?: (?:\s|\\[nr])*+ [A-Za-z0-9+/=]{40,}+
+          | [^\S\n]*+ (?:\n|(?:\\r)?\\n) (?:\s|\\[nr])*+ [A-Za-z0-9+/=]++ (?=\s*?(?:\n|\\[nr]|["']|\Z)) )*+ )""")
 
 LEDGER = "blob string, rules int, spans array<struct<kind: string, start: int, end: int>>"
 
