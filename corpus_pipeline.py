@@ -43,8 +43,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
-    leaders = near_duplicate_groups(docs).where("kept")
-    return _decide(docs, leaders, "kept").dropDuplicates(["_number", "_version"]).select(*docs.columns)
+    leaders = near_duplicate_groups(docs).where("leads")
+    return _decide(docs, leaders, "leads").dropDuplicates(["_number", "_version"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -158,10 +158,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5) -> DataFrame:
     """Each row's set size, group and whether it stays.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over
-    links), version (a hash of the text) and kept (the row has that doc_id); one
-    row out per row in. Texts
-    without words link with nothing. Rows that repeat a doc_id share its links
-    if their texts are equal; null doc_ids never lead a group.
+    links), version (a hash of the text), kept (the row has that doc_id) and leads
+    (the row has the group's smallest doc_id and version, so that one text leads even
+    where ids are null or repeat); one row out per row in. Texts without words link
+    with nothing and lead. Rows that repeat a doc_id share its links if their texts
+    are equal; null doc_ids lead only groups without any other.
     """
     source = keyed_texts(documents)
     sets = materialize(map_batches(source, lambda b: _sketch_batch(b, width),
@@ -169,23 +170,26 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5) -> DataFrame:
     filled = sets.where("n_shingles > 0")
     distinct = materialize(filled.groupBy("set_a", "set_b").agg(
         F.min(F.struct("number", "version", "n_shingles", "bands")).alias("s"),
-        F.min("doc_id").alias("doc_id"))
-        .select("set_a", "set_b", "doc_id", "s.*").withColumn("id", F.xxhash64("set_a", "set_b")), "sets")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("first"))
+        .select("set_a", "set_b", "first", "s.*").withColumn("id", F.xxhash64("set_a", "set_b")), "sets")
     bands = distinct.select(F.explode("bands").alias("band"), "id", F.col("n_shingles").alias("n"))
     gathered = (gather(bands).join(distinct.select("id", "number", "version"), "id")
                 .join(source, ["number", "version"]).select("leader", "part", "id", "text")
                 .repartition("leader", "part").sortWithinPartitions("leader", "part", "id"))
     links = materialize(gathered.mapInArrow(lambda it: _compare(it, width), "a long, b long"), "links")
     groups = connected_components(links)
-    members = distinct.select("set_a", "set_b", "id", "doc_id")
+    members = distinct.select("set_a", "set_b", "id", "first")
     members = (members.join(groups.toDF("id", "component"), "id", "left")
                .withColumn("id", F.coalesce("component", "id")))
-    smallest = members.groupBy("id").agg(F.min("doc_id").alias("component_id"))
+    smallest = members.groupBy("id").agg(F.min("first").alias("first")).select(
+        "id", F.col("first.doc_id").alias("component_id"), F.col("first.version").alias("leader"))
     named = members.select("set_a", "set_b", "id").join(smallest, "id").drop("id")
-    columns = ["doc_id", "n_shingles", "component_id", "version"]
-    out = sets.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).select(*columns)
+    columns = ["doc_id", "n_shingles", "component_id", "version", "leader"]
+    out = sets.where("n_shingles = 0").withColumns(
+        {"component_id": F.col("doc_id"), "leader": F.col("version")}).select(*columns)
     out = out.union(filled.join(named, ["set_a", "set_b"]).select(*columns))
-    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return out.withColumns({"kept": kept, "leads": kept & (F.col("version") == F.col("leader"))}).drop("leader")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
