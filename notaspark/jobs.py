@@ -168,9 +168,16 @@ def build_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_stock_adjustments(spark: SparkSession, tables_dir: str,
                             ledger_dir: str | None = None) -> DataFrame:
-    """Store manual product registrations in the ledger; returns each with status and reason."""
+    """Store manual product registrations in the ledger; returns each with status and reason.
+
+    Entries are known by their ``seq``: a later call stores those added since.
+    """
     store = ledger_store(spark, tables_dir, ledger_dir)
-    store.register_products(_adj(spark, tables_dir), "registrations")
+    entries, stored = _adj(spark, tables_dir), store.registrations()
+    if stored is not None:
+        entries = entries.join(stored.select("seq"), "seq", "left_anti")
+    if stored is None or not entries.isEmpty():
+        store.register_products(entries, f"registrations/{len(store.committed()) + 1}")
     return store.registrations().select("seq", "product_code", "description", "quantity",
                                         "status", "reason")
 

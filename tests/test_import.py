@@ -255,6 +255,25 @@ def test_an_import_of_nothing_but_rejects_stores_no_invoice(spark, workdir):
     assert store.invoices().count() == 1
 
 
+def test_registrations_added_later_are_stored_too(spark, workdir):
+    from notaspark import jobs
+    invoices_df(spark, [invoice("0", "2024-01-01T10:00:00", "entrada", "A", "1", "5.00",
+                                [item(1, "P1", "PRODUTO 1", "1", "5", "5")], batch=1)]
+                ).write.parquet(f"{workdir}/stored_invoices.parquet")
+    when = ts("2024-02-01T08:00:00")
+    days = [[(1, 2, "P1", "name", "2", when), (2, 2, "P2", "new", "x", when)], [(3, 3, "P3", "newer", "4", when)], []]
+    seen = []
+    for rows in days:
+        spark.createDataFrame(rows, ADJUSTMENTS).write.mode("append").parquet(f"{workdir}/stock_adjustments.parquet")
+        got = jobs.apply_stock_adjustments(spark, workdir, f"{workdir}/ledger")
+        seen.append(sorted((r.seq, r.status) for r in got.collect()))
+    first = [(1, "accepted"), (2, "rejected")]
+    assert seen == [first, [*first, (3, "accepted")], [*first, (3, "accepted")]]
+    store = jobs.ledger_store(spark, workdir, f"{workdir}/ledger")
+    assert {r["product_code"]: r["stock_quantity"] for r in store.stock().collect()} == {"P1": D(3), "P3": D(4)}
+    assert len(store.committed()) == 2
+
+
 def test_registrations_are_stored_once(spark, workdir):
     base = invoices_df(spark, [invoice("0", "2024-01-01T10:00:00", "entrada", "A", "1", "5.00",
                                        [item(1, "P1", "PRODUTO 1", "1", "5", "5")], batch=1)])
