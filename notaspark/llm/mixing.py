@@ -7,9 +7,8 @@ its own words; what it cannot give goes to the others by weight.
 Every document of a source expects the same number of copies, target over size.
 Walking the source's documents and summing expected copies from a random start,
 a document is taken once for each whole number its part of the sum crosses. The
-walk goes from small texts to large ones, and each source keeps the one of
-``STARTS`` random starts whose words come closest to its target, so that sources
-of few documents are near it too. The sum is a rank times a rate, and ranks come
+walk goes from small texts to large ones, so that the words taken miss the target by
+little more than the largest text. The sum is a rank times a rate, and ranks come
 from per-bucket counts, so no task holds a whole source.
 """
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.llm import texts as X
@@ -29,7 +28,6 @@ from notaspark.sources.tables import read_table
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_REPEATS = 2.0
-STARTS = 16
 
 
 def word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -87,21 +85,10 @@ def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[float, ...]
     targets = source_targets(sized, weights, share, max_repeats)
     out = ranked.join(targets.withColumnRenamed("source", "_source"),
                       F.col("source").eqNullSafe(F.col("_source")))
-    out = materialize(out.drop("_source", "_place", "_bucket", "_one"), "ranks")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    first = F.pmod(F.xxhash64(F.lit(seed), "_named"), F.lit(1 << 30)) / float(1 << 30)
-
-    def copies(start: Column) -> Column:
-        return F.floor(F.col("_rank") * rate + start) - F.floor((F.col("_rank") - 1) * rate + start)
-
-    starts = [first + k / STARTS for k in range(STARTS)]
-    misses = out.groupBy("_named", "target", first.alias("_start")).agg(
-        *[F.sum(copies(s) * F.col("size")).alias(f"_{k}") for k, s in enumerate(starts)])
-    best = misses.select("_named", F.array_min(F.array(*[
-        F.struct(F.abs(F.col(f"_{k}") - F.col("target")), (F.col("_start") + k / STARTS).alias("start"))
-        for k in range(STARTS)])).start.alias("_start"))
-    return (out.join(best, "_named").withColumn("copies", copies(F.col("_start")))
-            .withColumn("taken", F.col("copies") * F.col("size"))
+    start = F.pmod(F.xxhash64(F.lit(seed), "_named"), F.lit(1 << 30)) / float(1 << 30)
+    copies = F.floor(F.col("_rank") * rate + start) - F.floor((F.col("_rank") - 1) * rate + start)
+    return (out.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
             .select("doc_id", "source", "size", "source_size", "target", "taken", "copies", "version"))
 
 

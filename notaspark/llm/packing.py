@@ -2,10 +2,11 @@
 
 Documents become token ids plus an end id; only documents longer than a sequence
 are cut. Pieces are dealt at random to packing tasks of a fixed number of pieces,
-and each packs online with bounded space: ``OPEN_BINS`` sequences stay open, in a
-bitset keyed by free space. A piece goes where it leaves the least room, else into a new sequence;
-when there are too many, the fullest closes first. Pieces arrive longest first,
-so that short ones fill what is left.
+and each packs them online, in the order they come, with bounded space:
+``OPEN_BINS`` sequences stay open, in a bitset keyed by free space. A piece goes
+where it leaves the least room, else into a new sequence; when there are too many,
+the fullest closes first. Packing moves lengths only; token ids stay where they are
+until each piece has its place.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from notaspark.session import materialize
 from notaspark.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
-OPEN_BINS = 16_384
+OPEN_BINS = 32
 PIECES_PER_TASK = 50_000
 END_ID = 0
 
@@ -73,19 +74,19 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = SEQUEN
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            ids, offsets = word_tokenizer(tokenizer_file).encode(batch.column(1), END_ID)
-            sizes = np.diff(offsets)
-            n_pieces = -(-sizes // length)
-            row = np.repeat(np.arange(len(sizes)), n_pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
-            start = piece * length
-            ends = np.minimum(start + length, sizes[row])
-            data = ids.astype("<u4").tobytes()
-            cuts = np.stack((offsets[row] + start, offsets[row] + ends), 1) * 4
-            yield pa.record_batch([batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()),
-                                   pa.array(start), pa.array(ends - start),
-                                   pa.array([data[a:b] for a, b in cuts.tolist()], pa.binary())],
-                                  names=schema.names)
+            for first, ids, offsets in word_tokenizer(tokenizer_file).encode(batch.column(1), END_ID):
+                sizes = np.diff(offsets)
+                n_pieces = -(-sizes // length)
+                row = np.repeat(np.arange(len(sizes)), n_pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+                start = piece * length
+                ends = np.minimum(start + length, sizes[row])
+                data = ids.astype("<u4").tobytes()
+                cuts = np.stack((offsets[row] + start, offsets[row] + ends), 1) * 4
+                yield pa.record_batch([batch.column(0).take(pa.array(first + row)), pa.array(piece, pa.int32()),
+                                       pa.array(start), pa.array(ends - start),
+                                       pa.array([data[a:b] for a, b in cuts.tolist()], pa.binary())],
+                                      names=schema.names)
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -94,9 +95,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = OP
          pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; needs a long column ``length``.
 
-    ``pieces`` should be a stored table, as it is counted first. Every sequence
-    is filled from 0 without gaps and holds at most ``capacity`` tokens. A task
-    reads all its pieces before it returns any.
+    ``pieces`` should be a stored table of narrow rows, as it is counted first and a
+    task reads all its pieces before it returns any. Every sequence is filled from 0
+    without gaps and holds at most ``capacity`` tokens.
     """
     tasks = -(-pieces.count() // pieces_per_task) or 1
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
@@ -113,12 +114,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = OP
             yield pa.record_batch([*batch.columns[:-1], pa.array(places[:, 0] + (task << 40)),
                                    pa.array(places[:, 1])], names=schema.names)
 
-    dealt = (pieces.repartition(tasks, F.xxhash64(*columns))
-             .withColumn("_task", F.spark_partition_id())
-             .sortWithinPartitions(F.desc("length"), *[c for c in columns if c != "length"]))
+    order = F.xxhash64(*columns)
+    dealt = (pieces.repartition(tasks, order).withColumn("_task", F.spark_partition_id())
+             .sortWithinPartitions(order, *columns))
     return dealt.mapInArrow(run, schema)
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """``pieces`` of :func:`token_pieces` with ``sequence_id`` and ``offset``, their ids kept.
+
+    Only a key and the length of each piece go through the packing tasks.
+    """
+    stored = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    places = pack(stored.select("_piece", "length"), capacity).drop("length")
+    return stored.join(places, "_piece").drop("_piece")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's pieces, with the checksum of their ids and their place."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

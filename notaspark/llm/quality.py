@@ -6,9 +6,11 @@ share that many words with another. Neighbours' longest common prefixes then giv
 the longest repeat and, for every suffix, the deepest interval it lies in. The
 union of these spans is the repeated part of the text.
 
-Rules, on the whole text: at least ``min_words`` words; at most
-``max_repeat_percent`` of the words in repeated spans; no repeat longer than
-``max_longest_percent`` of the words, unless it is under ``short_repeat`` words.
+Two base rules ask for at least ``min_words`` words and for at most
+``max_repeat_percent`` of them in repeated windows. Texts that pass must also keep the
+stricter limits on their maximal repeats: ``max_covered_percent`` of the words in
+repeated spans, and no single repeat longer than ``max_longest_percent`` of the words,
+unless it is under ``short_repeat`` words.
 """
 
 from __future__ import annotations
@@ -145,18 +147,18 @@ def _measures(texts: pa.Array) -> pa.Array:
 
 
 def quality(text: Column | str, min_words: int = 20, max_repeat_percent: int = 30,
-            max_longest_percent: int = 20, short_repeat: int = 50) -> Column:
+            max_covered_percent: int = 20, max_longest_percent: int = 8, short_repeat: int = 20) -> Column:
     """The measures of a text with ``base_failed`` and ``kept``, as one struct.
 
     Null and empty texts have no words and fail.
     """
     found = _measures(text)
-    few = found.n_words < min_words
-    much = 100 * found.n_repeat_words > max_repeat_percent * found.n_words
+    covered = lambda percent: 100 * found.n_repeat_words > percent * found.n_words
+    base_failed = (found.n_words < min_words) | covered(max_repeat_percent)
     long = ((found.longest_repeat >= short_repeat)
             & (100 * found.longest_repeat > max_longest_percent * found.n_words))
-    return F.struct(*[found[name].alias(name) for name in MEASURES], (few | much).alias("base_failed"),
-                    (~(few | much | long)).alias("kept"))
+    return F.struct(*[found[name].alias(name) for name in MEASURES], base_failed.alias("base_failed"),
+                    (~(base_failed | covered(max_covered_percent) | long)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -194,4 +194,4 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What stays of every document once strings of 400 bytes found twice are removed."""
     found = remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")

@@ -9,7 +9,7 @@ import numpy as np
 import samples
 from tokenizers import Tokenizer
 
-from notaspark.llm.packing import best_fit, pack, token_pieces
+from notaspark.llm.packing import OPEN_BINS, best_fit, pack, pack_with_ids, token_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -49,3 +49,17 @@ def test_a_piece_goes_where_it_leaves_least_room():
 def test_the_fullest_sequence_closes_first():
     # With one open sequence, the first one is closed when the second starts.
     assert list(best_fit([6, 7, 4, 3], 10, open_bins=1)) == [(0, 0), (1, 0), (2, 0), (2, 4)]
+
+
+def test_the_bound_on_open_sequences_closes_some_early():
+    rng = random.Random(8)
+    lengths = [rng.randint(20, 100) for _ in range(20000)]
+    sequences = lambda bins: 1 + max(s for s, _ in best_fit(lengths, 100, bins))
+    assert sequences(10**6) < sequences(OPEN_BINS) < sequences(4)
+
+
+def test_packed_pieces_keep_their_ids(spark):
+    rows = samples.documents(n=12) + [(3, "again"), (3, "again")]
+    pieces = token_pieces(samples.table(spark, rows), FILE, 100)
+    key = lambda r: (r.doc_id, r.piece, r.start, r.length, bytes(r.ids))
+    assert sorted(map(key, pack_with_ids(pieces, 100).collect())) == sorted(map(key, pieces.collect()))

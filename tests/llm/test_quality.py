@@ -34,6 +34,22 @@ def test_one_long_repeat_is_rejected_and_prose_is_kept(spark):
     assert got[2].longest_repeat == 120 and not got[2].kept
 
 
+def test_maximal_repeats_reject_texts_that_pass_the_base_rules(spark):
+    rng = random.Random(4)
+    names = [f"w{i}" for i in range(3000)]
+    cases = {1: (40, 1), 2: (15, 8), 3: (15, 2)}     # words of a passage, and how many passages come twice
+    rows = []
+    for i, (size, times) in cases.items():
+        words = rng.sample(names, 1000)
+        passages = [" ".join(words[k * size:(k + 1) * size]) for k in range(times)]
+        rest = 400 if i == 1 else 1000
+        rows.append((i, " ".join(words[:rest]) + " x " + " y ".join(passages)))
+    got = {r.doc_id: r.q for r in samples.table(spark, rows).select("doc_id", quality("text").alias("q")).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [got[1].longest_repeat, got[2].n_repeat_words, got[2].longest_repeat] == [40, 240, 15]
+    assert [got[i].kept for i in cases] == [False, False, True]
+
+
 def test_scores_of_held_out_rows_follow_the_labels(spark):
     rng = random.Random(6)
     known = samples.vocabulary(rng)
