@@ -24,9 +24,9 @@ UNIT_PRICE = "decimal(21,10)"
 MONEY_SUM = "decimal(38,2)"
 QUANTITY_SUM = "decimal(38,4)"
 
-# A plain or exponent-form decimal number with an optional sign and a dot as
-# decimal separator; `nan`, `inf`, commas and words do not match.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# A plain or exponent-form decimal number with an optional sign and a dot before,
+# between or after the digits; `.`, `nan`, `inf`, commas and words do not match.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An ISO issue time: a date, or a date and time with optional seconds and
 # fraction, optionally followed by `Z` or a `+HH:MM` / `-HH:MM` offset.

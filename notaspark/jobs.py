@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from notaspark.operators import access as A
 from notaspark.operators import analytics as N
+from notaspark.operators import baskets as B
+from notaspark.operators import costing as K
+from notaspark.operators import descriptions as D
 from notaspark.operators import groups as G
 from notaspark.operators import ledger as L
 from notaspark.operators import planning as P
 from notaspark.operators import quality as Q
 from notaspark.operators import reports as R
 from notaspark.operators import stock_history as H
+from notaspark.operators import taxes as TX
 from notaspark.plans import access_log as AL
 from notaspark.plans import exports as E
 from notaspark.plans import importer as I
@@ -54,6 +58,21 @@ def monthly_financial_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.monthly_financial_summary(_inv(spark, tables_dir))
 
 
+def financial_totals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, sales and balance by month, direction and counterparty, with all subtotals."""
+    return R.financial_totals_by_level(_inv(spark, tables_dir))
+
+
+def fifo_cost_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and gross profit of every sold line, first in, first out."""
+    return K.fifo_cost_of_sales(_inv(spark, tables_dir))
+
+
+def stock_ageing(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """Purchases that the stock of a day comes from, with their age and value."""
+    return K.stock_ageing(_inv(spark, tables_dir), as_of)
+
+
 def entity_totals(spark: SparkSession, tables_dir: str, start_date=None,
                   end_date=None) -> DataFrame:
     """Invoice count, total and first/last issue per counterparty."""
@@ -173,10 +192,8 @@ def apply_stock_adjustments(spark: SparkSession, tables_dir: str,
     Entries are known by their ``seq``: a later call stores those added since.
     """
     store = ledger_store(spark, tables_dir, ledger_dir)
-    entries, stored = _adj(spark, tables_dir), store.registrations()
-    if stored is not None:
-        entries = entries.join(stored.select("seq"), "seq", "left_anti")
-    if stored is None or not entries.isEmpty():
+    entries = store.not_yet_registered(_adj(spark, tables_dir))
+    if store.registrations() is None or not entries.isEmpty():
         store.register_products(entries, f"registrations/{len(store.committed()) + 1}")
     return store.registrations().select("seq", "product_code", "description", "quantity",
                                         "status", "reason")
@@ -283,6 +300,26 @@ def imputed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.imputed_dates(_inv(spark, tables_dir))
 
 
+def split_stock_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptions whose stock is split over several product codes."""
+    return D.split_stock_products(inventory_report(spark, tables_dir))
+
+
+def misspelt_descriptions(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs of catalogue descriptions that differ only slightly."""
+    return D.misspelt_descriptions(build_products(spark, tables_dir), threshold)
+
+
+def invoice_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing numbers in the company's own sales invoices."""
+    return TX.invoice_number_gaps(_inv(spark, tables_dir))
+
+
+def double_billed_invoices(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Purchases that a supplier may have billed twice."""
+    return TX.double_billed_invoices(_inv(spark, tables_dir), days)
+
+
 def rebuild_ledger_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notes table derived from the stored invoices."""
     return L.notes_table(_inv(spark, tables_dir))
@@ -419,6 +456,11 @@ def dedupe_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.col("status") != I.ERROR).select("path", "note_key", "is_new")
 
 
+def icms_tax_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goods value and ICMS tax per month, direction and operation code."""
+    return TX.icms_tax_book(I.all_candidates(_docs(spark, tables_dir), _zips(spark, tables_dir), ("taxes",)))
+
+
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates whose content differs from the kept copy."""
     out = _outcomes(I.loose_candidates(_docs(spark, tables_dir)), spark, tables_dir)
@@ -450,6 +492,20 @@ def import_batch(spark: SparkSession, tables_dir: str, ledger_dir: str | None =
     return store.outcomes()
 
 
+def update_ledger(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Import every run into the ledger; returns its invoices as stored, old and new."""
+    store = ledger_store(spark, tables_dir, ledger_dir)
+    store.import_runs(_docs(spark, tables_dir), _zips(spark, tables_dir))
+    return store.invoices().select(*I.STORED_COLUMNS)
+
+
+def reconcile_stock_after_import(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Store all pending runs and registrations at once; returns how each product's stock moved."""
+    store = ledger_store(spark, tables_dir, ledger_dir)
+    store.reconcile(_docs(spark, tables_dir), _zips(spark, tables_dir), _adj(spark, tables_dir))
+    return L.stock_reconciliation(_inv(spark, tables_dir), store.imported(), _adj(spark, tables_dir))
+
+
 def import_directory(spark: SparkSession, tables_dir: str, directory: str,
                      ledger_dir: str | None = None) -> DataFrame:
     """Import the `.xml` files below one directory prefix; one outcome per file."""
@@ -541,6 +597,11 @@ def supplier_reorder_suggestions(spark: SparkSession, tables_dir: str,
                                           cover_months)
 
 
+def products_sold_together(spark: SparkSession, tables_dir: str, min_invoices: int = 5) -> DataFrame:
+    """Pairs of products that customers buy together more often than chance."""
+    return B.products_sold_together(_inv(spark, tables_dir), min_invoices)
+
+
 def supplier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each supplier's share of every product's purchases, with the main supplier."""
     inv = _inv(spark, tables_dir)

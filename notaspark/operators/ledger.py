@@ -186,6 +186,30 @@ def register_products(invoices: DataFrame, adjustments: DataFrame) -> DataFrame:
                     "entries"))
 
 
+def stock_reconciliation(stored: DataFrame, imported: DataFrame | None, adjustments: DataFrame) -> DataFrame:
+    """Each product's opening stock, receipts, shipments, manual changes and closing stock.
+
+    ``stored`` are the invoices before an import and ``imported`` those it added. One
+    row per code with a line or a non-zero manual entry; the description is the first seen.
+    """
+    opening = product_facts(stored, adjustments).withColumn(
+        "part", F.when(F.col("is_line"), F.lit("opening")).otherwise(F.lit("adjusted")))
+    facts = opening
+    if imported is not None:
+        received = product_facts(imported.where(F.col("note_type") == C.ENTRADA), None)
+        shipped = product_facts(imported.where(F.col("note_type") != C.ENTRADA), None)
+        facts = (opening.unionByName(received.withColumn("part", F.lit("received")))
+                 .unionByName(shipped.withColumns({"part": F.lit("shipped"), "movement": -F.col("movement")})))
+    zero = F.lit(0).cast(C.QUANTITY_SUM)
+    total = lambda part: F.coalesce(F.sum(F.when(F.col("part") == part, F.col("movement"))), zero).cast(C.QUANTITY_SUM).alias(part)
+    parts = ["opening", "received", "shipped", "adjusted"]
+    sums = facts.groupBy("product_code").agg(
+        F.min_by("description", "seen").alias("description"), *map(total, parts),
+        F.bool_or(F.col("is_line") | F.col("movement").isNotNull()).alias("moved"))
+    closing = (F.col("opening") + F.col("received") - F.col("shipped") + F.col("adjusted")).cast(C.QUANTITY_SUM)
+    return sums.where("moved").select("product_code", "description", *parts, closing.alias("closing"))
+
+
 def negative_stock(balances: DataFrame) -> DataFrame:
     return balances.withColumn("is_negative", F.col("stock_quantity") < 0)
 
@@ -247,7 +271,7 @@ adj_text AS (
   FROM stock_adjustments),
 adj_qty AS (
   SELECT *, CASE WHEN qtext IS NULL OR qtext = '' THEN CAST(0 AS DECIMAL(15,4))
-                 WHEN regexp_full_match(qtext, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                 WHEN regexp_full_match(qtext, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  THEN TRY_CAST(qtext AS DECIMAL(15,4)) END AS q
   FROM adj_text),
 adj AS (

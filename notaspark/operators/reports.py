@@ -96,6 +96,25 @@ def monthly_financial_summary(invoices: DataFrame) -> DataFrame:
                     "invoices"))
 
 
+def financial_totals_by_level(invoices: DataFrame) -> DataFrame:
+    """Invoice count, purchases, sales and saldo at six levels, in one report.
+
+    Levels: month, direction and counterparty; month and direction; month; direction and
+    counterparty; direction; everything. A column that a level does not use is null.
+    Invoices are added up per month and counterparty first; subtotals add up those rows.
+    """
+    keys = [F.col("month"), F.col("note_type"), F.col("entity_id")]
+    rows = (L.with_entity(invoices).groupBy(C.month_of("issued_at").alias("month"), "note_type", "entity_id")
+            .agg(*_direction_sums(), F.count(F.lit(1)).alias("invoices")))
+    sums = [F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast(C.MONEY_SUM).alias(c) for c in ("entrada", "saida")]]
+    levels = rows.groupingSets([keys, keys[:2], keys[:1], keys[1:], keys[1:2]], *keys).agg(*sums)
+    everything = rows.agg(*sums).select(           # there even without invoices
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("month", "note_type", "entity_id")], "*")
+    return levels.unionByName(everything).withColumn(
+        "saldo", (F.col("entrada") - F.col("saida")).cast(C.MONEY_SUM))
+
+
 # ----------------------------------------------------------------- listings
 
 LISTING_COLUMNS = ["note_key", "issued_at", "note_type", "entity_id", "entity_name", "total"]

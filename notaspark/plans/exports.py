@@ -5,13 +5,14 @@ Values containing the separator, a quote or a line break are quoted, with the
 quote doubled; surrounding spaces are kept. The output is a folder of part
 files (each with the header) written by the executors in sorted order, so no
 report passes through the driver. An empty report writes nothing. The report
-rows are computed once (checkpointed) for the emptiness test, the file and the
-returned DataFrame.
+rows are computed once (stored) for the emptiness test, the file and the
+returned DataFrame; both are sorted as they are read back, because a stored
+table has no order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
@@ -43,44 +44,51 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> bool:
     return True
 
 
+def _export(rows: DataFrame, order: list[Column], path: str, mode: str, unwritten: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``rows``, write them sorted as CSV and return them sorted.
+
+    Columns that start with an underscore only serve the order; ``unwritten`` ones
+    are returned but not written.
+    """
+    ordered = materialize(rows, "report").orderBy(*order)
+    shown = ordered.select(*[c for c in rows.columns if not c.startswith("_")])
+    write_csv(shown.drop(*unwritten), path, mode)
+    return shown
+
+
 def financial_report_rows(invoices: DataFrame, entities: DataFrame, start_date=None,
                           end_date=None) -> DataFrame:
-    """The period's invoices: key;date;type;entity;total, by date then key."""
+    """The period's invoices: key;date;type;entity;total."""
     listing = R.list_invoices(invoices, entities, start_date, end_date)
     return (listing.select(
         F.col("note_key").alias("key"),
         C.clock_text("issued_at", "T").alias("date"),
         F.col("note_type").alias("type"),
         F.col("entity_name").alias("entity"),
-        C.two_decimals_text("total").alias("total"))
-        .orderBy("date", "key"))
+        C.two_decimals_text("total").alias("total")))
 
 
 def export_financial_csv(invoices: DataFrame, entities: DataFrame, path: str, start_date=None,
                          end_date=None, mode: str = "errorifexists") -> DataFrame:
     """Write the financial report CSV and return its rows (empty period: no file)."""
-    rows = materialize(financial_report_rows(invoices, entities, start_date, end_date))
-    write_csv(rows, path, mode)
-    return rows
+    rows = financial_report_rows(invoices, entities, start_date, end_date)
+    return _export(rows, [F.col("date"), F.col("key")], path, mode)
 
 
 def history_rows(history: DataFrame) -> DataFrame:
-    """Movement history as Data;Tipo;Entidade;Total (with note_key), sorted."""
+    """Movement history as Data;Tipo;Entidade;Total, with note_key and the issue time."""
     return (history.select(
         "note_key",
         F.substring(C.clock_text("issued_at"), 1, 10).alias("Data"),
         F.col("note_type").alias("Tipo"),
         F.col("entity_name").alias("Entidade"),
         C.two_decimals_text("total").alias("Total"),
-        F.col("issued_at").alias("_ts"))
-        .orderBy("_ts", "note_key").drop("_ts"))
+        F.col("issued_at").alias("_ts")))
 
 
 def export_history_csv(history: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the history CSV without note_key and return the rows with it."""
-    rows = materialize(history_rows(history))
-    write_csv(rows.drop("note_key"), path, mode)
-    return rows
+    return _export(history_rows(history), [F.col("_ts"), F.col("note_key")], path, mode, ("note_key",))
 
 
 def access_log_rows(attempts: DataFrame, limit: int | None = None) -> DataFrame:
@@ -96,14 +104,13 @@ def access_log_rows(attempts: DataFrame, limit: int | None = None) -> DataFrame:
     return recent.select(
         F.col("username").alias("Usuário"),
         iso.alias("Data/Hora"),
-        F.col("success").cast("int").alias("Sucesso"))
+        F.col("success").cast("int").alias("Sucesso"), F.col("ts").alias("_ts"))
 
 
 def export_access_log_csv(attempts: DataFrame, path: str, limit: int | None = None,
                           mode: str = "errorifexists") -> DataFrame:
-    rows = materialize(access_log_rows(attempts, limit))
-    write_csv(rows, path, mode)
-    return rows
+    newest_first = [F.desc("_ts"), F.col("Usuário"), F.col("Sucesso")]
+    return _export(access_log_rows(attempts, limit), newest_first, path, mode)
 
 
 def inventory_rows(inventory: DataFrame) -> DataFrame:
@@ -114,9 +121,7 @@ def inventory_rows(inventory: DataFrame) -> DataFrame:
 
 
 def export_inventory_csv(inventory: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    rows = materialize(inventory_rows(inventory))
-    write_csv(rows, path, mode)
-    return rows
+    return _export(inventory_rows(inventory), [F.col("Descrição"), F.col("Código")], path, mode)
 
 
 # ------------------------------------------- the same results in plain SQL (DuckDB)

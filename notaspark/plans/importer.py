@@ -48,21 +48,22 @@ STORED_COLUMNS = ["note_key", "issued_at", "issued_raw", "date_imputed", "note_t
                   "member"]
 
 
-def _candidates(parsed: DataFrame) -> DataFrame:
+def _candidates(parsed: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     out = parsed
     if "member" not in out.columns:
         out = out.withColumn("member", F.lit(None).cast("string"))
     out = out.withColumn("note_key", F.when(F.col("reason").isNull(), F.col("note_key")))
-    return out.select(*CANDIDATE_COLUMNS)
+    return out.select(*CANDIDATE_COLUMNS, *extra)
 
 
-def loose_candidates(documents: DataFrame) -> DataFrame:
-    """Parsed loose `.xml` files, each path once (its first listing)."""
+def loose_candidates(documents: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed loose `.xml` files, each path once (its first listing).
+
+    ``extra`` names further columns of the parsed documents to keep.
+    """
     xml = documents.where(is_xml_path(F.col("path"))).select(
         "path", "batch_id", "source_rank", "modified_at", "content")
-    parsed = _candidates(X.parse_documents(xml))
-    payload = [c for c in CANDIDATE_COLUMNS if c != "path"]
-    return first_listing_per_path(parsed, payload).select(*CANDIDATE_COLUMNS)
+    return _candidates(X.parse_documents(first_listing_per_path(xml)), extra)
 
 
 def directory_candidates(documents: DataFrame, directory: str) -> DataFrame:
@@ -70,15 +71,15 @@ def directory_candidates(documents: DataFrame, directory: str) -> DataFrame:
     return loose_candidates(documents.where(F.col("path").startswith(directory)))
 
 
-def archive_candidates(archives: DataFrame) -> DataFrame:
+def archive_candidates(archives: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parsed `.xml` members of `.zip` archives, plus one row per unreadable archive."""
     members = expand_archives(archives.select(
         "path", "batch_id", "source_rank", "modified_at", "content"))
-    return _candidates(X.parse_documents(members.drop("size")))
+    return _candidates(X.parse_documents(members.drop("size")), extra)
 
 
-def all_candidates(documents: DataFrame, archives: DataFrame) -> DataFrame:
-    return loose_candidates(documents).unionByName(archive_candidates(archives))
+def all_candidates(documents: DataFrame, archives: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return loose_candidates(documents, extra).unionByName(archive_candidates(archives, extra))
 
 
 def import_outcomes(candidates: DataFrame, stored_keys: DataFrame,
@@ -117,19 +118,18 @@ def outcome_rows(outcomes: DataFrame) -> DataFrame:
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
-def run_times(documents: DataFrame) -> DataFrame:
-    """Time of each run: the latest file modification time listed in it."""
-    return documents.groupBy("batch_id").agg(F.max("modified_at").alias("run_time"))
-
+def run_times(documents: DataFrame, archives: DataFrame | None) -> DataFrame:
+    """Time of each run: the latest modification of its loose files, of its archives if it has none."""
+    listed = documents.select("batch_id", F.lit(1).alias("loose"), "modified_at")
+    if archives is not None:
+        listed = listed.unionByName(archives.select("batch_id", F.lit(0).alias("loose"), "modified_at"))
+    latest = F.max(F.struct("loose", "modified_at"))
+    return listed.groupBy("batch_id").agg(latest.alias("last")).select("batch_id", F.col("last.modified_at").alias("run_time"))
 
-def new_invoices(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Inserted documents as stored-invoice rows; an unreadable date takes the run time.
 
-    ``runs`` has one row per run, so joining it is a broadcast of a table whose
-    size is the number of runs.
-    """
-    inserted = outcomes.where(F.col("status") == INSERTED)
-    return (inserted.join(F.broadcast(runs), "batch_id", "left")
+def new_invoices(outcomes: DataFrame) -> DataFrame:
+    """Inserted documents as stored-invoice rows; an unreadable date takes the run time."""
+    return (outcomes.where(F.col("status") == INSERTED)
             .withColumn("issued_at", F.when(F.col("date_imputed"), F.col("run_time"))
                         .otherwise(F.col("issued_at")))
             .select(*STORED_COLUMNS))
@@ -189,12 +189,12 @@ def reject_reason_summary(rejects: DataFrame) -> DataFrame:
 class LedgerStore:
     """A folder holding the ledger's facts, written one commit at a time.
 
-    A commit holds the runs imported together (batch import), one micro-batch
-    (streaming import) or one set of manual registrations. An import writes, as
-    one :class:`~notaspark.plans.commits.CommitLog` attempt, the parsed documents
-    (``staging``), the ``outcomes``, the new ``invoices`` (partitioned by run and
-    issue month) and the ``stock`` balances after it; readers only see committed
-    attempts. Assumes a single writer.
+    A commit holds one run (batch import), one micro-batch (streaming import), one
+    set of manual registrations, or all of these that are pending (``reconcile``).
+    It is one :class:`~notaspark.plans.commits.CommitLog` attempt: the ``outcomes``,
+    the new ``invoices`` (partitioned by run and issue month), registrations, and the
+    ``stock`` balances after it; readers only see committed attempts. Assumes a
+    single writer.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_invoices: DataFrame | None = None,
@@ -245,111 +245,146 @@ class LedgerStore:
                     selection: str = "run") -> list[int]:
         """Import every run (batch_id) not yet committed and return their numbers.
 
-        All runs are decided in one pass, in import order, and written together;
-        each then has its own commit marker. ``selection`` names what part of a
-        run the listings hold, such as one directory, so that importing the part
-        does not mark the whole run as done.
+        All of them are parsed and decided in one pass, in import order; each is then
+        stored as a commit of its own, so a failure loses only the runs after it.
+        ``selection`` names what part of a run the listings hold, such as one
+        directory, so that importing the part does not mark the whole run as done.
         """
-        runs_df = documents.select("batch_id")
-        if archives is not None:
-            runs_df = runs_df.unionByName(archives.select("batch_id"))
-        runs = {f"{selection}/{r['batch_id']}": r["batch_id"]
-                for r in runs_df.distinct().orderBy("batch_id").collect()}
-        sources = self.log.missing(list(runs))
-        wanted = [runs[s] for s in sources]
-        if sources:
-            of_runs = F.col("batch_id").isin(wanted)
-            self._import(sources, documents.where(of_runs),
-                         None if archives is None else archives.where(of_runs))
-        return wanted
+        runs = self._pending(documents, archives, selection)
+        if runs:
+            outcomes = self._decide(documents, archives, list(runs.values()))
+            for source, run in runs.items():
+                commit, attempt = self.log.next_commit(source), self.log.new_attempt()
+                moves = self._put_invoices(commit, attempt, outcomes.where(F.col("batch_id") == run))
+                self._finish(commit, attempt, moves, source)
+        return list(runs.values())
 
-    def register_products(self, adjustments: DataFrame, source: str) -> bool:
-        """Store manual registrations as one commit; False if ``source`` is already committed.
+    def import_commit(self, source: str, documents: DataFrame,
+                      archives: DataFrame | None) -> bool:
+        """Import one set of listed files as one commit; False if ``source`` is already committed.
 
-        Writes every entry with its verdict (``entries``), the stock changes of
-        accepted ones (``movements``), codes new to the catalogue with their first
-        description (``products``) and the ``stock`` after them.
+        ``source`` names the set, such as a micro-batch with its stream.
         """
         commit = self.log.next_commit(source)
         if commit is None:
             return False
         attempt = self.log.new_attempt()
-        entries = self._written("entries", commit, attempt, L.validate_adjustments(adjustments))
-        accepted = entries.where(F.col("status") == L.ADJ_ACCEPTED)
-        moves = self._written("movements", commit, attempt, accepted.where("quantity != 0").select(
-            "seq", "product_code", F.col("quantity").cast(C.QUANTITY_SUM).alias("movement")))
-        known = L.build_products(self.invoices(), self.adjustments).select("product_code")
-        registered = self.log.read("products")
-        if registered is not None:
-            known = known.unionByName(registered.select("product_code"))
-        first = accepted.groupBy("product_code").agg(
-            F.min_by("description", F.struct("batch_id", "seq")).alias("description"))
-        self.log.write("products", commit, attempt, first.join(known, "product_code", "left_anti"))
-        self.log.write("stock", commit, attempt, self._next_stock(moves))
-        self.log.mark(commit, attempt, source)
+        self._finish(commit, attempt, self._put_invoices(commit, attempt, self._decide(documents, archives)), source)
+        return True
+
+    def register_products(self, adjustments: DataFrame, source: str) -> bool:
+        """Store manual registrations as one commit; False if ``source`` is already committed."""
+        commit = self.log.next_commit(source)
+        if commit is None:
+            return False
+        attempt = self.log.new_attempt()
+        self._finish(commit, attempt, self._put_registrations(commit, attempt, adjustments, self.invoices()), source)
+        return True
+
+    def reconcile(self, documents: DataFrame, archives: DataFrame, adjustments: DataFrame) -> bool:
+        """Store all pending runs and registrations together; False if there are none.
+
+        They share one commit, so a failure leaves neither of them in the ledger.
+        """
+        runs = self._pending(documents, archives, "run")
+        entries = self.not_yet_registered(adjustments)
+        if not runs and entries.isEmpty():
+            return False
+        sources = [*runs, f"registrations/{len(self.log.committed()) + 1}"]
+        commit, attempt = self.log.next_commit(sources[-1]), self.log.new_attempt()
+        outcomes = self._decide(documents, archives, list(runs.values()))
+        moves = self._put_invoices(commit, attempt, outcomes)
+        invoices = self.invoices().select(*STORED_COLUMNS).unionByName(new_invoices(outcomes))
+        self._finish(commit, attempt, moves.unionByName(
+            self._put_registrations(commit, attempt, entries, invoices)), *sources)
         return True
 
     def registrations(self) -> DataFrame | None:
         """Every committed registration entry with its verdict; None if there are none."""
         return self.log.read("entries")
 
-    def _written(self, table: str, commit: int, attempt: str, df: DataFrame) -> DataFrame:
-        """Write part of an attempt and read it back, so that it is computed once."""
-        self.log.write(table, commit, attempt, df)
-        return self.spark.read.schema(df.schema).parquet(
-            f"{self.log.root}/{table}/commit={commit}/attempt={attempt}")
+    def not_yet_registered(self, adjustments: DataFrame) -> DataFrame:
+        """Entries, known by their ``seq``, that no commit holds."""
+        stored = self.registrations()
+        return adjustments if stored is None else adjustments.join(stored.select("seq"), "seq", "left_anti")
 
     def next_run(self) -> int:
         """A run number above every stored one, so that new invoices sort last."""
         return (self.invoices().agg(F.max("batch_id")).first()[0] or 0) + 1
 
+    def _pending(self, documents: DataFrame, archives: DataFrame | None, selection: str) -> dict[str, int]:
+        """Runs of the listings that are not committed: source name to run number, in order."""
+        listed = documents.select("batch_id")
+        if archives is not None:
+            listed = listed.unionByName(archives.select("batch_id"))
+        runs = {f"{selection}/{r['batch_id']}": r["batch_id"]
+                for r in listed.distinct().orderBy("batch_id").collect()}
+        return {source: runs[source] for source in self.log.missing(list(runs))}
+
     def _not_yet_listed(self, listing: DataFrame) -> DataFrame:
         """Files without an outcome from an earlier commit."""
         return listing.join(self.outcomes().select("path").distinct(), "path", "left_anti")
 
-    def import_commit(self, source: str, documents: DataFrame,
-                      archives: DataFrame | None) -> bool:
-        """Import one set of listed files; False if ``source`` is already committed.
-
-        ``source`` names the set, such as a micro-batch with its stream.
-        """
-        if not self.log.missing([source]):
-            return False
-        self._import([source], documents, archives)
-        return True
-
-    def _import(self, sources: list[str], documents: DataFrame, archives: DataFrame | None) -> None:
-        """Import listed files as one commit that marks all ``sources``.
+    def _decide(self, documents: DataFrame, archives: DataFrame | None, runs: list[int] | None = None) -> DataFrame:
+        """Parse listed files once and decide each against everything stored so far.
 
-        Parse and stage the documents, decide outcomes against everything
-        stored so far, write outcomes, invoices and stock, then the markers.
+        Returns outcomes with the invoice columns and ``run_time``, kept by run so that
+        each run is read alone.
         """
-        commit = self.log.next_commit(sources[0])
-        attempt = self.log.new_attempt()
-        listed = documents
-        cands = loose_candidates(self._not_yet_listed(documents))
+        times = run_times(documents, archives)
+        if runs is not None:
+            documents = documents.where(F.col("batch_id").isin(runs))
+            archives = None if archives is None else archives.where(F.col("batch_id").isin(runs))
+        candidates = loose_candidates(self._not_yet_listed(documents))
         if archives is not None:
-            listed = documents.unionByName(archives)
-            cands = cands.unionByName(archive_candidates(self._not_yet_listed(archives)))
-        staged = self._written("staging", commit, attempt, cands)
-        outcomes = import_outcomes(staged, self.invoices().select("note_key"), staged=True)
+            candidates = candidates.unionByName(archive_candidates(self._not_yet_listed(archives)))
+        outcomes = import_outcomes(candidates, self.invoices().select("note_key"))
+        return materialize(outcomes.join(times, "batch_id", "left"), "outcomes", ["batch_id"])
+
+    def _put_invoices(self, commit: int, attempt: str, outcomes: DataFrame) -> DataFrame:
+        """Write outcomes and new invoices; returns their stock movements."""
         self.log.write("outcomes", commit, attempt, outcomes.select(*OUTCOME_COLUMNS))
-        rows = new_invoices(outcomes, run_times(listed))
+        rows = new_invoices(outcomes)
         folders = rows.withColumns({"run": F.col("batch_id"), "issue_month": C.month_of("issued_at")})
         # Few files per folder: small parts are merged, large ones split.
         self.log.write("invoices", commit, attempt,
                        folders.hint("rebalance", F.col("run"), F.col("issue_month")), ["run", "issue_month"])
-        moves = L.note_lines(rows, "note_type").select(
+        return L.note_lines(rows, "note_type").select(
             "product_code",
             C.signed_quantity("note_type", "quantity").cast(C.QUANTITY_SUM).alias("movement"))
-        self.log.write("stock", commit, attempt, self._next_stock(moves))
-        self.log.mark(commit, attempt, *sources)
 
-    def _next_stock(self, moves: DataFrame) -> DataFrame:
-        """Balances after the commit: the previous snapshot plus the new movements."""
+    def _put_registrations(self, commit: int, attempt: str, adjustments: DataFrame,
+                           invoices: DataFrame) -> DataFrame:
+        """Write registrations; returns their stock movements.
+
+        Every entry is kept with its verdict (``entries``), accepted ones with their stock
+        change (``movements``) and, if ``invoices`` and earlier entries lack the code, with
+        their first description (``products``).
+        """
+        entries = self._written("entries", commit, attempt, L.validate_adjustments(adjustments))
+        accepted = entries.where(F.col("status") == L.ADJ_ACCEPTED)
+        moves = self._written("movements", commit, attempt, accepted.where("quantity != 0").select(
+            "seq", "product_code", F.col("quantity").cast(C.QUANTITY_SUM).alias("movement")))
+        known = L.build_products(invoices, self.adjustments).select("product_code")
+        registered = self.log.read("products")
+        if registered is not None:
+            known = known.unionByName(registered.select("product_code"))
+        first = accepted.groupBy("product_code").agg(
+            F.min_by("description", F.struct("batch_id", "seq")).alias("description"))
+        self.log.write("products", commit, attempt, first.join(known, "product_code", "left_anti"))
+        return moves.select("product_code", "movement")
+
+    def _written(self, table: str, commit: int, attempt: str, df: DataFrame) -> DataFrame:
+        """Write part of an attempt and read it back, so that it is computed once."""
+        self.log.write(table, commit, attempt, df)
+        return self.spark.read.schema(df.schema).parquet(
+            f"{self.log.root}/{table}/commit={commit}/attempt={attempt}")
+
+    def _finish(self, commit: int, attempt: str, moves: DataFrame, *sources: str) -> None:
+        """Write the balances after the commit, the previous ones plus ``moves``, then its markers."""
         prior = self.stock()
         if prior is None:
             prior = L.stock_balances(self.base, self.adjustments)
-        return L.stock_from_movements(
-            prior.select("product_code", F.col("stock_quantity").alias("movement"))
-            .unionByName(moves.select("product_code", "movement")))
+        self.log.write("stock", commit, attempt, L.stock_from_movements(
+            prior.select("product_code", F.col("stock_quantity").alias("movement")).unionByName(moves)))
+        self.log.mark(commit, attempt, *sources)

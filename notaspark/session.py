@@ -73,12 +73,13 @@ def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "table", partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``df`` once, into the shared scratch folder, for several later uses.
 
     The written table cuts the lineage and survives lost executors, and later
-    plans know its size.
+    plans know its size. With ``partition_by``, filters on those columns read
+    only their folders.
     """
     path = fresh_subdir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

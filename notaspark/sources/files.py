@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notaspark.session import materialize
 from notaspark.sources.archives import is_xml_path, is_zip_path
 
 
@@ -41,30 +42,34 @@ def list_files(spark: SparkSession, paths: list[str], batch_id: int,
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "length", "content")
 
 
+def first_listing_per_path(listing: DataFrame) -> DataFrame:
+    """Each path of a listing once, from its smallest (batch_id, source_rank).
+
+    Paths listed more than once are found on the path column alone, and only their
+    files are shuffled; all others, and their bytes, stay where they are read.
+    """
+    repeated = materialize(listing.groupBy("path").agg(F.count("*").alias("n")).where("n > 1").select("path"),
+                           "repeated-paths")
+    payload = [c for c in listing.columns if c != "path"]
+    first = (listing.join(repeated, "path", "left_semi").groupBy("path")
+             .agg(F.min_by(F.struct(*payload), F.struct("batch_id", "source_rank")).alias("f"))
+             .select("path", *[F.col("f." + c).alias(c) for c in payload]))
+    once = listing.join(repeated, "path", "left_anti")
+    return once.unionByName(first).select(*listing.columns)
+
+
 def scan_files(documents: DataFrame, archives: DataFrame) -> DataFrame:
     """Route listed files by extension: `.xml` is kind xml, `.zip` kind zip.
 
     Other files are dropped. A path listed more than once is kept once, from
-    its smallest (batch_id, source_rank). The de-duplication is one aggregation
-    on path with map-side combining, so a file listed in many runs collapses
-    before the shuffle.
+    its smallest (batch_id, source_rank).
     """
     cols = ["path", "batch_id", "source_rank", "length", "content"]
     listed = documents.select(*cols).unionByName(archives.select(*cols))
     kind = (F.when(is_xml_path(F.col("path")), F.lit("xml"))
             .when(is_zip_path(F.col("path")), F.lit("zip")))
-    first = (listed.withColumn("kind", kind).where(F.col("kind").isNotNull())
-             .groupBy("path")
-             .agg(F.min_by(F.struct("kind", "batch_id", "source_rank", "length", "content"),
-                           F.struct("batch_id", "source_rank")).alias("f")))
-    return first.select("path", "f.kind", "f.batch_id", "f.source_rank", "f.length", "f.content")
-
-
-def first_listing_per_path(docs: DataFrame, payload: list[str]) -> DataFrame:
-    """Keep each path once, from its smallest (batch_id, source_rank)."""
-    return (docs.groupBy("path")
-            .agg(F.min_by(F.struct(*payload), F.struct("batch_id", "source_rank")).alias("f"))
-            .select("path", *[F.col("f." + c).alias(c) for c in payload if c != "path"]))
+    files = first_listing_per_path(listed.where(kind.isNotNull()))
+    return files.select("path", kind.alias("kind"), "batch_id", "source_rank", "length", "content")
 
 
 def scan_directory(documents: DataFrame, archives: DataFrame, directory: str) -> DataFrame:
@@ -75,15 +80,7 @@ def scan_directory(documents: DataFrame, archives: DataFrame, directory: str) ->
     """
     cols = ["path", "batch_id", "source_rank", "content"]
     listed = documents.select(*cols).unionByName(archives.select(*cols))
-    below = listed.where(F.col("path").startswith(directory) & is_xml_path(F.col("path")))
-    return first_listing_per_path(below, ["batch_id", "source_rank", "content"])
-
-
-def xml_documents(documents: DataFrame) -> DataFrame:
-    """Loose `.xml` files of the listings, each path read once (first listing wins)."""
-    xml = documents.where(is_xml_path(F.col("path")))
-    payload = [c for c in xml.columns if c != "path"]
-    return first_listing_per_path(xml, payload)
+    return first_listing_per_path(listed.where(F.col("path").startswith(directory) & is_xml_path(F.col("path"))))
 
 
 # ------------------------------------------- the same results in plain SQL (DuckDB)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from notaspark.functions import columns as C
 
@@ -42,6 +43,8 @@ RAW_ITEM = T.StructType([
     T.StructField("q_com", T.StringType()),
     T.StructField("v_un_com", T.StringType()),
     T.StructField("v_prod", T.StringType()),
+    T.StructField("cfop", T.StringType()),
+    T.StructField("v_icms", T.ArrayType(T.StringType())),
 ])
 
 RAW_FIELDS = [
@@ -60,7 +63,7 @@ RAW_FIELDS = [
     T.StructField("raw_items", T.ArrayType(RAW_ITEM)),
 ]
 
-_ARROW_ITEM = pa.struct([(f.name, pa.string()) for f in RAW_ITEM.fields])
+_ARROW_ITEM = to_arrow_type(RAW_ITEM)
 
 ITEM_TYPE = T.StructType([
     T.StructField("line_no", T.IntegerType()),
@@ -137,7 +140,9 @@ def extract_fields(content):
         items.append({
             "c_prod": _text(prod, "cProd"), "x_prod": _text(prod, "xProd"),
             "q_com": _text(prod, "qCom"), "v_un_com": _text(prod, "vUnCom"),
-            "v_prod": _text(prod, "vProd"),
+            "v_prod": _text(prod, "vProd"), "cfop": _text(prod, "CFOP"),
+            # The group below ICMS is named after the kind of taxation.
+            "v_icms": [tax.text or "" for tax in det.iterfind(f"{_Q}imposto/{_Q}ICMS//{_Q}vICMS")],
         })
     row["raw_items"] = items
     return row
@@ -181,6 +186,16 @@ def _typed_item(x, i):
     )
 
 
+def _item_tax(x):
+    """Operation code, value and ICMS tax of a line; a tax that is no number counts as 0."""
+    zero = F.lit(0).cast(C.MONEY_SUM)
+    return F.struct(
+        C.strip_ws(F.coalesce(x["cfop"], F.lit(""))).alias("cfop"),
+        C.amount_or_zero(x["v_prod"], C.MONEY).alias("value"),
+        F.aggregate(x["v_icms"], zero, lambda acc, t: (acc + F.coalesce(
+            C.parse_decimal(t, C.MONEY), F.lit(0).cast(C.MONEY))).cast(C.MONEY_SUM)).alias("icms"))
+
+
 def _item_has_bad_number(x):
     return (C.amount_is_bad(x["q_com"], C.QUANTITY) | C.amount_is_bad(x["v_un_com"], C.UNIT_PRICE)
             | C.amount_is_bad(x["v_prod"], C.MONEY))
@@ -191,7 +206,7 @@ def typed_invoices(raw: DataFrame) -> DataFrame:
 
     Keeps the raw columns' companions (path, member, run columns) and adds:
     note_key, issued_raw, issued_at (null when unusable), date_imputed,
-    tp_nf, note_type, entity_role, tax_id, entity_name, total, items,
+    tp_nf, note_type, entity_role, tax_id, entity_name, total, items, taxes,
     numbers_ok and reason (null for an accepted document).
     """
     inbound = C.direction("tp_nf") == C.ENTRADA
@@ -219,8 +234,9 @@ def typed_invoices(raw: DataFrame) -> DataFrame:
            .withColumn("entity_name", F.coalesce(F.when(inbound, F.col("emit_name"))
                                                  .otherwise(F.col("dest_name")), F.lit("")))
            .withColumn("total", C.amount_or_zero("v_nf", C.MONEY))
-           .withColumn("items", F.transform(F.coalesce("raw_items", F.array().cast(
-               T.ArrayType(RAW_ITEM))), _typed_item)))
+           .withColumn("raw_items", F.coalesce("raw_items", F.array().cast(T.ArrayType(RAW_ITEM))))
+           .withColumn("items", F.transform("raw_items", _typed_item))
+           .withColumn("taxes", F.transform("raw_items", _item_tax)))
     return out
 
 

@@ -13,6 +13,7 @@ from helpers import ADJUSTMENTS, LOGINS, STORED, D, invoice, invoices_df, item
 from notaspark.operators import access as A
 from notaspark.operators import ledger as L
 from notaspark.operators import reports as R
+from notaspark import jobs
 from notaspark.plans import exports as E
 from notaspark.plans.access_log import AccessLogTable
 from notaspark.streaming import access_streams as AS
@@ -150,3 +151,24 @@ def test_streaming_lockouts_match_batch_with_late_and_repeated_attempts(spark, w
     want = collections.Counter(tuple(r) for r in A.failed_login_streaks(parts.drop("part"))
                                .collect())
     assert got == want and sum(want.values()) > 20
+
+
+def test_exports_stay_sorted_over_many_part_files(spark, small_tables, workdir):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        exports = {"financial": jobs.export_financial_csv, "history": jobs.export_history_csv,
+                   "access": jobs.export_access_log_csv, "inventory": jobs.export_inventory_csv}
+        keys = {"financial": lambda r: (r["date"], r["key"]), "history": lambda r: r["Data"],
+                "access": lambda r: tuple(-ord(c) for c in r["Data/Hora"].split(".")[0]), "inventory": lambda r: (r["Descrição"], r["Código"])}
+        for name, export in exports.items():
+            rows = export(spark, small_tables, out_dir=f"{workdir}/{name}").collect()
+            assert [keys[name](r) for r in rows] == sorted(keys[name](r) for r in rows)
+            files = sorted(glob.glob(f"{workdir}/{name}/*/part-*.csv"))
+            written = [r for file in files for r in csv.DictReader(open(file, encoding="utf-8", newline=""), delimiter=";")]
+            assert len(files) > 1 and len(written) == len(rows)
+            assert [keys[name](r) for r in written] == [keys[name](r) for r in rows]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -240,7 +240,7 @@ def test_import_jobs_store_once(spark, workdir):
             ("file:/in/a.xml", None, "inserted"), ("file:/in/c.xml", None, "error"),
             ("file:/in/d.zip", "e.xml", "inserted"), ("file:/other/b.xml", None, "inserted")]
         stored = {r["note_key"]: r for r in store.invoices().collect()}
-        assert set(stored) == {K1[3:], K2[3:], K3[3:]} and len(store.committed()) == 3
+        assert set(stored) == {K1[3:], K2[3:], K3[3:]} and len(store.committed()) == 6      # runs 2 and 3, 4, then all three
         assert store.stock().first()["stock_quantity"] == D("6")
     assert all(r["issued_at"] is not None for r in stored.values())
     assert len(jobs.load_invoices(spark, folder, ledger).collect()) == 2
@@ -288,3 +288,69 @@ def test_registrations_are_stored_once(spark, workdir):
         ("P2", "new")]
     assert {r["seq"]: r["reason"] for r in store.registrations().collect()} == {
         1: None, 2: None, 3: None, 4: "bad_quantity"}
+
+
+def tables_of_two_runs(spark, folder):
+    """A stored purchase, three runs of files and some registrations, all made up for the test."""
+    invoices_df(spark, [invoice("0", "2024-01-01T10:00:00", "entrada", "A", "1", "5.00",
+                                [item(1, "P1", "OLD", "10", "5", "5")], batch=1)]).write.parquet(f"{folder}/stored_invoices.parquet")
+    listing_df(spark, [("file:/a.xml", 2, 0, nfe_xml(key=K1).encode()), ("file:/b.txt", 2, 9, b"x"),
+                       ("file:/c.xml", 3, 1, nfe_xml(key=K2, dh_emi="?", tp_nf="1").encode()),
+                       ("file:/d.xml", 3, 2, b"")]).write.parquet(f"{folder}/nfe_documents.parquet")
+    listing_df(spark, [("file:/e.zip", 2, 30, zip_bytes({"f.xml": nfe_xml(key=K3, dh_emi="?").encode()})),
+                       ("file:/g.zip", 4, 7, zip_bytes({"h.xml": nfe_xml(key=K1[:-1] + "9", dh_emi="?").encode()})),
+                       ]).write.parquet(f"{folder}/nfe_archives.parquet")
+    when = ts("2024-02-01T08:00:00")
+    spark.createDataFrame([(1, 2, "P1", "name", "-3", when), (2, 2, "P9", "new", ".5", when), (3, 2, "P8", "zero", "0", when),
+                           (4, 2, "P7", "bad", ".", when)], ADJUSTMENTS).write.parquet(f"{folder}/stock_adjustments.parquet")
+
+
+def test_undated_invoices_take_the_time_of_their_run(spark, workdir):
+    from notaspark import jobs
+    tables_of_two_runs(spark, workdir)
+    for _ in range(2):
+        rows = jobs.update_ledger(spark, workdir, f"{workdir}/ledger").collect()
+        times = {(r.path, r.member): r.issued_at.strftime("%H:%M") for r in rows if r.date_imputed}
+        # Archives only give the time of a run that lists no loose file.
+        assert times == {("file:/c.xml", None): "12:02", ("file:/e.zip", "f.xml"): "12:09", ("file:/g.zip", "h.xml"): "12:07"}
+        assert len(rows) == 5
+
+
+def test_each_run_is_a_commit_and_a_failure_keeps_earlier_ones(spark, workdir, monkeypatch):
+    from notaspark import jobs
+    tables_of_two_runs(spark, workdir)
+    store, finish = jobs.ledger_store(spark, workdir, f"{workdir}/ledger"), I.LedgerStore._finish
+
+    def fail_on_run_3(self, commit, attempt, moves, *sources):
+        if "run/3" in sources:
+            raise OSError("storage is gone")
+        finish(self, commit, attempt, moves, *sources)
+
+    monkeypatch.setattr(I.LedgerStore, "_finish", fail_on_run_3)
+    with pytest.raises(OSError):
+        jobs.import_batch(spark, workdir, f"{workdir}/ledger")
+    assert len(store.committed()) == 1 and {r.batch_id for r in store.outcomes().collect()} == {2}
+    monkeypatch.setattr(I.LedgerStore, "_finish", finish)
+    assert jobs.import_batch(spark, workdir, f"{workdir}/ledger").count() == 5 and len(store.committed()) == 3
+
+
+def test_imports_and_registrations_are_stored_together_or_not_at_all(spark, workdir, monkeypatch):
+    from notaspark import jobs
+    tables_of_two_runs(spark, workdir)
+    store = jobs.ledger_store(spark, workdir, f"{workdir}/ledger")
+    put = I.LedgerStore._put_registrations
+
+    def fail(*args):
+        raise OSError("storage is gone")
+
+    monkeypatch.setattr(I.LedgerStore, "_put_registrations", fail)
+    with pytest.raises(OSError):
+        jobs.reconcile_stock_after_import(spark, workdir, f"{workdir}/ledger")
+    assert store.committed() == [] and store.imported() is None and store.outcomes().count() == 0
+    monkeypatch.setattr(I.LedgerStore, "_put_registrations", put)
+    for _ in range(2):
+        got = jobs.reconcile_stock_after_import(spark, workdir, f"{workdir}/ledger").collect()
+        assert {tuple(r) for r in got} == {("P1", "OLD", D(10), D(6), D(2), D(-3), D(11)), ("P9", "new", 0, 0, 0, D("0.5"), D("0.5"))}
+        assert {(r.product_code, r.stock_quantity) for r in store.stock().collect()} == {(r.product_code, r.closing) for r in got}
+        assert len(store.committed()) == 1
+    assert {r.seq: r.reason for r in store.registrations().collect()} == {1: None, 2: None, 3: None, 4: "bad_quantity"}

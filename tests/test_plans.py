@@ -20,6 +20,7 @@ PARAMS = {
     "history_count": dict(note_type="entrada"),
     "invoices_with_product": dict(product_code="7890000000017"),
     "stock_as_of": dict(as_of="2024-06-30"),
+    "stock_ageing": dict(as_of="2025-06-30"),
     "scan_directory": dict(directory="file:/srv/nfe/"),
     "import_directory": dict(directory="file:/srv/nfe/entrada/"),
 }
@@ -28,7 +29,7 @@ SKIP = {"export_financial_csv", "export_history_csv", "export_access_log_csv",
         "export_inventory_csv", "rebuild_ledger_tables", "incremental_stock_balances",
         "append_access_log_table", "corporate_groups", "median_batch"}
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-              if fn.__module__ == jobs.__name__ and not name.startswith("_")
+              if fn.__module__ == jobs.__name__ and fn.__annotations__.get("return") == "DataFrame"
               and name not in SKIP)
 
 

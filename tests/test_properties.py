@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
 
-NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def python_decimal(text, scale, digits):
@@ -36,7 +36,7 @@ numbers = st.one_of(
     st.decimals(allow_nan=False, allow_infinity=False, places=6,
                 min_value=-10 ** 12, max_value=10 ** 12).map(str),
     st.from_regex(r"\A[ \t]?[+-]?[0-9]{1,14}(\.[0-9]{1,8})?([eE][+-]?[0-9]{1,2})?[ \t]?\Z"),
-    st.sampled_from(["", " ", "nan", "inf", "-inf", "1,5", "dez", "1e999", ".5", "5.", "+",
+    st.sampled_from(["", " ", "nan", "inf", "-inf", "1,5", "dez", "1e999", ".5", "5.", "-.5e1", ".", "-.", ".e1", "+",
                      "1.2.3", "0x10", "١٢"]),
 )
 
