@@ -81,8 +81,10 @@ class CommitLog:
 
     def mark(self, commit: int, attempt: str, *sources: str) -> None:
         """Make an attempt readable, with one marker row per source written in it."""
-        rows = [(commit, attempt, source) for source in sources or (None,)]
-        (self.spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1)
+        names = F.array(*map(F.lit, sources or (None,))).cast("array<string>")
+        (self.spark.range(1, numPartitions=1)
+         .select(F.lit(commit).cast("bigint").alias("commit"), F.lit(attempt).alias("attempt"),
+                 F.explode(names).alias("source"))
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def read(self, table: str, commits: list[int] | None = None) -> DataFrame | None:

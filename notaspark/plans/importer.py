@@ -253,10 +253,11 @@ class LedgerStore:
         runs = self._pending(documents, archives, selection)
         if runs:
             outcomes = self._decide(documents, archives, list(runs.values()))
-            for source, run in runs.items():
-                commit, attempt = self.log.next_commit(source), self.log.new_attempt()
+            balances = None
+            for commit, (source, run) in enumerate(runs.items(), self.log.next_commit(next(iter(runs)))):
+                attempt = self.log.new_attempt()
                 moves = self._put_invoices(commit, attempt, outcomes.where(F.col("batch_id") == run))
-                self._finish(commit, attempt, moves, source)
+                balances = self._finish(commit, attempt, moves, source, prior=balances)
         return list(runs.values())
 
     def import_commit(self, source: str, documents: DataFrame,
@@ -380,11 +381,17 @@ class LedgerStore:
         return self.spark.read.schema(df.schema).parquet(
             f"{self.log.root}/{table}/commit={commit}/attempt={attempt}")
 
-    def _finish(self, commit: int, attempt: str, moves: DataFrame, *sources: str) -> None:
-        """Write the balances after the commit, the previous ones plus ``moves``, then its markers."""
-        prior = self.stock()
+    def _finish(self, commit: int, attempt: str, moves: DataFrame, *sources: str,
+                prior: DataFrame | None = None) -> DataFrame:
+        """Write and return the balances after the commit, then mark it for all ``sources``.
+
+        They are the balances ``prior``, by default the latest ones stored, plus ``moves``.
+        """
+        if prior is None:
+            prior = self.stock()
         if prior is None:
             prior = L.stock_balances(self.base, self.adjustments)
-        self.log.write("stock", commit, attempt, L.stock_from_movements(
+        balances = self._written("stock", commit, attempt, L.stock_from_movements(
             prior.select("product_code", F.col("stock_quantity").alias("movement")).unionByName(moves)))
         self.log.mark(commit, attempt, *sources)
+        return balances

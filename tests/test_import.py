@@ -321,10 +321,10 @@ def test_each_run_is_a_commit_and_a_failure_keeps_earlier_ones(spark, workdir, m
     tables_of_two_runs(spark, workdir)
     store, finish = jobs.ledger_store(spark, workdir, f"{workdir}/ledger"), I.LedgerStore._finish
 
-    def fail_on_run_3(self, commit, attempt, moves, *sources):
+    def fail_on_run_3(self, commit, attempt, moves, *sources, prior=None):
         if "run/3" in sources:
             raise OSError("storage is gone")
-        finish(self, commit, attempt, moves, *sources)
+        return finish(self, commit, attempt, moves, *sources, prior=prior)
 
     monkeypatch.setattr(I.LedgerStore, "_finish", fail_on_run_3)
     with pytest.raises(OSError):

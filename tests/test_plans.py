@@ -29,7 +29,8 @@ SKIP = {"export_financial_csv", "export_history_csv", "export_access_log_csv",
         "export_inventory_csv", "rebuild_ledger_tables", "incremental_stock_balances",
         "append_access_log_table", "corporate_groups", "median_batch"}
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-              if fn.__module__ == jobs.__name__ and fn.__annotations__.get("return") == "DataFrame"
+              if fn.__module__ == jobs.__name__ and not name.startswith("_")
+              and fn.__annotations__.get("return") == "DataFrame"
               and name not in SKIP)
 
 
