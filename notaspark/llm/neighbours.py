@@ -22,8 +22,8 @@ from notaspark.llm.frames import bounded_sample
 from notaspark.session import materialize
 from notaspark.sources.tables import read_table
 
-PIVOTS, ORDERED = 128, 64
-CANDIDATES, LEAST_CANDIDATES = 0.2, 512
+PIVOTS, ORDERED = 512, 32        # a query reads a sixteenth of the postings
+CANDIDATES, LEAST_CANDIDATES = 0.1, 512
 SHARD_ROWS, QUERY_ROWS = 20_000, 2_000
 
 
@@ -31,8 +31,8 @@ def weights(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Per vector and pivot: ``ORDERED`` for the nearest pivot, one less for the next, 0 for the rest."""
     n_ordered = min(ORDERED, len(pivots))
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :n_ordered]
-    out = np.zeros((len(vectors), len(pivots)), np.int32)
-    np.put_along_axis(out, order, np.arange(n_ordered, 0, -1, dtype=np.int32)[None], 1)
+    out = np.zeros((len(vectors), len(pivots)), np.int16)
+    np.put_along_axis(out, order, np.arange(n_ordered, 0, -1, dtype=np.int16)[None], 1)
     return out
 
 
