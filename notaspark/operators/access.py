@@ -12,7 +12,7 @@ with a large share of all attempts is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +29,11 @@ def access_log(attempts: DataFrame) -> DataFrame:
                            F.col("success").cast("boolean"))
 
 
+def locked_until(ts: str) -> Column:
+    """The end of a lock that starts at ``ts``."""
+    return F.col(ts) + F.expr(f"INTERVAL {LOCK_SECONDS} SECONDS")
+
+
 def failed_login_streaks(attempts: DataFrame, bucket: str = "hour") -> DataFrame:
     """One row per lockout: username, ts, failures_in_run (3, 6, ...), locked_until.
 
@@ -66,8 +71,7 @@ def failed_login_streaks(attempts: DataFrame, bucket: str = "hour") -> DataFrame
     return (scanned.where(~F.col("success"))
             .withColumn("failures_in_run", (total_f - at_success).cast("int"))
             .where(F.col("failures_in_run") % FAILURES_PER_LOCK == 0)
-            .select("username", "ts", "failures_in_run",
-                    (F.col("ts") + F.expr(f"INTERVAL {LOCK_SECONDS} SECONDS")).alias("locked_until")))
+            .select("username", "ts", "failures_in_run", locked_until("ts").alias("locked_until")))
 
 
 def ts_display(ts="ts"):

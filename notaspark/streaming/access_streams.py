@@ -1,93 +1,83 @@
-"""Continuous lockout detection over an access log that arrives out of order.
-
-An attempt that arrives late can change the runs of failures of its user from
-its time on, so lockouts are kept as per-user revisions. Each micro-batch:
-
-1. appends its attempts to the log;
-2. finds, per touched user, the earliest new attempt ``t_min`` and the last
-   success before it -- the start of the run ``t_min`` falls into; nothing
-   before that success can change;
-3. recomputes lockouts from that success on, with the distributed batch rule,
-   and keeps the user's previous lockouts before it;
-4. records the result as the user's latest revision.
-
-The current lockouts of a user are those of the latest epoch that touched the
-user. Only the open tail of each touched user's history is re-scanned with
-windows; older history is only filtered and aggregated. Each epoch is one
-:class:`~notaspark.plans.commits.CommitLog` commit, so a replayed epoch is
-skipped and a half-written one is never read.
+"""Lockouts kept up to date from an access log that arrives in any order.
+
+The stream keeps the distinct attempts of each user and hour as state, so a late attempt
+touches its own hour only and no earlier log is read again. How many failures an hour
+begins with depends on the hours before it, which may still change. So the stream writes
+all failures before an hour's first success, and of the rest only the lockouts; runs that
+go on from hour to hour are counted when the result is read, from one row per user and hour.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
+
+from notaspark.operators.access import FAILURES_PER_LOCK, access_log, locked_until
+from notaspark.streaming.sinks import read_epochs, write_epoch
+
+# ``place`` counts failures since the hour's last success, or since its start (``opening``).
+# The row without ``ts`` says how the hour ends.
+OF_HOUR = "username string, hour timestamp_ntz, ts timestamp_ntz, place bigint, opening boolean"
+
+
+def known_attempts(batches: Iterator[pd.DataFrame], state: GroupState) -> tuple[np.ndarray, np.ndarray]:
+    """Add attempts to the state; returns times in microseconds and successes of all so far, in order.
+
+    The state is a sorted array of numbers, twice the time plus 1 for a success, so exact
+    repeats count once and failures come before successes of the same time.
+    """
+    known = [np.frombuffer(state.get[0], np.int64)] if state.exists else []
+    for batch in batches:
+        times = batch["ts"].to_numpy("datetime64[us]").astype(np.int64)
+        known.append(times * 2 + batch["success"].to_numpy(bool))
+    attempts = np.unique(np.concatenate(known))
+    state.update((attempts.tobytes(),))
+    return attempts >> 1, (attempts & 1).astype(bool)
+
+
+def _update_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    times, success = known_attempts(batches, state)
+    failures = np.cumsum(~success)
+    place = failures - np.maximum.accumulate(np.where(success, failures, 0))
+    opening = np.cumsum(success) == 0
+    kept = ~success & (opening | (place % FAILURES_PER_LOCK == 0))
+    ts = np.append(times[kept].astype("datetime64[us]"), np.datetime64("NaT"))
+    yield pd.DataFrame({"username": key[0], "hour": key[1], "ts": ts, "place": np.append(place[kept], place[-1]),
+                        "opening": np.append(opening[kept], opening[-1])})
+
+
+def start_lockouts(attempts: DataFrame, checkpoint_dir: str, out_dir: str) -> StreamingQuery:
+    """Follow a stream of login attempts; restarting from the checkpoint continues it.
+
+    Attempts without a user, a time or an outcome do not count.
+    """
+    log = access_log(attempts).dropna().withColumn("hour", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
+    hours = log.groupBy("username", "hour").applyInPandasWithState(
+        _update_hour, OF_HOUR, "attempts binary", "update", GroupStateTimeout.NoTimeout)
+    return (hours.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(lambda df, epoch: write_epoch(df, out_dir, epoch))
+            .trigger(availableNow=True).start())
+
 
-from notaspark.operators.access import access_log, failed_login_streaks
-from notaspark.plans.commits import CommitLog
-
-LOCKOUT_COLUMNS = ["username", "ts", "failures_in_run", "locked_until"]
-
-
-class LockoutStream:
-    """Tables below ``root``: log (attempts), touched (users) and lockouts, per epoch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.log = CommitLog(spark, root)
-
-    def _latest_lockouts(self, users: DataFrame) -> DataFrame | None:
-        """Current lockouts of ``users`` from committed revisions."""
-        touched = self.log.read("touched")
-        if touched is None:
-            return None
-        latest = (touched.join(users, "username", "left_semi").groupBy("username")
-                  .agg(F.max("commit").alias("commit")))
-        return (self.log.read("lockouts").join(latest, ["username", "commit"], "inner")
-                .select(*LOCKOUT_COLUMNS))
-
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in self.log.committed():
-            return
-        attempt = self.log.new_attempt()
-        self.log.write("log", epoch_id, attempt, access_log(batch))
-        current = self.spark.read.parquet(
-            f"{self.log.root}/log/commit={epoch_id}/attempt={attempt}")
-        earliest = current.groupBy("username").agg(F.min("ts").alias("t_min"))
-        self.log.write("touched", epoch_id, attempt, earliest.select("username"))
-        earlier = self.log.read("log")
-        history = current if earlier is None else earlier.drop("commit").unionByName(current)
-        history = history.join(earliest, "username", "inner")
-        # Start of the open run: the last success strictly before t_min.
-        run_start = (history.where(F.col("success") & (F.col("ts") < F.col("t_min")))
-                     .groupBy("username").agg(F.max("ts").alias("run_start")))
-        tail = (history.join(run_start, "username", "left")
-                .where(F.col("run_start").isNull() | (F.col("ts") > F.col("run_start"))
-                       | ((F.col("ts") == F.col("run_start")) & F.col("success")))
-                .select("username", "ts", "success"))
-        fresh = failed_login_streaks(tail)
-        kept = self._latest_lockouts(earliest.select("username"))
-        if kept is not None:
-            # Failures at the run start's own time sort before that success,
-            # so lockouts up to and including it belong to the closed run.
-            kept = (kept.join(run_start, "username", "inner")
-                    .where(F.col("ts") <= F.col("run_start")).select(*LOCKOUT_COLUMNS))
-            fresh = fresh.unionByName(kept)
-        self.log.write("lockouts", epoch_id, attempt, fresh)
-        self.log.mark(epoch_id, attempt)
-
-    def start(self, attempt_stream: DataFrame, checkpoint_dir: str,
-              available_now: bool = True) -> StreamingQuery:
-        writer = (attempt_stream.writeStream.option("checkpointLocation", checkpoint_dir)
-                  .foreachBatch(self.process))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
-
-    def lockouts(self) -> DataFrame:
-        """Current lockouts: per user, the rows of the latest epoch that touched the user."""
-        latest = (self.log.read("touched").groupBy("username")
-                  .agg(F.max("commit").alias("commit")))
-        revisions = self.log.read("lockouts")
-        return revisions.join(latest, ["username", "commit"], "inner").select(*LOCKOUT_COLUMNS)
+def read_lockouts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current lockouts: username, ts, failures_in_run and locked_until."""
+    keys = ["username", "hour"]
+    rows = read_epochs(spark, out_dir)
+    rows = rows.join(rows.groupBy(*keys).agg(F.max("epoch").alias("epoch")), [*keys, "epoch"], "left_semi")
+    before = Window.partitionBy("username").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("bigint")
+    # Failures at the end of all earlier hours, less those before the last hour with a success.
+    ends = (rows.where("ts is null").withColumn("earlier", F.coalesce(F.sum("place").over(before), zero))
+            .withColumn("over", F.max(F.when(~F.col("opening"), F.col("earlier"))).over(before)))
+    carried = ends.select(*keys, (F.col("earlier") - F.coalesce("over", zero)).alias("carried"))
+    run = F.col("place") + F.when(F.col("opening"), F.col("carried")).otherwise(zero)
+    return (rows.where("ts is not null").join(carried, keys)
+            .select("username", "ts", run.cast("int").alias("failures_in_run"), locked_until("ts").alias("locked_until"))
+            .where(F.col("failures_in_run") % FAILURES_PER_LOCK == 0))

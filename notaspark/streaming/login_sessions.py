@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from notaspark.functions import columns as C
 from notaspark.operators.access import access_log
 from notaspark.operators.windows import previous_value, running_aggregates
+from notaspark.streaming.access_streams import known_attempts
 from notaspark.streaming.sinks import read_epochs, write_epoch
 
 GAP = dt.timedelta(minutes=30)
@@ -40,17 +41,9 @@ def sessions_of(times: np.ndarray, failed: np.ndarray, gap: dt.timedelta) -> pd.
 
 def _update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                 gap: dt.timedelta) -> Iterator[pd.DataFrame]:
-    """Add attempts to a user's day and return all its sessions.
-
-    The state is a sorted array of numbers, twice the time plus 1 for a failure.
-    """
-    known = [np.frombuffer(state.get[0], np.int64)] if state.exists else []
-    for batch in batches:
-        times = batch["ts"].to_numpy("datetime64[us]").astype(np.int64)
-        known.append(times * 2 + ~batch["success"].to_numpy(bool))
-    attempts = np.unique(np.concatenate(known))
-    state.update((attempts.tobytes(),))
-    found = sessions_of(attempts >> 1, attempts & 1, gap)
+    """Add attempts to a user's day and return all its sessions."""
+    times, success = known_attempts(batches, state)
+    found = sessions_of(times, ~success, gap)
     found.insert(0, "username", key[0])
     found.insert(1, "day", key[1])
     yield found

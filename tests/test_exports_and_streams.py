@@ -123,10 +123,9 @@ def test_streaming_lockouts_revise_late_attempts(spark, workdir):
                                   + [(u, t, s, 1) for u, t, s in late],
                                   "username string, ts timestamp_ntz, success boolean, part int")
     _stage(parts, f"{workdir}/log", "part")
-    lock = AS.LockoutStream(spark, f"{workdir}/state")
-    stream = file_stream(spark, f"{workdir}/log", parts.schema).drop("part")
-    lock.start(stream, f"{workdir}/ck").awaitTermination()
-    got = sorted(tuple(r) for r in lock.lockouts().collect())
+    stream = file_stream(spark, f"{workdir}/log", parts.schema)
+    AS.start_lockouts(stream, f"{workdir}/ck", f"{workdir}/out").awaitTermination()
+    got = sorted(tuple(r) for r in AS.read_lockouts(spark, f"{workdir}/out").collect())
     want = sorted(tuple(r) for r in A.failed_login_streaks(parts.drop("part")).collect())
     assert got == want and len(got) == 1
 
@@ -140,14 +139,15 @@ def test_streaming_lockouts_match_batch_with_late_and_repeated_attempts(spark, w
         t = t0 + dt.timedelta(seconds=rng.randrange(0, 6 * 3600))
         rows.append((user, t, rng.random() < 0.35, rng.randrange(5)))
     rows += [(u, t, s, 4) for u, t, s, _ in rows[:40]]      # repeats arriving last
+    # One run of failures over several hours, whose first part arrives last.
+    rows += [("z", t0 + dt.timedelta(minutes=25 * i), i == 11, 4 - i // 4) for i in range(16)]
     rows += [("admin", t0 + dt.timedelta(seconds=7), s, 3) for s in (False, True)]
     parts = spark.createDataFrame(rows, "username string, ts timestamp_ntz, success boolean, "
                                         "part int")
     _stage(parts, f"{workdir}/log", "part")
-    lock = AS.LockoutStream(spark, f"{workdir}/state")
-    lock.start(file_stream(spark, f"{workdir}/log", parts.schema).drop("part"),
-               f"{workdir}/ck").awaitTermination()
-    got = collections.Counter(tuple(r) for r in lock.lockouts().collect())
+    AS.start_lockouts(file_stream(spark, f"{workdir}/log", parts.schema), f"{workdir}/ck",
+                      f"{workdir}/out").awaitTermination()
+    got = collections.Counter(tuple(r) for r in AS.read_lockouts(spark, f"{workdir}/out").collect())
     want = collections.Counter(tuple(r) for r in A.failed_login_streaks(parts.drop("part"))
                                .collect())
     assert got == want and sum(want.values()) > 20
