@@ -68,6 +68,12 @@ def amount_is_bad(text, decimal_type: str) -> Column:
     return col_of(text).isNotNull() & parse_decimal(text, decimal_type).isNull()
 
 
+def iso_date(text) -> Column:
+    """The date of trimmed ``yyyy-MM-dd`` text; null if it is none."""
+    t = strip_ws(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), t.try_cast("date"))
+
+
 def issue_raw(dh_emi, d_emi) -> Column:
     """`dhEmi` text when present and non-empty, else `dEmi` text likewise, else null."""
     return F.coalesce(empty_to_null(dh_emi), empty_to_null(d_emi))

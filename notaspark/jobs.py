@@ -22,6 +22,7 @@ from notaspark.operators import groups as G
 from notaspark.operators import ledger as L
 from notaspark.operators import planning as P
 from notaspark.operators import quality as Q
+from notaspark.operators import recalls as RC
 from notaspark.operators import reports as R
 from notaspark.operators import stock_history as H
 from notaspark.operators import taxes as TX
@@ -29,6 +30,7 @@ from notaspark.plans import access_log as AL
 from notaspark.plans import exports as E
 from notaspark.plans import importer as I
 from notaspark.plans import ledger_tables as LT
+from notaspark.plans import monthly_archives as MA
 from notaspark.session import fresh_subdir, scratch_dir
 from notaspark.sources import archives as Z
 from notaspark.sources import files as S
@@ -461,6 +463,18 @@ def icms_tax_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TX.icms_tax_book(I.all_candidates(_docs(spark, tables_dir), _zips(spark, tables_dir), ("taxes",)))
 
 
+def trace_recalled_lots(spark: SparkSession, tables_dir: str, made_from, made_to) -> DataFrame:
+    """Purchases and sales of goods from lots made in a period, to recall them."""
+    documents = I.all_candidates(_docs(spark, tables_dir), _zips(spark, tables_dir), ("lots",))
+    return RC.trace_recalled_lots(documents, made_from, made_to)
+
+
+def monthly_xml_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack the XML of every valid invoice into ZIP archives per month and direction; returns what lies where."""
+    return MA.write_monthly_archives(_docs(spark, tables_dir), _zips(spark, tables_dir),
+                                     out_dir or fresh_subdir(spark, "xml-archives"))
+
+
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates whose content differs from the kept copy."""
     out = _outcomes(I.loose_candidates(_docs(spark, tables_dir)), spark, tables_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
+from notaspark.operators.documents import first_valid_documents
 from notaspark.operators.windows import previous_value
 
 NUMBERS_PER_BUCKET = 100_000
@@ -16,12 +17,10 @@ def icms_tax_book(documents: DataFrame) -> DataFrame:
 
     ``documents`` are parsed invoices with ``taxes`` and the reject ``reason``. Of those
     that share an access key only the first in import order counts; month is null where
-    the issue date is unusable. The first copy is a minimum that combines map-side, so the
-    empty key of all documents without one does not gather in one task.
+    the issue date is unusable.
     """
-    first = (documents.where(F.col("reason").isNull()).groupBy("note_key")
-             .agg(F.min_by(F.struct("issued_at", "note_type", "taxes"), C.import_order()).alias("d")))
-    lines = first.select(C.month_of("d.issued_at").alias("month"), "d.note_type", F.explode("d.taxes").alias("tax"))
+    first = first_valid_documents(documents, "issued_at", "note_type", "taxes")
+    lines = first.select(C.month_of("issued_at").alias("month"), "note_type", F.explode("taxes").alias("tax"))
     return lines.groupBy("month", "note_type", F.col("tax.cfop").alias("cfop")).agg(
         F.count("*").alias("lines"), F.sum("tax.value").cast(C.MONEY_SUM).alias("value"),
         F.sum("tax.icms").cast(C.MONEY_SUM).alias("icms"))

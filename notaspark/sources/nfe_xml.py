@@ -37,6 +37,12 @@ NO_IDE = "no_ide"
 NO_EMIT_OR_DEST = "no_emit_or_dest"
 BAD_NUMBER = "bad_number"
 
+RAW_LOT = T.StructType([
+    T.StructField("n_lote", T.StringType()),
+    T.StructField("d_fab", T.StringType()),
+    T.StructField("q_lote", T.StringType()),
+])
+
 RAW_ITEM = T.StructType([
     T.StructField("c_prod", T.StringType()),
     T.StructField("x_prod", T.StringType()),
@@ -45,6 +51,7 @@ RAW_ITEM = T.StructType([
     T.StructField("v_prod", T.StringType()),
     T.StructField("cfop", T.StringType()),
     T.StructField("v_icms", T.ArrayType(T.StringType())),
+    T.StructField("lots", T.ArrayType(RAW_LOT)),
 ])
 
 RAW_FIELDS = [
@@ -143,6 +150,8 @@ def extract_fields(content):
             "v_prod": _text(prod, "vProd"), "cfop": _text(prod, "CFOP"),
             # The group below ICMS is named after the kind of taxation.
             "v_icms": [tax.text or "" for tax in det.iterfind(f"{_Q}imposto/{_Q}ICMS//{_Q}vICMS")],
+            "lots": [{"n_lote": _text(lot, "nLote"), "d_fab": _text(lot, "dFab"), "q_lote": _text(lot, "qLote")}
+                     for lot in prod.iterfind(_Q + "rastro")],
         })
     row["raw_items"] = items
     return row
@@ -196,6 +205,16 @@ def _item_tax(x):
             C.parse_decimal(t, C.MONEY), F.lit(0).cast(C.MONEY))).cast(C.MONEY_SUM)).alias("icms"))
 
 
+def _item_lots(x, i):
+    """Lots of a line; one without a valid quantity of its own has that of the line."""
+    quantity = C.amount_or_zero(x["q_com"], C.QUANTITY)
+    return F.transform(x["lots"], lambda lot, j: F.struct(
+        (i + 1).cast("int").alias("line_no"), (j + 1).cast("int").alias("lot_no"),
+        F.coalesce(x["c_prod"], F.lit("")).alias("product_code"),
+        F.coalesce(C.strip_ws(lot["n_lote"]), F.lit("")).alias("lot"), C.iso_date(lot["d_fab"]).alias("made_on"),
+        F.coalesce(C.parse_decimal(lot["q_lote"], C.QUANTITY), quantity).alias("quantity")))
+
+
 def _item_has_bad_number(x):
     return (C.amount_is_bad(x["q_com"], C.QUANTITY) | C.amount_is_bad(x["v_un_com"], C.UNIT_PRICE)
             | C.amount_is_bad(x["v_prod"], C.MONEY))
@@ -206,7 +225,7 @@ def typed_invoices(raw: DataFrame) -> DataFrame:
 
     Keeps the raw columns' companions (path, member, run columns) and adds:
     note_key, issued_raw, issued_at (null when unusable), date_imputed,
-    tp_nf, note_type, entity_role, tax_id, entity_name, total, items, taxes,
+    tp_nf, note_type, entity_role, tax_id, entity_name, total, items, taxes, lots,
     numbers_ok and reason (null for an accepted document).
     """
     inbound = C.direction("tp_nf") == C.ENTRADA
@@ -236,7 +255,8 @@ def typed_invoices(raw: DataFrame) -> DataFrame:
            .withColumn("total", C.amount_or_zero("v_nf", C.MONEY))
            .withColumn("raw_items", F.coalesce("raw_items", F.array().cast(T.ArrayType(RAW_ITEM))))
            .withColumn("items", F.transform("raw_items", _typed_item))
-           .withColumn("taxes", F.transform("raw_items", _item_tax)))
+           .withColumn("taxes", F.transform("raw_items", _item_tax))
+           .withColumn("lots", F.flatten(F.transform("raw_items", _item_lots))))
     return out
 
 
