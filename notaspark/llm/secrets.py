@@ -57,17 +57,15 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None,
     ``versions`` has ``text`` and any columns that name a version, such as a path
     and a commit; they come back with ``blob`` and ``spans``, one row per row.
     ``ledger`` holds earlier rows of the second result; with none, all is new.
-    Null texts count as empty. Which copy of a blob is read does not matter.
+    Null texts count as empty. Which copy of a blob is read does not matter, so each task
+    passes on one copy of a blob only, however many it has read.
     """
     texts = versions.select("*", F.sha2(text_column(versions).cast("binary"), 256).alias("blob"))
     names = materialize(texts.drop("text"), "versions")
-    wanted = names.select("blob").distinct()
-    known = None
+    copies, known = texts.select("blob", text_column(versions).alias("text")).dropDuplicates(["blob"]), None
     if ledger is not None:
         known = ledger.where(F.col("rules") == rules)
-        wanted = wanted.join(known.select("blob"), "blob", "left_anti")
-    copies = (texts.select("blob", text_column(versions).alias("text"))
-              .join(wanted, "blob", "left_semi").dropDuplicates(["blob"]))
+        copies = copies.join(known.select("blob"), "blob", "left_anti")
     scanned = map_batches(copies.select("blob", F.lit(rules).alias("rules"), "text"), _scan,
                           LEDGER.partition("int, ")[2])
     added = materialize(scanned, "secrets")
