@@ -17,13 +17,15 @@ map-side, so a key shared by many documents (the empty key of documents
 without ``Id``) cannot overload one task.
 
 :class:`LedgerStore` writes the results: invoices partitioned by import run and
-issue month, outcome rows and stock per run, and a commit marker written last,
-so a restarted import redoes only runs without a marker and never inserts twice.
+issue month, outcome rows per run, the stock after them, and commit markers written
+last, so a restarted import redoes only runs without a marker and never inserts twice.
 Nothing is overwritten or deleted: a retried run writes a new attempt.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ INSERTED = "inserted"
 DUPLICATED = "duplicated"
 ERROR = "error"
 
+# Steps in which pending runs are stored: more runs make them larger, not more.
+IMPORT_STEPS = 4
+
 CANDIDATE_COLUMNS = ["batch_id", "source_rank", "path", "member", "modified_at", "reason",
                      "note_key", "raw_id", "tp_nf", "entity_role"] + [
     c for c in X.INVOICE_COLUMNS if c != "note_key"]
@@ -127,12 +132,15 @@ def run_times(documents: DataFrame, archives: DataFrame | None) -> DataFrame:
     return listed.groupBy("batch_id").agg(latest.alias("last")).select("batch_id", F.col("last.modified_at").alias("run_time"))
 
 
-def new_invoices(outcomes: DataFrame) -> DataFrame:
-    """Inserted documents as stored-invoice rows; an unreadable date takes the run time."""
+def new_invoices(outcomes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Inserted documents as stored-invoice rows; an unreadable date takes the run time.
+
+    ``extra`` names further columns to keep.
+    """
     return (outcomes.where(F.col("status") == INSERTED)
             .withColumn("issued_at", F.when(F.col("date_imputed"), F.col("run_time"))
                         .otherwise(F.col("issued_at")))
-            .select(*STORED_COLUMNS))
+            .select(*STORED_COLUMNS, *extra))
 
 
 def duplicate_key_conflicts(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -193,8 +201,8 @@ class LedgerStore:
     set of manual registrations, or all of these that are pending (``reconcile``).
     It is one :class:`~notaspark.plans.commits.CommitLog` attempt: the ``outcomes``,
     the new ``invoices`` (partitioned by run and issue month), registrations, and the
-    ``stock`` balances after it; readers only see committed attempts. Assumes a
-    single writer.
+    ``stock`` balances after it (of commits marked together, after the last one);
+    readers only see committed attempts. Assumes a single writer.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_invoices: DataFrame | None = None,
@@ -245,19 +253,27 @@ class LedgerStore:
                     selection: str = "run") -> list[int]:
         """Import every run (batch_id) not yet committed and return their numbers.
 
-        All of them are parsed and decided in one pass, in import order; each is then
-        stored as a commit of its own, so a failure loses only the runs after it.
+        All of them are parsed and decided in one pass, in import order. Each is a commit
+        of its own; they are written in a few steps, so the number of Spark jobs does not
+        grow with the runs, and a failure loses only the steps from there on.
         ``selection`` names what part of a run the listings hold, such as one
         directory, so that importing the part does not mark the whole run as done.
         """
         runs = self._pending(documents, archives, selection)
         if runs:
-            outcomes = self._decide(documents, archives, list(runs.values()))
+            sources, first = list(runs), self.log.next_commit(next(iter(runs)))
+            size = math.ceil(len(runs) / IMPORT_STEPS)
+            places = self.spark.createDataFrame(
+                [(run, first + i, i // size) for i, run in enumerate(runs.values())],
+                "batch_id bigint, commit bigint, step int")
+            outcomes = materialize(self._decide(documents, archives, list(runs.values()))
+                                   .join(F.broadcast(places), "batch_id"), "outcomes", ["step"])
             balances = None
-            for commit, (source, run) in enumerate(runs.items(), self.log.next_commit(next(iter(runs)))):
-                attempt = self.log.new_attempt()
-                moves = self._put_invoices(commit, attempt, outcomes.where(F.col("batch_id") == run))
-                balances = self._finish(commit, attempt, moves, source, prior=balances)
+            for step, start in enumerate(range(0, len(runs), size)):
+                attempt, stored = self.log.new_attempt(), sources[start:start + size]
+                moves = self._put_invoices(attempt, outcomes.where(F.col("step") == step))
+                balances = self._finish(range(first + start, first + start + len(stored)), attempt, moves,
+                                        *stored, prior=balances)
         return list(runs.values())
 
     def import_commit(self, source: str, documents: DataFrame,
@@ -270,7 +286,8 @@ class LedgerStore:
         if commit is None:
             return False
         attempt = self.log.new_attempt()
-        self._finish(commit, attempt, self._put_invoices(commit, attempt, self._decide(documents, archives)), source)
+        outcomes = self._decided_as(commit, documents, archives)
+        self._finish(commit, attempt, self._put_invoices(attempt, outcomes), source)
         return True
 
     def register_products(self, adjustments: DataFrame, source: str) -> bool:
@@ -293,8 +310,8 @@ class LedgerStore:
             return False
         sources = [*runs, f"registrations/{len(self.log.committed()) + 1}"]
         commit, attempt = self.log.next_commit(sources[-1]), self.log.new_attempt()
-        outcomes = self._decide(documents, archives, list(runs.values()))
-        moves = self._put_invoices(commit, attempt, outcomes)
+        outcomes = self._decided_as(commit, documents, archives, list(runs.values()))
+        moves = self._put_invoices(attempt, outcomes)
         invoices = self.invoices().select(*STORED_COLUMNS).unionByName(new_invoices(outcomes))
         self._finish(commit, attempt, moves.unionByName(
             self._put_registrations(commit, attempt, entries, invoices)), *sources)
@@ -323,14 +340,14 @@ class LedgerStore:
         return {source: runs[source] for source in self.log.missing(list(runs))}
 
     def _not_yet_listed(self, listing: DataFrame) -> DataFrame:
-        """Files without an outcome from an earlier commit."""
-        return listing.join(self.outcomes().select("path").distinct(), "path", "left_anti")
+        """Files without an outcome from an earlier commit; with no such commit, nothing is shuffled."""
+        earlier = self.log.read("outcomes")
+        return listing if earlier is None else listing.join(earlier.select("path").distinct(), "path", "left_anti")
 
     def _decide(self, documents: DataFrame, archives: DataFrame | None, runs: list[int] | None = None) -> DataFrame:
         """Parse listed files once and decide each against everything stored so far.
 
-        Returns outcomes with the invoice columns and ``run_time``, kept by run so that
-        each run is read alone.
+        Returns outcomes with the invoice columns and ``run_time``.
         """
         times = run_times(documents, archives)
         if runs is not None:
@@ -340,16 +357,18 @@ class LedgerStore:
         if archives is not None:
             candidates = candidates.unionByName(archive_candidates(self._not_yet_listed(archives)))
         outcomes = import_outcomes(candidates, self.invoices().select("note_key"))
-        return materialize(outcomes.join(times, "batch_id", "left"), "outcomes", ["batch_id"])
+        return outcomes.join(times, "batch_id", "left")
+
+    def _decided_as(self, commit: int, *listings) -> DataFrame:
+        """Outcomes of :meth:`_decide`, computed once, all for one commit."""
+        return materialize(self._decide(*listings), "outcomes").withColumn("commit", F.lit(commit).cast("bigint"))
 
-    def _put_invoices(self, commit: int, attempt: str, outcomes: DataFrame) -> DataFrame:
-        """Write outcomes and new invoices; returns their stock movements."""
-        self.log.write("outcomes", commit, attempt, outcomes.select(*OUTCOME_COLUMNS))
-        rows = new_invoices(outcomes)
+    def _put_invoices(self, attempt: str, outcomes: DataFrame) -> DataFrame:
+        """Write outcomes and new invoices, each to its ``commit``; returns their stock movements."""
+        self.log.write_each("outcomes", attempt, outcomes.select(*OUTCOME_COLUMNS, "commit"))
+        rows = new_invoices(outcomes, ("commit",))
         folders = rows.withColumns({"run": F.col("batch_id"), "issue_month": C.month_of("issued_at")})
-        # Few files per folder: small parts are merged, large ones split.
-        self.log.write("invoices", commit, attempt,
-                       folders.hint("rebalance", F.col("run"), F.col("issue_month")), ["run", "issue_month"])
+        self.log.write_each("invoices", attempt, folders, ("run", "issue_month"))
         return L.note_lines(rows, "note_type").select(
             "product_code",
             C.signed_quantity("note_type", "quantity").cast(C.QUANTITY_SUM).alias("movement"))
@@ -381,17 +400,20 @@ class LedgerStore:
         return self.spark.read.schema(df.schema).parquet(
             f"{self.log.root}/{table}/commit={commit}/attempt={attempt}")
 
-    def _finish(self, commit: int, attempt: str, moves: DataFrame, *sources: str,
+    def _finish(self, commit: int | range, attempt: str, moves: DataFrame, *sources: str,
                 prior: DataFrame | None = None) -> DataFrame:
         """Write and return the balances after the commit, then mark it for all ``sources``.
 
+        A range of commits, one for each source, becomes readable as a whole; the balances
+        are those after its last one.
         They are the balances ``prior``, by default the latest ones stored, plus ``moves``.
         """
         if prior is None:
             prior = self.stock()
         if prior is None:
             prior = L.stock_balances(self.base, self.adjustments)
-        balances = self._written("stock", commit, attempt, L.stock_from_movements(
+        last = commit if isinstance(commit, int) else commit[-1]
+        balances = self._written("stock", last, attempt, L.stock_from_movements(
             prior.select("product_code", F.col("stock_quantity").alias("movement")).unionByName(moves)))
         self.log.mark(commit, attempt, *sources)
         return balances

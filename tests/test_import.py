@@ -354,3 +354,26 @@ def test_imports_and_registrations_are_stored_together_or_not_at_all(spark, work
         assert {(r.product_code, r.stock_quantity) for r in store.stock().collect()} == {(r.product_code, r.closing) for r in got}
         assert len(store.committed()) == 1
     assert {r.seq: r.reason for r in store.registrations().collect()} == {1: None, 2: None, 3: None, 4: "bad_quantity"}
+
+
+@pytest.mark.parametrize("name", ["import_batch"])
+def test_more_runs_need_no_more_writes(spark, workdir, monkeypatch, name):
+    from pyspark.sql import DataFrameWriter
+    from notaspark import jobs
+    invoices_df(spark, []).write.parquet(f"{workdir}/stored_invoices.parquet")
+    # Twelve runs of one invoice each, all made up for the test.
+    listing_df(spark, [(f"file:/in/{i}.xml", i, 0, nfe_xml(key=f"{K1[:-2]}{i}").encode()) for i in range(10, 22)]
+               ).write.parquet(f"{workdir}/nfe_documents.parquet")
+    listing_df(spark, []).write.parquet(f"{workdir}/nfe_archives.parquet")
+    written, write = [], DataFrameWriter.parquet
+
+    def counted(self, path, *args, **kwargs):
+        written.append(path)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    rows = getattr(jobs, name)(spark, workdir, *["file:/in/"] * (name == "import_directory"), ledger_dir=f"{workdir}/ledger")
+    assert rows.count() == 12
+    store = jobs.ledger_store(spark, workdir, f"{workdir}/ledger")
+    assert len(store.committed()) == 12 and store.stock().first()["stock_quantity"] == D(24)
+    assert len([path for path in written if path.startswith(f"{workdir}/ledger/")]) == 4 * I.IMPORT_STEPS
