@@ -356,7 +356,7 @@ def test_imports_and_registrations_are_stored_together_or_not_at_all(spark, work
     assert {r.seq: r.reason for r in store.registrations().collect()} == {1: None, 2: None, 3: None, 4: "bad_quantity"}
 
 
-@pytest.mark.parametrize("name", ["import_batch", "import_directory", "load_invoices"])
+@pytest.mark.parametrize("name", ["import_batch", "import_directory", "load_invoices", "update_ledger"])
 def test_more_runs_need_no_more_writes(spark, workdir, monkeypatch, name):
     from pyspark.sql import DataFrameWriter
     from notaspark import jobs
