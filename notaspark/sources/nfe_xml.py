@@ -20,6 +20,7 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,11 +158,26 @@ def extract_fields(content):
     return row
 
 
+# Document bytes parsed before their rows are handed on; bounds what Python holds at
+# once, however many documents a batch has. One larger document is parsed alone.
+PARSED_BYTES = 1 << 20
+
+
+def _slices(batch):
+    """Consecutive parts of a batch, each of about ``PARSED_BYTES`` of documents at most."""
+    start = held = 0
+    for i, size in enumerate(pc.binary_length(batch.column("content"))):
+        held += size.as_py() or 0
+        if held > PARSED_BYTES and i > start:
+            yield batch.slice(start, i - start)
+            start, held = i, size.as_py() or 0
+    yield batch.slice(start)
+
+
 def _extract_batches(batches, passthrough):
     names = [f.name for f in RAW_FIELDS]
-    for batch in batches:
-        contents = batch.column("content").to_pylist()
-        rows = [extract_fields(c) for c in contents]
+    for batch in (part for whole in batches for part in _slices(whole)):
+        rows = [extract_fields(c.as_py()) for c in batch.column("content")]
         arrays = [batch.column(p) for p in passthrough]
         for name in names:
             values = [r[name] for r in rows]

@@ -150,3 +150,17 @@ def test_repeated_path_is_read_once_from_first_listing(spark):
                               ("file:/y.txt", 1, 1, b"note")])
     rows = I.loose_candidates(docs).collect()
     assert len(rows) == 1 and rows[0]["total"] == D("1.00") and rows[0]["batch_id"] == 1
+
+
+def test_a_large_batch_is_parsed_in_parts():
+    import helpers
+    import pyarrow as pa
+    from notaspark.sources import nfe_xml
+    # Made-up documents; the second is longer than one part may be.
+    documents = [helpers.nfe_xml().encode() + b" " * extra for extra in (0, nfe_xml.PARSED_BYTES, 5)] + [None, b""]
+    batch = pa.record_batch({"path": pa.array([str(i) for i in range(5)]), "content": pa.array(documents, pa.binary())})
+    parts = list(nfe_xml._extract_batches(iter([batch]), ["path"]))
+    assert [part.num_rows for part in parts] == [1, 1, 3]
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [(r["path"], r["structure_error"]) for r in rows] == [
+        ("0", None), ("1", None), ("2", None), ("3", "malformed"), ("4", "malformed")]
