@@ -23,6 +23,7 @@ PARAMS = {
     "stock_ageing": dict(as_of="2025-06-30"),
     "scan_directory": dict(directory="file:/srv/nfe/"),
     "import_directory": dict(directory="file:/srv/nfe/entrada/"),
+    "trace_recalled_lots": dict(made_from="2024-01-10", made_to="2024-01-14"),
 }
 # Jobs that write files or run iterations are exercised elsewhere.
 SKIP = {"export_financial_csv", "export_history_csv", "export_access_log_csv",
