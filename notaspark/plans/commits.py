@@ -79,20 +79,11 @@ class CommitLog:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/commit={commit}/attempt={attempt}")
 
-    def write_each(self, table: str, attempt: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Write rows of any number of commits with one job, each row to its own ``commit``.
-
-        Few files per folder: small parts are merged, large ones split.
-        """
-        folders = ["commit", *partition_by]
-        (df.hint("rebalance", *map(F.col, folders)).withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("commit", "attempt", *partition_by).parquet(f"{self.root}/{table}"))
-
     def mark(self, commit: int | range, attempt: str, *sources: str) -> None:
         """Make an attempt readable, with one marker row per source written in it.
 
-        ``commit`` is the number that all sources share, or one number for each. The rows
-        are one file, so either all of them are seen or none.
+        ``commit`` is the number that all sources share, or one number for each, the attempt
+        then lying below the last. The rows are one file, so either all of them are seen or none.
         """
         names = sources or (None,)
         numbers = [commit] * len(names) if isinstance(commit, int) else commit

@@ -16,8 +16,8 @@ store. The earliest document per key is a ``min`` aggregate that combines
 map-side, so a key shared by many documents (the empty key of documents
 without ``Id``) cannot overload one task.
 
-:class:`LedgerStore` writes the results: invoices partitioned by import run and
-issue month, outcome rows per run, the stock after them, and commit markers written
+:class:`LedgerStore` writes the results: invoices partitioned by import run (or a few
+consecutive ones) and issue month, outcome rows per run, the stock after them, and commit markers written
 last, so a restarted import redoes only runs without a marker and never inserts twice.
 Nothing is overwritten or deleted: a retried run writes a new attempt.
 """
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaspark.functions import columns as C
@@ -44,6 +44,10 @@ ERROR = "error"
 # Steps in which pending runs are stored: more runs make them larger, not more.
 IMPORT_STEPS = 4
 
+# Run folders that one write of invoices makes at most. With more runs, consecutive ones
+# share a folder, so a long backlog does not end in thousands of tiny files.
+RUN_FOLDERS = 4
+
 CANDIDATE_COLUMNS = ["batch_id", "source_rank", "path", "member", "modified_at", "reason",
                      "note_key", "raw_id", "tp_nf", "entity_role"] + [
     c for c in X.INVOICE_COLUMNS if c != "note_key"]
@@ -132,15 +136,18 @@ def run_times(documents: DataFrame, archives: DataFrame | None) -> DataFrame:
     return listed.groupBy("batch_id").agg(latest.alias("last")).select("batch_id", F.col("last.modified_at").alias("run_time"))
 
 
-def new_invoices(outcomes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Inserted documents as stored-invoice rows; an unreadable date takes the run time.
-
-    ``extra`` names further columns to keep.
-    """
+def new_invoices(outcomes: DataFrame) -> DataFrame:
+    """Inserted documents as stored-invoice rows; an unreadable date takes the run time."""
     return (outcomes.where(F.col("status") == INSERTED)
             .withColumn("issued_at", F.when(F.col("date_imputed"), F.col("run_time"))
                         .otherwise(F.col("issued_at")))
-            .select(*STORED_COLUMNS, *extra))
+            .select(*STORED_COLUMNS))
+
+
+def run_folder(runs: list[int]) -> Column:
+    """The ``run`` folder of a row: the first run of its group of consecutive ``runs`` (sorted)."""
+    firsts = runs[::max(1, math.ceil(len(runs) / RUN_FOLDERS))]
+    return F.array_max(F.filter(F.array(*map(F.lit, firsts)).cast("array<bigint>"), lambda run: run <= F.col("batch_id")))
 
 
 def duplicate_key_conflicts(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -200,7 +207,7 @@ class LedgerStore:
     A commit holds one run (batch import), one micro-batch (streaming import), one
     set of manual registrations, or all of these that are pending (``reconcile``).
     It is one :class:`~notaspark.plans.commits.CommitLog` attempt: the ``outcomes``,
-    the new ``invoices`` (partitioned by run and issue month), registrations, and the
+    the new ``invoices`` (partitioned by run and issue month, see :func:`run_folder`), registrations, and the
     ``stock`` balances after it (of commits marked together, after the last one);
     readers only see committed attempts. Assumes a single writer.
     """
@@ -264,16 +271,16 @@ class LedgerStore:
             sources, first = list(runs), self.log.next_commit(next(iter(runs)))
             size = math.ceil(len(runs) / IMPORT_STEPS)
             places = self.spark.createDataFrame(
-                [(run, first + i, i // size) for i, run in enumerate(runs.values())],
-                "batch_id bigint, commit bigint, step int")
+                [(run, i // size) for i, run in enumerate(runs.values())], "batch_id bigint, step int")
             outcomes = materialize(self._decide(documents, archives, list(runs.values()))
                                    .join(F.broadcast(places), "batch_id"), "outcomes", ["step"])
             balances = None
             for step, start in enumerate(range(0, len(runs), size)):
                 attempt, stored = self.log.new_attempt(), sources[start:start + size]
-                moves = self._put_invoices(attempt, outcomes.where(F.col("step") == step))
-                balances = self._finish(range(first + start, first + start + len(stored)), attempt, moves,
-                                        *stored, prior=balances)
+                commits = range(first + start, first + start + len(stored))
+                moves = self._put_invoices(commits[-1], attempt, outcomes.where(F.col("step") == step),
+                                           [runs[source] for source in stored])
+                balances = self._finish(commits, attempt, moves, *stored, prior=balances)
         return list(runs.values())
 
     def import_commit(self, source: str, documents: DataFrame,
@@ -286,8 +293,9 @@ class LedgerStore:
         if commit is None:
             return False
         attempt = self.log.new_attempt()
-        outcomes = self._decided_as(commit, documents, archives)
-        self._finish(commit, attempt, self._put_invoices(attempt, outcomes), source)
+        outcomes = materialize(self._decide(documents, archives), "outcomes")
+        runs = [r["batch_id"] for r in outcomes.select("batch_id").distinct().orderBy("batch_id").collect()]
+        self._finish(commit, attempt, self._put_invoices(commit, attempt, outcomes, runs), source)
         return True
 
     def register_products(self, adjustments: DataFrame, source: str) -> bool:
@@ -310,8 +318,8 @@ class LedgerStore:
             return False
         sources = [*runs, f"registrations/{len(self.log.committed()) + 1}"]
         commit, attempt = self.log.next_commit(sources[-1]), self.log.new_attempt()
-        outcomes = self._decided_as(commit, documents, archives, list(runs.values()))
-        moves = self._put_invoices(attempt, outcomes)
+        outcomes = materialize(self._decide(documents, archives, list(runs.values())), "outcomes")
+        moves = self._put_invoices(commit, attempt, outcomes, list(runs.values()))
         invoices = self.invoices().select(*STORED_COLUMNS).unionByName(new_invoices(outcomes))
         self._finish(commit, attempt, moves.unionByName(
             self._put_registrations(commit, attempt, entries, invoices)), *sources)
@@ -359,16 +367,16 @@ class LedgerStore:
         outcomes = import_outcomes(candidates, self.invoices().select("note_key"))
         return outcomes.join(times, "batch_id", "left")
 
-    def _decided_as(self, commit: int, *listings) -> DataFrame:
-        """Outcomes of :meth:`_decide`, computed once, all for one commit."""
-        return materialize(self._decide(*listings), "outcomes").withColumn("commit", F.lit(commit).cast("bigint"))
+    def _put_invoices(self, commit: int, attempt: str, outcomes: DataFrame, runs: list[int]) -> DataFrame:
+        """Write outcomes and new invoices of ``runs`` (sorted); returns their stock movements.
 
-    def _put_invoices(self, attempt: str, outcomes: DataFrame) -> DataFrame:
-        """Write outcomes and new invoices, each to its ``commit``; returns their stock movements."""
-        self.log.write_each("outcomes", attempt, outcomes.select(*OUTCOME_COLUMNS, "commit"))
-        rows = new_invoices(outcomes, ("commit",))
-        folders = rows.withColumns({"run": F.col("batch_id"), "issue_month": C.month_of("issued_at")})
-        self.log.write_each("invoices", attempt, folders, ("run", "issue_month"))
+        Runs stored together lie below the last one's ``commit``.
+        """
+        self.log.write("outcomes", commit, attempt, outcomes.select(*OUTCOME_COLUMNS))
+        rows = new_invoices(outcomes)
+        folders = rows.withColumns({"run": run_folder(runs), "issue_month": C.month_of("issued_at")})
+        self.log.write("invoices", commit, attempt, folders.hint("rebalance", F.col("run"), F.col("issue_month")),
+                       ["run", "issue_month"])
         return L.note_lines(rows, "note_type").select(
             "product_code",
             C.signed_quantity("note_type", "quantity").cast(C.QUANTITY_SUM).alias("movement"))

@@ -6,6 +6,7 @@ import pytest
 
 import collections
 import os
+from pathlib import Path
 
 from helpers import ADJUSTMENTS, D, invoice, invoices_df, item, listing_df, nfe_xml, ts, zip_bytes
 from notaspark.plans import importer as I
@@ -377,3 +378,15 @@ def test_more_runs_need_no_more_writes(spark, workdir, monkeypatch, name):
     store = jobs.ledger_store(spark, workdir, f"{workdir}/ledger")
     assert len(store.committed()) == 12 and store.stock().first()["stock_quantity"] == D(24)
     assert len([path for path in written if path.startswith(f"{workdir}/ledger/")]) == 4 * I.IMPORT_STEPS
+
+
+def test_a_long_backlog_shares_run_folders(spark, workdir):
+    # Forty runs of one invoice each, all made up for the test.
+    docs = listing_df(spark, [(f"file:/in/{i}.xml", i, 0, nfe_xml(key=f"{K1[:-2]}{i}").encode()) for i in range(10, 50)])
+    store = I.LedgerStore(spark, f"{workdir}/ledger", invoices_df(spark, []))
+    store.import_runs(docs)
+    folders = {str(p.parent) for p in Path(f"{workdir}/ledger/invoices").rglob("*.parquet")}
+    assert len(folders) == I.IMPORT_STEPS * I.RUN_FOLDERS and len(store.committed()) == 40
+    assert sorted(r["batch_id"] for r in store.imported().collect()) == list(range(10, 50))
+    store.import_commit("later", listing_df(spark, [("file:/in/50.xml", 50, 0, nfe_xml(key=K2).encode())]), None)
+    assert [p.name for p in Path(f"{workdir}/ledger/invoices/commit=41").glob("*/*") if p.is_dir()] == ["run=50"]
