@@ -15,10 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from notaspark.functions import columns as C
 from notaspark.operators import ledger as L
-from notaspark.streaming.sinks import latest_per_key, latest_snapshot, write_epoch
+from notaspark.streaming.sinks import latest_per_key, latest_snapshot, start_aggregation, write_epoch
 
 MONTHLY_COLUMNS = ["month", "entrada", "saida", "saldo", "invoices"]
 
+# Parts of the state: it holds one small row per product.
+PRODUCT_PARTITIONS = 16
+
 
 def monthly_totals(invoice_stream: DataFrame) -> DataFrame:
     """Streaming monthly purchases, sales, balance and invoice count."""
@@ -54,10 +57,13 @@ def read_monthly_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def stock_movement_stream(invoice_stream: DataFrame,
                           adjustment_stream: DataFrame | None) -> DataFrame:
-    """Signed movements of arriving invoice lines and accepted adjustments."""
-    lines = (L.note_lines(invoice_stream, "note_type")
-             .select("product_code",
-                     C.signed_quantity("note_type", "quantity").cast(C.QUANTITY_SUM)
+    """Signed movements of arriving invoice lines and accepted adjustments.
+
+    Of the invoices, only note_type and the product_code and quantity of items are needed.
+    """
+    lines = (invoice_stream.select("note_type", F.explode("items").alias("line"))
+             .select("line.product_code",
+                     C.signed_quantity("note_type", "line.quantity").cast(C.QUANTITY_SUM)
                      .alias("movement")))
     if adjustment_stream is None:
         return lines
@@ -84,7 +90,7 @@ def start_stock_balances(invoice_stream: DataFrame, adjustment_stream: DataFrame
               .foreachBatch(lambda df, epoch: write_epoch(df, output_dir, epoch)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_aggregation(invoice_stream.sparkSession, writer, PRODUCT_PARTITIONS)
 
 
 def read_stock_balances(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from notaspark.plans.commits import CommitLog
 
@@ -24,6 +25,22 @@ def file_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int
             .parquet(folder))
 
 
+def start_aggregation(spark: SparkSession, writer: DataStreamWriter, partitions: int) -> StreamingQuery:
+    """Start a stream that keeps its groups in at most ``partitions`` parts of state.
+
+    Every part is a task with files of its own in each micro-batch, however few groups it
+    holds, and their number stays as it is for the life of the checkpoint. So a session's
+    setting for large shuffles would be paid for again and again.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    session_wide = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(session_wide), partitions)))
+    try:
+        return writer.start()      # the stream keeps a copy of the settings
+    finally:
+        spark.conf.set(setting, session_wide)
+
+
 def write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
     """Commit one micro-batch's rows as epoch ``epoch_id`` (once)."""
     log = CommitLog(df.sparkSession, folder)

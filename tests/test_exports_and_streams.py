@@ -115,6 +115,30 @@ def test_streaming_totals_and_stock_equal_batch_and_resume(spark, workdir):
     assert stock["P1"] == sum(D(b + 1) for b in range(1, 5)) + D(5)
 
 
+def _state_parts(spark, start, checkpoint):
+    """Parts of a stream's state when the session is set for large shuffles."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        start().awaitTermination()
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    return len(glob.glob(f"{checkpoint}/state/0/[0-9]*"))
+
+
+def test_stock_state_has_few_parts(spark, workdir):
+    inv = invoices_df(spark, [invoice("n", "2023-01-01T10:00:00", "entrada", "X", "1", "1.00",
+                                      [item(1, "P", "D", "2", "1", "1")], batch=1)])
+    inv.write.parquet(f"{workdir}/inv")
+    # Only these columns have to arrive.
+    stream = file_stream(spark, f"{workdir}/inv", "note_type string, items array<struct<product_code:string,quantity:decimal(15,4)>>")
+    assert _state_parts(spark, lambda: LS.start_stock_balances(
+        stream, None, f"{workdir}/ck", f"{workdir}/out"), f"{workdir}/ck") == LS.PRODUCT_PARTITIONS
+    assert [tuple(r) for r in LS.read_stock_balances(spark, f"{workdir}/out").collect()] == [("P", D(2))]
+
+
 def test_streaming_lockouts_revise_late_attempts(spark, workdir):
     t0 = dt.datetime(2024, 1, 1, 8)
     early = [("bob", t0 + dt.timedelta(seconds=s), False) for s in (0, 1)]
