@@ -19,7 +19,8 @@ from notaspark.streaming.sinks import latest_per_key, latest_snapshot, start_agg
 
 MONTHLY_COLUMNS = ["month", "entrada", "saida", "saldo", "invoices"]
 
-# Parts of the state: it holds one small row per product.
+# Parts of the state: it holds a few hundred months at most, or one small row per product.
+MONTH_PARTITIONS = 2
 PRODUCT_PARTITIONS = 16
 
 
@@ -48,7 +49,7 @@ def start_monthly_totals(invoice_stream: DataFrame, checkpoint_dir: str, output_
               .foreachBatch(lambda df, epoch: write_epoch(df, output_dir, epoch)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_aggregation(invoice_stream.sparkSession, writer, MONTH_PARTITIONS)
 
 
 def read_monthly_totals(spark: SparkSession, output_dir: str) -> DataFrame:

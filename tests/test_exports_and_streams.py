@@ -139,6 +139,14 @@ def test_stock_state_has_few_parts(spark, workdir):
     assert [tuple(r) for r in LS.read_stock_balances(spark, f"{workdir}/out").collect()] == [("P", D(2))]
 
 
+def test_state_of_monthly_totals_has_few_parts(spark, workdir):
+    inv = invoices_df(spark, [invoice("n", "2023-01-01T10:00:00", "entrada", "X", "1", "1.00", [], batch=1)])
+    inv.write.parquet(f"{workdir}/inv")
+    assert _state_parts(spark, lambda: LS.start_monthly_totals(
+        file_stream(spark, f"{workdir}/inv", STORED), f"{workdir}/ck", f"{workdir}/out"), f"{workdir}/ck") == LS.MONTH_PARTITIONS
+    assert [r["entrada"] for r in LS.read_monthly_totals(spark, f"{workdir}/out").collect()] == [D(1)]
+
+
 def test_streaming_lockouts_revise_late_attempts(spark, workdir):
     t0 = dt.datetime(2024, 1, 1, 8)
     early = [("bob", t0 + dt.timedelta(seconds=s), False) for s in (0, 1)]
