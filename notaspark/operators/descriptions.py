@@ -44,6 +44,14 @@ def split_stock_products(inventory: DataFrame) -> DataFrame:
         F.sum("stock_quantity").cast(C.QUANTITY_SUM).alias("net_quantity")).where("codes > 1"))
 
 
+def _hash_bits(pieces: str, word: int) -> Column:
+    """A number with the bits that the hashes of ``pieces`` set in one of two 64-bit words."""
+    place = lambda piece: F.pmod(F.xxhash64(piece), F.lit(128)).cast("int")
+    bit = lambda piece: F.when(F.floor(place(piece) / 64) == word, F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), place(piece) % 64)).otherwise(F.lit(0).cast("bigint"))
+    return F.aggregate(pieces, F.lit(0).cast("bigint"), lambda bits, piece: bits.bitwiseOR(bit(piece)))
+
+
 def misspelt_descriptions(products: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of descriptions that share most of their three-letter pieces and all their numbers.
 
@@ -53,6 +61,8 @@ def misspelt_descriptions(products: DataFrame, threshold: float = 0.7) -> DataFr
 
     Two sets this similar share a piece among the few rarest ones of each, so only
     descriptions that do are compared. Pieces are ranked by how many descriptions hold them.
+    Most of these pairs differ too much nevertheless. A bit for each piece's hash tells it
+    within the join, so they are never stored, however many descriptions share their pieces.
     """
     key = description_key("description")
     forms = (products.select(key.alias("form"), "product_code").where(F.length("form") >= GRAM)
@@ -60,25 +70,32 @@ def misspelt_descriptions(products: DataFrame, threshold: float = 0.7) -> DataFr
     grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("form") - GRAM + 1),
                                          lambda i: F.substring("form", i, F.lit(GRAM))))
     numbers = F.array_join(F.sort_array(F.regexp_extract_all("form", F.lit("([0-9]+)"))), " ")
-    forms = materialize(forms.withColumns({"grams": grams, "numbers": numbers}), "descriptions")
+    forms = materialize(forms.withColumns({"grams": grams, "numbers": numbers, "id": F.monotonically_increasing_id()})
+                        .withColumns({"low": _hash_bits("grams", 0), "high": _hash_bits("grams", 1)}), "descriptions")
 
-    pieces = forms.select("form", "numbers", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    known = ["id", "numbers", "n", "low", "high"]
+    pieces = forms.withColumn("n", F.size("grams")).select(*known, F.explode("grams").alias("gram"))
     counts = pieces.groupBy("gram").agg(F.count("*").alias("held"))
     # At least this many pieces are shared, so one of the n - least + 1 rarest is.
     least = F.ceil(F.col("n") * threshold - 1e-9)
-    ranked = pieces.join(counts, "gram").groupBy("form", "numbers", "n").agg(
+    ranked = pieces.join(counts, "gram").groupBy(*known).agg(
         F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("ranked"))
-    rare = materialize(ranked.select("form", "numbers", "n", F.explode(
+    rare = materialize(ranked.select(*known, F.explode(
         F.slice("ranked", F.lit(1), (F.col("n") - least + 1).cast("int"))).alias("piece"))
-        .select("form", "numbers", "n", F.col("piece.gram").alias("gram")), "rare-pieces")
-    other = rare.select("numbers", "gram", F.col("form").alias("form_b"), F.col("n").alias("n_b"))
+        .select(*known, F.col("piece.gram").alias("gram")), "rare-pieces")
+    other = rare.select("numbers", "gram", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "low", "high")])
+    # Each bit that only one side has stands for at least one piece that only this side has.
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in ("low", "high"))
     near = (rare.join(other, ["numbers", "gram"]).where(
-        (F.col("form") < F.col("form_b")) & (F.least("n", "n_b") >= F.greatest("n", "n_b") * threshold - 1e-9))
-        .select("form", "form_b").distinct())
-
-    side = lambda s: forms.select(F.col("form").alias(f"description_{s}"), F.col("grams").alias(f"grams_{s}"),
-                                  F.col("codes").alias(f"codes_{s}"), F.col("code").alias(f"code_{s}"))
-    pairs = (near.toDF("description_a", "description_b").join(side("a"), "description_a").join(side("b"), "description_b"))
+        (F.col("id") < F.col("id_b")) & (F.least("n", "n_b") >= F.greatest("n", "n_b") * threshold - 1e-9)
+        & (apart * (1 + threshold) <= (F.col("n") + F.col("n_b")) * (1 - threshold) + 1e-6))
+        .select("id", "id_b").distinct())
+
+    side = lambda id, s: forms.select(F.col("id").alias(id), F.struct("form", "grams", "codes", "code").alias(s))
+    sides = near.join(side("id", "x"), "id").join(side("id_b", "y"), "id_b").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    pairs = sides.select(*[F.col(f"{s}.{c}").alias(f"{name}_{s}") for s in "ab" for c, name in (
+        ("form", "description"), ("grams", "grams"), ("codes", "codes"), ("code", "code"))])
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     similarity = shared / (F.size("grams_a") + F.size("grams_b") - shared)
     return (pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

@@ -82,3 +82,14 @@ def test_misspelt_pairs_match_all_pairs(spark, threshold):
     table = spark.createDataFrame(products, "product_code string, description string").repartition(4)
     got = {(r[0], r[1], round(r[2], 9), *r[3:]) for r in descriptions.misspelt_descriptions(table, threshold).collect()}
     assert got == expected and (expected or threshold == 1.0)
+
+
+def test_unlike_descriptions_are_told_apart_within_the_join(spark):
+    """Descriptions made of the same few pieces are no pairs to store, however many there are."""
+    rng = random.Random(3)
+    parts = ["bra", "ter", "lin", "val", "som", "que", "dro", "pen", "zan", "mi"]
+    names = ["".join(rng.choices(parts, k=20)) for _ in range(300)]
+    table = spark.createDataFrame([(f"c{i}", name) for i, name in enumerate(names)], "product_code string, description string")
+    plan = descriptions.misspelt_descriptions(table)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line and "(gram#" in line]
+    assert joins and all("bit_count" in line for line in joins)
