@@ -477,7 +477,7 @@ def monthly_xml_archives(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates whose content differs from the kept copy."""
-    out = _outcomes(I.loose_candidates(_docs(spark, tables_dir)), spark, tables_dir)
+    out = _outcomes(I.with_lines_digest(I.loose_candidates(_docs(spark, tables_dir))), spark, tables_dir)
     return I.duplicate_key_conflicts(out, _inv(spark, tables_dir))
 
 

@@ -150,28 +150,41 @@ def run_folder(runs: list[int]) -> Column:
     return F.array_max(F.filter(F.array(*map(F.lit, firsts)).cast("array<bigint>"), lambda run: run <= F.col("batch_id")))
 
 
+def lines_digest(items: str) -> Column:
+    """A digest of invoice lines; two are equal if the lines are, one by one and in order."""
+    return F.sha2(F.to_json(F.transform(items, lambda x: F.struct(
+        x["product_code"].alias("product_code"), x["description"].alias("description"),
+        x["quantity"].cast(C.QUANTITY).alias("quantity"), x["unit_price"].cast(C.UNIT_PRICE).alias("unit_price"),
+        x["total"].cast(C.MONEY).alias("total")))), 256)
+
+
+def with_lines_digest(invoices: DataFrame) -> DataFrame:
+    """``items`` replaced by their digest ``lines``, so that joins and sorts move short rows."""
+    return invoices.withColumn("lines", lines_digest("items")).drop("items")
+
+
 def duplicate_key_conflicts(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Duplicates whose total or lines differ from the copy the ledger kept."""
-    def lines(c):
-        return F.transform(c, lambda x: F.struct(x["product_code"], x["description"],
-                                                 x["quantity"], x["unit_price"], x["total"]))
-    dups = outcomes.where(F.col("status") == DUPLICATED)
+    """Duplicates whose total or lines differ from the copy the ledger kept.
+
+    ``outcomes`` may come from candidates that hold a digest already.
+    """
+    if "lines" not in outcomes.columns:
+        outcomes = with_lines_digest(outcomes)
+    # Stored first: within one plan, every use of them would sort all documents again in the same task.
+    dups = materialize(outcomes.where(F.col("status") == DUPLICATED).select("path", "note_key", "total", "lines"),
+                       "duplicates")
     keys = dups.select("note_key").distinct()
-    kept_stored = (stored.join(keys, "note_key", "left_semi")
-                   .select("note_key", F.col("path").alias("kept_path"),
-                           F.col("total").alias("kept_total"),
-                           lines(F.col("items")).alias("kept_lines"), F.lit(0).alias("src")))
-    kept_new = (outcomes.where(F.col("status") == INSERTED).join(keys, "note_key", "left_semi")
-                .select("note_key", F.col("path").alias("kept_path"),
-                        F.col("total").alias("kept_total"),
-                        lines(F.col("items")).alias("kept_lines"), F.lit(1).alias("src")))
-    kept = (kept_stored.unionByName(kept_new).groupBy("note_key")
-            .agg(F.min_by(F.struct("kept_path", "kept_total", "kept_lines"), "src").alias("k"))
+    copy = ["note_key", "path", "total", "lines"]
+    kept_stored = with_lines_digest(stored).select(*copy, F.lit(0).alias("src"))
+    kept_new = outcomes.where(F.col("status") == INSERTED).select(*copy, F.lit(1).alias("src"))
+    kept = (kept_stored.unionByName(kept_new).join(keys, "note_key", "left_semi").groupBy("note_key")
+            .agg(F.min_by(F.struct(F.col("path").alias("kept_path"), F.col("total").alias("kept_total"),
+                                   F.col("lines").alias("kept_lines")), "src").alias("k"))
             .select("note_key", "k.*"))
     return (dups.join(kept, "note_key", "inner")
             .select("path", "note_key", "kept_path",
                     (F.col("total") == F.col("kept_total")).alias("same_total"),
-                    (lines(F.col("items")) == F.col("kept_lines")).alias("same_items"),
+                    (F.col("lines") == F.col("kept_lines")).alias("same_items"),
                     "total", "kept_total"))
 
 

@@ -74,6 +74,18 @@ def test_first_wins_within_and_across_the_store(spark):
     assert conflicts["file:/r/c.xml"]["kept_path"] == f"/in/{K3.replace('NFe', '')}.xml"
 
 
+def test_conflicts_compare_short_digests_of_the_lines(spark):
+    stored = invoices_df(spark, [invoice(K3.replace("NFe", ""), "2024-01-01T10:00:00", "entrada",
+                                         "A", "1", "5.00", [], batch=1)])
+    docs = listing_df(spark, [("file:/r/a.xml", 2, 0, nfe_xml(key=K1).encode()),
+                              ("file:/r/b.xml", 2, 1, nfe_xml(key=K1).encode()),
+                              ("file:/r/c.xml", 2, 2, nfe_xml(key=K3).encode())])
+    candidates = I.with_lines_digest(I.loose_candidates(docs))
+    assert "items" not in candidates.columns
+    conflicts = I.duplicate_key_conflicts(I.import_outcomes(candidates, stored.select("note_key")), stored)
+    assert {r["path"]: r["same_items"] for r in conflicts.collect()}["file:/r/b.xml"]
+
+
 def test_outcomes_ignore_partitioning(spark):
     docs = listing_df(spark, [(f"file:/p/{i:03d}.xml", 1 + i % 3, i % 5,
                                nfe_xml(key=f"NFe{i % 7:044d}").encode()) for i in range(60)])
