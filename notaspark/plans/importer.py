@@ -65,6 +65,15 @@ def _candidates(parsed: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     return out.select(*CANDIDATE_COLUMNS, *extra)
 
 
+def _dealt(files: DataFrame) -> DataFrame:
+    """Listed files dealt out to the tasks of a shuffle by path.
+
+    A table in import order keeps the files of a run side by side, often in one block that one
+    task reads. Without this, that task alone would parse them.
+    """
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
 def loose_candidates(documents: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parsed loose `.xml` files, each path once (its first listing).
 
@@ -72,7 +81,7 @@ def loose_candidates(documents: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     """
     xml = documents.where(is_xml_path(F.col("path"))).select(
         "path", "batch_id", "source_rank", "modified_at", "content")
-    return _candidates(X.parse_documents(first_listing_per_path(xml)), extra)
+    return _candidates(X.parse_documents(_dealt(first_listing_per_path(xml))), extra)
 
 
 def directory_candidates(documents: DataFrame, directory: str) -> DataFrame:
@@ -82,8 +91,8 @@ def directory_candidates(documents: DataFrame, directory: str) -> DataFrame:
 
 def archive_candidates(archives: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parsed `.xml` members of `.zip` archives, plus one row per unreadable archive."""
-    members = expand_archives(archives.select(
-        "path", "batch_id", "source_rank", "modified_at", "content"))
+    members = expand_archives(_dealt(archives.select(
+        "path", "batch_id", "source_rank", "modified_at", "content")))
     return _candidates(X.parse_documents(members.drop("size")), extra)
 
 

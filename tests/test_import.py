@@ -8,6 +8,8 @@ import collections
 import os
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from helpers import ADJUSTMENTS, D, invoice, invoices_df, item, listing_df, nfe_xml, ts, zip_bytes
 from notaspark.plans import importer as I
 from notaspark.sources import archives as Z
@@ -74,6 +76,15 @@ def test_first_wins_within_and_across_the_store(spark):
     assert conflicts["file:/r/c.xml"]["kept_path"] == f"/in/{K3.replace('NFe', '')}.xml"
 
 
+def test_files_of_one_block_are_parsed_by_several_tasks(spark):
+    listing = [(f"file:/r/{i}.xml", 1, i, nfe_xml(key=f"NFe{i:044}").encode()) for i in range(60)]
+    zips = [(f"file:/r/{i}.zip", 1, i, zip_bytes({"a.xml": content})) for _, _, i, content in listing]
+    for rows, candidates in ((listing, I.loose_candidates), (zips, I.archive_candidates)):
+        parsed = candidates(listing_df(spark, rows).coalesce(1))
+        assert parsed.select("path", F.spark_partition_id().alias("task")).distinct().count() == 60
+        assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_conflicts_compare_short_digests_of_the_lines(spark):
     stored = invoices_df(spark, [invoice(K3.replace("NFe", ""), "2024-01-01T10:00:00", "entrada",
                                          "A", "1", "5.00", [], batch=1)])
